@@ -8,11 +8,16 @@ lives in ``dropwise.sources``, ``dropwise.operators``, ``dropwise.plans`` and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dropwise.operators import checks, churn, enrich, gate, typed as typed_ops
+from dropwise.operators import checks, churn, enrich, gate, insights, ledger, masking, typed as typed_ops
+from dropwise.plans import ingest
+from dropwise.session import new_work_dir
 from dropwise.sources import landing
 from dropwise.sources.tables import Tables
+from dropwise.streaming import landing_stream
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -281,3 +286,156 @@ def late_payment_churn(spark: SparkSession, folder: str) -> DataFrame:
 def churn_city_report(spark: SparkSession, folder: str) -> DataFrame:
     """Daily churn-by-city report over 2025-05-18's raw drops."""
     return churn.churn_city_report(_tables(spark, folder))
+
+
+# --- current customers and analytics ------------------------------------------
+
+
+def latest_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest accepted profile of each customer."""
+    return insights.latest_profiles(_tables(spark, folder))
+
+
+def arpu_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Average revenue per customer by tier, city and overall."""
+    return insights.arpu_by_group(_tables(spark, folder))
+
+
+def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per month and source."""
+    return insights.revenue_by_month(_tables(spark, folder))
+
+
+def transfer_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly active senders, transfers and volume with their changes."""
+    return insights.transfer_trend(_tables(spark, folder))
+
+
+def approx_active_senders(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct senders per month."""
+    return insights.approx_active_senders(_tables(spark, folder))
+
+
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per current customer."""
+    return insights.customer_360(_tables(spark, folder))
+
+
+def debt_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Card debt, fines and lateness per customer."""
+    return insights.debt_by_customer(_tables(spark, folder))
+
+
+def complaints_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Support load per month and complaint category."""
+    return insights.complaints_by_category(_tables(spark, folder))
+
+
+def loan_exposure_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan volume and charges per type and month."""
+    return insights.loan_exposure_by_type(_tables(spark, folder))
+
+
+# --- masking ----------------------------------------------------------------
+
+
+def mask_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan reasons shifted by three letters."""
+    return masking.mask_text(_tables(spark, folder)["loans_raw"])
+
+
+def unmask_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan reasons shifted back by three letters."""
+    return masking.unmask_text(_tables(spark, folder)["loans_raw"])
+
+
+def recover_shift_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Best shift key and recovered text of every loan reason."""
+    return masking.recover_shift_keys(_tables(spark, folder))
+
+
+def drop_shift_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Shift key of each loans file, where its rows agree."""
+    return masking.drop_shift_keys(_tables(spark, folder))
+
+
+def mask_loan_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted loan reasons masked with one key per drop (seed 42)."""
+    return masking.mask_loan_reasons(_tables(spark, folder))
+
+
+# --- ledger, runs and streams -------------------------------------------------
+
+
+def ingest_ledger_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Current state per folder and dataset, folded from the ledger."""
+    return ledger.ledger_state(_tables(spark, folder).folder_status)
+
+
+def pending_files(spark: SparkSession, folder: str) -> DataFrame:
+    """new, resume or skip per dataset file given the ledger."""
+    t = _tables(spark, folder)
+    return ledger.pending_files(t.landing_files, t.folder_status)
+
+
+def day_drop_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable profile and transfer files of 2025-05-18's drops."""
+    return landing.day_drop_rows(_tables(spark, folder))
+
+
+def _warehouse(spark: SparkSession, purpose: str) -> ingest.Warehouse:
+    return ingest.Warehouse(new_work_dir(spark, purpose))
+
+
+def ingest_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every pending file into a new warehouse; per-file outcomes."""
+    t = _tables(spark, folder)
+    return ingest.ingest_backfill(t, _warehouse(spark, "backfill"), earlier_ledger=t.folder_status)
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill outcomes summed per dataset and drop."""
+    t = _tables(spark, folder)
+    return ingest.run_summary(ingest.backfill_outcomes(t, t.folder_status))
+
+
+def reprocess_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-ingest the first drop folder, ignoring the ledger."""
+    t = _tables(spark, folder)
+    drop = ingest.smallest_drop_folder(t.landing_files)
+    return ingest.reprocess_drop(t, _warehouse(spark, "reprocess"), drop)
+
+
+def publish_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every accepted file; rows written per partition."""
+    return ingest.publish_partitions(_tables(spark, folder), _warehouse(spark, "publish"))
+
+
+def _listing(folder: str) -> str:
+    return os.path.join(folder, "landing_files.parquet")
+
+
+def stream_last_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """Last transfer per sender, kept up to date by a stream of landed files."""
+    t = _tables(spark, folder)
+    dirs = landing_stream.StreamDirs(new_work_dir(spark, "stream-last-transfer"))
+    landing_stream.stream_last_transfer(t, _listing(folder), dirs)
+    return landing_stream.read_last_transfer(spark, dirs)
+
+
+def stream_rejection_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejection alerts raised by a stream of landed files."""
+    t = _tables(spark, folder)
+    dirs = landing_stream.StreamDirs(new_work_dir(spark, "stream-alerts"))
+    landing_stream.stream_rejection_alerts(t, _listing(folder), dirs)
+    return landing_stream.read_alerts(spark, dirs)
+
+
+def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous ingestion of landed files; per-file outcomes of all batches."""
+    t = _tables(spark, folder)
+    root = new_work_dir(spark, "stream-ingest")
+    dirs = landing_stream.StreamDirs(root)
+    warehouse = ingest.Warehouse(os.path.join(root, "warehouse"))
+    landing_stream.stream_ingest(t, _listing(folder), dirs, warehouse, earlier_ledger=t.folder_status)
+    return landing_stream.read_outcomes(spark, warehouse)

@@ -48,11 +48,13 @@ def gated_files(tables: Tables, files: DataFrame | None = None) -> DataFrame:
     """Every dataset file with its drop, row counts, reason and passed flag.
 
     ``files`` optionally restricts the gate to some landed files (a stream's
-    micro-batch, one drop folder); by default all of ``landing_files``.
+    micro-batch, one drop folder, the pending files of a run): rows of other
+    files are skipped before any rule is evaluated. By default the gate
+    covers all of ``landing_files``.
     """
     listing = tables.landing_files if files is None else files
     df = with_header_check(dataset_files(listing))
-    counts = file_row_counts(tables, with_invalid=True)
+    counts = file_row_counts(tables, with_invalid=True, only_files=None if files is None else df.select("path"))
     joined = df.join(
         counts,
         (df["path"] == counts["source_file"]) & (df["dataset"] == counts["dataset"]),
@@ -120,10 +122,22 @@ def _render_value(value: Column) -> Column:
 
 
 def rejected_errors(tables: Tables, reason: str = "invalid rows", gate: DataFrame | None = None) -> DataFrame:
-    """Long-form errors of rows in files rejected for the given reason."""
+    """Long-form errors of rows in files rejected for the given reason.
+
+    Each raw table is first cut down to the rejected files (a join with a
+    per-file table), so rules are evaluated on those rows only.
+    """
+    from dropwise.operators.checks import dataset_errors
+
     gate = gated_files(tables) if gate is None else gate
-    rejected = gate.where(F.col("reason") == reason).select(F.col("path").alias("source_file"), "dataset")
-    return all_errors(tables).join(by_file(tables, rejected), ["source_file", "dataset"], "left_semi")
+    parts = []
+    for ds in DATASETS:
+        rejected = gate.where((F.col("reason") == reason) & (F.col("dataset") == ds)).select(
+            F.col("path").alias("source_file")
+        )
+        rows = tables.raw(ds).join(by_file(tables, rejected), "source_file", "left_semi")
+        parts.append(dataset_errors(rows, ds))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def error_report(tables: Tables, gate: DataFrame | None = None) -> DataFrame:

@@ -118,28 +118,45 @@ def header_check(landing_files: DataFrame) -> DataFrame:
     )
 
 
-def file_row_counts(tables: Tables, with_invalid: bool = False) -> DataFrame:
-    """(dataset, source_file, rows[, invalid_rows]) over the five raw tables.
+def file_row_counts(
+    tables: Tables,
+    with_invalid: bool = False,
+    only_files: DataFrame | None = None,
+    datasets: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """(dataset, source_file, rows[, invalid_rows]) over the raw tables.
 
     One partial aggregation per raw table: each task emits a row per file it
     saw, so a file holding a third of all rows costs no more than any other.
+    ``only_files`` (a one-column ``path`` table, bounded by the listing)
+    restricts the scan to those files before aggregating.
     """
     from dropwise.operators.checks import row_is_invalid
 
     parts = []
     for dataset, table in RAW_TABLE_OF.items():
+        if datasets is not None and dataset not in datasets:
+            continue
+        raw = tables[table]
+        if only_files is not None:
+            keep = only_files.select(F.col("path").alias("source_file"))
+            raw = raw.join(F.broadcast(keep) if _small(tables) else keep, "source_file", "left_semi")
         aggs = [F.count(F.lit(1)).alias("rows")]
         if with_invalid:
             aggs.append(F.count_if(row_is_invalid(dataset)).alias("invalid_rows"))
-        parts.append(
-            tables[table].groupBy("source_file").agg(*aggs).withColumn("dataset", F.lit(dataset))
-        )
+        parts.append(raw.groupBy("source_file").agg(*aggs).withColumn("dataset", F.lit(dataset)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _small(tables: Tables) -> bool:
+    from dropwise.operators.gate import listing_is_small
+
+    return listing_is_small(tables)
+
+
 def read_status_column(rows: Column) -> Column:
     return (
         F.when(~F.col("extension").isin(*READABLE_EXTENSIONS), F.lit("unsupported"))
@@ -214,3 +231,32 @@ def duplicate_drop_files(landing_files: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("files"), F.array_sort(F.collect_list("path")).alias("paths"))
         .where(F.col("files") >= 2)
     )
+
+
+def day_drop_rows(tables: Tables, day: dt.date = dt.date(2025, 5, 18)) -> DataFrame:
+    """Readable profile and transfer files of one day's drops, per feed and hour.
+
+    Fails when the day has no readable profiles file or no readable
+    transactions file, as the daily churn report cannot run without both.
+    Only the day's files are counted: the raw tables are cut to them first.
+    """
+    wanted = ("customer_profiles", "transactions")
+    files = (
+        dataset_files(tables.landing_files)
+        .where(F.col("dataset").isin(*wanted) & (paths.drop_date("path") == F.lit(day)))
+        .select("path", "dataset", "extension", "size_bytes", "head_text",
+                paths.drop_feed("path").alias("feed"), paths.drop_hour("path").alias("ingest_hour"))
+    )
+    counts = file_row_counts(tables, only_files=files.select("path"), datasets=wanted)
+    status = files.join(
+        counts, (files["path"] == counts["source_file"]) & (files["dataset"] == counts["dataset"]), "left"
+    ).select(files["*"], counts["rows"])
+    readable = status.where(read_status_column(F.col("rows")) == "ok")
+    result = readable.groupBy("dataset", "feed", "ingest_hour").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("rows").cast("bigint").alias("rows")
+    )
+    present = {r["dataset"] for r in readable.select("dataset").distinct().collect()}
+    missing = [d for d in wanted if d not in present]
+    if missing:
+        raise ValueError(f"no readable {' or '.join(missing)} file for {day.isoformat()}")
+    return result
