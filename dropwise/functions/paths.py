@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dropwise.functions.cache import session_cached
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
@@ -72,11 +74,18 @@ def drop_hour(path: Column | str) -> Column:
     return F.when(hour.between(0, 23), hour)
 
 
-def drop_columns(path: Column | str) -> list[Column]:
+@session_cached
+def drop_columns(path: str) -> tuple[Column, ...]:
     """folder, feed, ingest_date and ingest_hour of a landed file."""
-    return [
+    return (
         folder(path).alias("folder"),
         drop_feed(path).alias("feed"),
         drop_date(path).alias("ingest_date"),
         drop_hour(path).alias("ingest_hour"),
-    ]
+    )
+
+
+@session_cached
+def dataset_and_extension(path: str) -> tuple[Column, Column]:
+    """(lower-cased stem, lower-cased extension) of the named path column."""
+    return stem(F.col(path)), extension(F.col(path))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.contract import CHECKS, CONTRACTS, Rule, checked_columns
+from dropwise.functions.cache import session_cached
 from dropwise.functions.parse import parse_float, parse_integer, parse_date, parse_month
 from dropwise.sources.tables import Tables
 
@@ -57,18 +58,29 @@ def rule_message(rule: Rule, value: Column) -> Column:
     return F.when(~rule_passes(rule, value), F.lit(rule.message))
 
 
+@session_cached
+def column_passes(rule: Rule, name: str) -> Column:
+    """``rule_passes`` on a named column, built once per session."""
+    return rule_passes(rule, F.col(name))
+
+
+@session_cached
 def row_is_invalid(dataset: str) -> Column:
     """True when a raw row of ``dataset`` breaks at least one rule."""
-    oks = [rule_passes(rule, F.col(name)) for _, name, rule in checked_columns(dataset)]
+    oks = [column_passes(rule, name) for _, name, rule in checked_columns(dataset)]
     return ~reduce(lambda a, b: a & b, oks)
 
 
 def error_array(dataset: str, rules: list[tuple[int, str, Rule]] | None = None) -> Column:
     """Array of (pos, field, value, message) for the row's failing columns."""
-    rules = checked_columns(dataset) if rules is None else rules
+    return _error_array(dataset, tuple(checked_columns(dataset) if rules is None else rules))
+
+
+@session_cached
+def _error_array(dataset: str, rules: tuple[tuple[int, str, Rule], ...]) -> Column:
     items = [
         F.when(
-            ~rule_passes(rule, F.col(name)),
+            ~column_passes(rule, name),
             F.struct(
                 F.lit(pos).alias("pos"),
                 F.lit(name).alias("field"),

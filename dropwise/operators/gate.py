@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dropwise.contract import DATASETS, READABLE_EXTENSIONS
 from dropwise.functions import paths
+from dropwise.functions.cache import session_cached
 from dropwise.operators.checks import all_errors
 from dropwise.sources.landing import dataset_files, file_row_counts, with_header_check
 from dropwise.sources.tables import Tables
@@ -32,6 +33,7 @@ REPORT_CHUNK_LINES = 4096
 FIRST_ERRORS = 10
 
 
+@session_cached
 def gate_reason() -> Column:
     """Why a file is rejected, first match wins; null when it passes."""
     return (

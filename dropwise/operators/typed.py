@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from dropwise.contract import CONTRACTS
 from dropwise.functions import paths
+from dropwise.functions.cache import session_cached
 from dropwise.functions.parse import parse_as
 
 DROP_COLUMNS = ("feed", "ingest_date", "ingest_hour")
 
 
-def typed_columns(dataset: str) -> list:
+@session_cached
+def typed_columns(dataset: str) -> tuple:
     """Contract columns converted to their types, text columns unchanged.
 
     The billing month stays text (its typed form is the bill's due_date).
@@ -26,7 +28,7 @@ def typed_columns(dataset: str) -> list:
     for col in CONTRACTS[dataset].columns:
         kind = "str" if col.type == "month" else col.type
         out.append(parse_as(kind, F.col(col.name)).alias(col.name))
-    return out
+    return tuple(out)
 
 
 def typed(raw: DataFrame, dataset: str, with_drop: bool = True) -> DataFrame:
@@ -40,9 +42,14 @@ def typed(raw: DataFrame, dataset: str, with_drop: bool = True) -> DataFrame:
         if all(c in raw.columns for c in DROP_COLUMNS):
             cols += [F.col(c) for c in DROP_COLUMNS]
         else:
-            cols += [
-                paths.drop_feed("source_file").alias("feed"),
-                paths.drop_date("source_file").alias("ingest_date"),
-                paths.drop_hour("source_file").alias("ingest_hour"),
-            ]
+            cols += list(_drop_of_source())
     return raw.select(*cols)
+
+
+@session_cached
+def _drop_of_source() -> tuple:
+    return (
+        paths.drop_feed("source_file").alias("feed"),
+        paths.drop_date("source_file").alias("ingest_date"),
+        paths.drop_hour("source_file").alias("ingest_hour"),
+    )

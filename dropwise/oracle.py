@@ -8,7 +8,10 @@ itself lives next to each job's code.
 from __future__ import annotations
 
 from dropwise.operators import enrich_sql as E
+from dropwise.operators import insights_sql as I
+from dropwise.operators import masking_sql as M
 from dropwise.operators import validation_sql as V
+from dropwise.plans import ingest_sql as P
 from dropwise.sources import landing_sql as L
 
 ORACLE_SQL: dict[str, str] = {
@@ -60,4 +63,27 @@ ORACLE_SQL: dict[str, str] = {
     "churn_by_segment": E.CHURN_BY_SEGMENT_SQL,
     "late_payment_churn": E.LATE_PAYMENT_CHURN_SQL,
     "churn_city_report": E.CHURN_CITY_REPORT_SQL,
+    "latest_profiles": I.LATEST_PROFILES_SQL,
+    "arpu_by_group": I.ARPU_BY_GROUP_SQL,
+    "revenue_by_month": I.REVENUE_BY_MONTH_SQL,
+    "transfer_trend": I.TRANSFER_TREND_SQL,
+    "customer_360": I.CUSTOMER_360_SQL,
+    "debt_by_customer": I.DEBT_BY_CUSTOMER_SQL,
+    "complaints_by_category": I.COMPLAINTS_BY_CATEGORY_SQL,
+    "loan_exposure_by_type": I.LOAN_EXPOSURE_BY_TYPE_SQL,
+    "mask_text": M.MASK_TEXT_SQL,
+    "unmask_text": M.UNMASK_TEXT_SQL,
+    "recover_shift_keys": M.RECOVER_SHIFT_KEYS_SQL,
+    "drop_shift_keys": M.DROP_SHIFT_KEYS_SQL,
+    "ingest_ledger_state": P.INGEST_LEDGER_STATE_SQL,
+    "pending_files": P.PENDING_FILES_SQL,
+    "ingest_backfill": P.INGEST_BACKFILL_SQL,
+    "run_summary": P.RUN_SUMMARY_SQL,
+    "reprocess_drop": P.REPROCESS_DROP_SQL,
+    "publish_partitions": P.PUBLISH_PARTITIONS_SQL,
+    "day_drop_rows": P.DAY_DROP_ROWS_SQL,
+    # A stream's final result equals its batch counterpart's.
+    "stream_last_transfer": E.LAST_TRANSFER_SQL,
+    "stream_rejection_alerts": V.REJECTION_ALERTS_SQL,
+    "ingest_stream": P.INGEST_BACKFILL_SQL,
 }

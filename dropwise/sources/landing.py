@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dropwise.contract import CONTRACTS, DATASETS, READABLE_EXTENSIONS
 from dropwise.functions import paths
+from dropwise.functions.cache import session_cached
 from dropwise.sources.tables import RAW_TABLE_OF, Tables
 
 DELIMITERS = (",", "|", "\t", ";")  # candidates, in tie-break order
@@ -26,12 +27,13 @@ def dataset_files(landing_files: DataFrame) -> DataFrame:
     unsupported); ``notes.csv`` or ``_status.json`` are not dataset files.
     Keeps the listing's own columns next to ``dataset`` and ``extension``.
     """
-    p = F.col("path")
-    return (
-        landing_files.withColumn("dataset", paths.stem(p))
-        .where(F.col("dataset").isin(*DATASETS))
-        .withColumn("extension", paths.extension(p))
-    )
+    stem, ext = paths.dataset_and_extension("path")
+    return landing_files.withColumn("dataset", stem).where(_is_dataset()).withColumn("extension", ext)
+
+
+@session_cached
+def _is_dataset() -> Column:
+    return F.col("dataset").isin(*DATASETS)
 
 
 def file_drop(landing_files: DataFrame) -> DataFrame:
@@ -49,23 +51,31 @@ def _count_char(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
+@session_cached
+def _delimiter_exprs() -> tuple[Column, ...]:
+    counts = F.array(*[_count_char(F.col("_line"), d) for d in DELIMITERS])
+    position = F.array_position(F.col("_counts"), F.array_max(F.col("_counts")))
+    return (
+        first_line(F.col("head_text")),
+        counts,
+        position.cast("int"),
+        F.element_at(F.array(*[F.lit(d) for d in DELIMITERS]), F.col("_pos")),
+        F.element_at(F.array(*[F.lit("\\" + d if d == "|" else d) for d in DELIMITERS]), F.col("_pos")),
+    )
+
+
 def with_delimiter(files: DataFrame) -> DataFrame:
     """Add ``_line`` (the first line), ``delimiter`` and ``_delimiter_pattern``.
 
     The delimiter is the most frequent candidate in the first line, ties to
     the earlier candidate, and a comma when none occurs.
     """
-    counts = F.array(*[_count_char(F.col("_line"), d) for d in DELIMITERS])
-    position = F.array_position(F.col("_counts"), F.array_max(F.col("_counts")))
+    line, counts, position, delimiter, pattern = _delimiter_exprs()
     return (
-        files.withColumn("_line", first_line(F.col("head_text")))
+        files.withColumn("_line", line)
         .withColumn("_counts", counts)
-        .withColumn("_pos", position.cast("int"))
-        .withColumn("delimiter", F.element_at(F.array(*[F.lit(d) for d in DELIMITERS]), F.col("_pos")))
-        .withColumn(
-            "_delimiter_pattern",
-            F.element_at(F.array(*[F.lit("\\" + d if d == "|" else d) for d in DELIMITERS]), F.col("_pos")),
-        )
+        .withColumn("_pos", position)
+        .withColumns({"delimiter": delimiter, "_delimiter_pattern": pattern})
         .drop("_counts", "_pos")
     )
 
@@ -92,21 +102,29 @@ def with_header_check(files: DataFrame) -> DataFrame:
     delimiter; for JSON, every distinct double-quoted key directly followed by
     a colon. They are compared exactly with the contract's columns.
     """
+    found, missing, extra, ok = _header_exprs()
+    return (
+        with_delimiter(files)
+        .withColumn("_found", found)
+        .withColumns({"missing": missing, "extra": extra})
+        .withColumn("ok", ok)
+        .drop("_found", "_line", "_delimiter_pattern", "delimiter")
+    )
+
+
+@session_cached
+def _header_exprs() -> tuple[Column, ...]:
     checkable = F.col("extension").isin(*READABLE_EXTENSIONS) & (F.length("head_text") > 0)
     json_keys = F.regexp_extract_all(F.col("head_text"), F.lit(r'"([^"]*)":'), F.lit(1))
     split_line = F.split(F.col("_line"), F.col("_delimiter_pattern"), -1)
     expected = _contract_columns(F.col("dataset"))
-    return (
-        with_delimiter(files)
-        .withColumn(
-            "_found",
-            F.when(checkable, F.array_distinct(F.when(F.col("extension") == "json", json_keys).otherwise(split_line))),
-        )
-        .withColumn("missing", F.array_sort(F.array_except(expected, F.col("_found"))))
-        .withColumn("extra", F.array_sort(F.array_except(F.col("_found"), expected)))
-        .withColumn("ok", F.when(checkable, (F.size("missing") == 0) & (F.size("extra") == 0)))
-        .drop("_found", "_line", "_delimiter_pattern", "delimiter")
+    found = F.when(
+        checkable, F.array_distinct(F.when(F.col("extension") == "json", json_keys).otherwise(split_line))
     )
+    missing = F.array_sort(F.array_except(expected, F.col("_found")))
+    extra = F.array_sort(F.array_except(F.col("_found"), expected))
+    ok = F.when(checkable, (F.size("missing") == 0) & (F.size("extra") == 0))
+    return found, missing, extra, ok
 
 
 def header_check(landing_files: DataFrame) -> DataFrame:

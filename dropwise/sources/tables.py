@@ -33,6 +33,24 @@ TABLE_NAMES = (
     "word_list",
 )
 
+# Column layout of each table. Reading with a known schema skips schema
+# inference, so opening a table touches no file footers on the driver.
+SCHEMAS = {
+    "landing_files": "path string, size_bytes bigint, modified_at timestamp, head_text string",
+    "profiles_raw": "customer_id string, name string, gender string, age string, city string, "
+    "account_open_date string, product_type string, customer_tier string, source_file string, line_no bigint",
+    "tickets_raw": "ticket_id string, customer_id string, complaint_category string, complaint_date string, "
+    "severity string, source_file string, line_no bigint",
+    "bills_raw": "bill_id string, customer_id string, month string, amount_due string, amount_paid string, "
+    "payment_date string, source_file string, line_no bigint",
+    "transfers_raw": "sender string, receiver string, transaction_amount string, transaction_date string, "
+    "source_file string, line_no bigint",
+    "loans_raw": "customer_id string, loan_type string, amount_utilized string, utilization_date string, "
+    "loan_reason string, source_file string, line_no bigint",
+    "folder_status": "folder string, dataset string, valid boolean, saved boolean, recorded_at timestamp",
+    "word_list": "word string",
+}
+
 RAW_TABLE_OF = {
     "customer_profiles": "profiles_raw",
     "support_tickets": "tickets_raw",
@@ -44,44 +62,49 @@ RAW_TABLE_OF = {
 
 @dataclass
 class Tables:
-    """The landed-data tables of one landing area, as lazy DataFrames."""
+    """The landed-data tables of one landing area, as lazy DataFrames.
+
+    Tables stored as files are opened on first use, so a job that needs two
+    of them never lists the others.
+    """
 
     spark: SparkSession
     frames: dict[str, DataFrame]
+    folder: str | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Tables":
         """Tables stored as ``<folder>/<name>.parquet``."""
-        frames = {}
-        for name in TABLE_NAMES:
-            path = os.path.join(folder, f"{name}.parquet")
-            frames[name] = spark.read.parquet(path)
-        return cls(spark, frames)
+        return cls(spark, {}, folder)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         return cls(spark, dict(frames))
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.frames and self.folder is not None:
+            path = os.path.join(self.folder, f"{name}.parquet")
+            self.frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         return self.frames[name]
 
     def raw(self, dataset: str) -> DataFrame:
         """Raw rows of one dataset, by dataset name."""
-        return self.frames[RAW_TABLE_OF[dataset]]
+        return self[RAW_TABLE_OF[dataset]]
 
     def replace(self, **frames: DataFrame) -> "Tables":
+        """The same tables with some replaced (say, a listing cut to one drop)."""
         merged = dict(self.frames)
         merged.update(frames)
-        return Tables(self.spark, merged)
+        return Tables(self.spark, merged, self.folder)
 
     @property
     def landing_files(self) -> DataFrame:
-        return self.frames["landing_files"]
+        return self["landing_files"]
 
     @property
     def folder_status(self) -> DataFrame:
-        return self.frames["folder_status"]
+        return self["folder_status"]
 
     @property
     def word_list(self) -> DataFrame:
-        return self.frames["word_list"]
+        return self["word_list"]
