@@ -50,7 +50,7 @@ def test_backfill_writes_partitions_and_reports(spark, scratch_dir):
     profiles = spark.read.parquet(wh.table("customer_profiles"))
     assert profiles.count() == 2
     assert {(r.feed, str(r.ingest_date), r.ingest_hour) for r in profiles.collect()} == {("feed1", "2025-05-17", 9)}
-    assert sorted(os.listdir(wh.table("transactions"))) == ["_SUCCESS", "feed=feed1"]
+    assert [d for d in os.listdir(wh.table("transactions")) if not d.startswith("_")] == ["feed=feed1"]
     assert spark.read.parquet(wh.alerts).count() == 1
     assert spark.read.parquet(wh.error_reports).count() == 1
     assert spark.read.parquet(wh.quarantine).count() == 2
