@@ -27,25 +27,33 @@ def ascii_lower(c: Column | str) -> Column:
 
 def file_name(path: Column | str) -> Column:
     """Text after the last '/'."""
-    return F.regexp_extract(_col(path), r"([^/]*)\z", 1)
+    return F.substring_index(_col(path), "/", -1)
 
 
 def folder(path: Column | str) -> Column:
     """The path without its last '/' and file name."""
     p = _col(path)
-    return F.when(p.contains("/"), F.regexp_extract(p, r"^(.*)/[^/]*\z", 1)).otherwise(F.lit(""))
+    return F.when(p.contains("/"), F.left(p, F.length(p) - F.length(file_name(p)) - 1)).otherwise(F.lit(""))
+
+
+def _raw_extension(name: Column) -> Column:
+    return F.when(name.contains("."), F.substring_index(name, ".", -1))
 
 
 def stem(path: Column | str) -> Column:
-    """Lower-cased file name without its last extension."""
+    """Lower-cased file name without its last extension.
+
+    Plain substring arithmetic, no regular expression: Catalyst may repeat
+    this test on every row joined to a file, so it has to be cheap.
+    """
     name = file_name(path)
-    return ascii_lower(F.when(name.contains("."), F.regexp_extract(name, r"^(.*)\.[^.]*\z", 1)).otherwise(name))
+    ext = _raw_extension(name)
+    return ascii_lower(F.when(ext.isNull(), name).otherwise(F.left(name, F.length(name) - F.length(ext) - 1)))
 
 
 def extension(path: Column | str) -> Column:
     """Lower-cased text after the file name's last dot, '' if none."""
-    name = file_name(path)
-    return ascii_lower(F.when(name.contains("."), F.regexp_extract(name, r"\.([^.]*)\z", 1)).otherwise(F.lit("")))
+    return ascii_lower(F.coalesce(_raw_extension(file_name(path)), F.lit("")))
 
 
 def _parent(path: Column | str, level: int) -> Column:
