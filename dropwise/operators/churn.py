@@ -174,34 +174,35 @@ def late_payment_churn(tables: Tables, late_bills_threshold: int = 5) -> DataFra
             ),
         )
     )
-    # Per-group sums of the moments; the correlation of all rows is then
-    # computed from the (at most two) group rows, so the rows are read once.
+    # One aggregation gives each group and, in the grand-total grouping set,
+    # the Pearson correlation over all rows from Spark's stable one-pass
+    # covariance and variances (null when either side is constant); a window
+    # over the (at most three) result rows copies it onto both group rows.
     x, y = F.col("late_bills").cast("double"), F.col("churned").cast("double")
-    groups = rows.groupBy("late_group").agg(
+    agg = rows.groupingSets([["late_group"], []], "late_group").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("churned").cast("bigint").alias("churned"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(y * y).alias("syy"),
-        F.sum(x * y).alias("sxy"),
+        F.covar_pop(x, y).alias("cxy"),
+        F.var_pop(x).alias("vx"),
+        F.var_pop(y).alias("vy"),
+        F.grouping_id().alias("gid"),
+    ).withColumn(
+        "r",
+        F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.try_divide("cxy", F.sqrt(F.col("vx") * F.col("vy")))),
     )
     from pyspark.sql import Window
 
-    w = Window.partitionBy()
-    n = F.sum("customers").over(w).cast("double")
-    sx, sy = F.sum("sx").over(w), F.sum("sy").over(w)
-    sxx, syy, sxy = F.sum("sxx").over(w), F.sum("syy").over(w), F.sum("sxy").over(w)
-    cov = sxy - sx * sy / n
-    vx = sxx - sx * sx / n
-    vy = syy - sy * sy / n
-    corr = F.when((vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
-    return groups.select(
-        "late_group",
-        "customers",
-        "churned",
-        (F.col("churned") / F.col("customers")).alias("churn_rate"),
-        corr.alias("correlation"),
+    overall = F.max(F.when(F.col("gid") == 1, F.col("r"))).over(Window.partitionBy())
+    return (
+        agg.withColumn("correlation", overall)
+        .where(F.col("gid") == 0)
+        .select(
+            "late_group",
+            "customers",
+            "churned",
+            (F.col("churned") / F.col("customers")).alias("churn_rate"),
+            "correlation",
+        )
     )
 
 
