@@ -204,6 +204,7 @@ def run_ingestion(
     run = run_digest(dataset_files(files))
     if run is None:
         return spark.createDataFrame([], outcome_schema())
+    tables = tables.for_files(files)
     outcomes_path = os.path.join(warehouse.runs, f"run={run}")
     gated = gate_ops.gated_files(tables, files)
     file_outcomes(gated).write.mode("overwrite").parquet(outcomes_path)

@@ -21,6 +21,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_NAMES = (
     "landing_files",
@@ -51,6 +52,10 @@ SCHEMAS = {
     "word_list": "word string",
 }
 
+# A run over at most this many files names them in the raw-table scans, so
+# Parquet row-group statistics skip the rows of every other file.
+PUSHDOWN_FILE_LIMIT = 10_000
+
 RAW_TABLE_OF = {
     "customer_profiles": "profiles_raw",
     "support_tickets": "tickets_raw",
@@ -97,6 +102,21 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, merged, self.folder)
 
+    def for_files(self, files: DataFrame, limit: int = PUSHDOWN_FILE_LIMIT) -> "Tables":
+        """These tables with the raw rows cut to the given files' rows.
+
+        ``files`` has a ``path`` column. When it names at most ``limit``
+        files, the paths become a filter that the Parquet scans push down;
+        otherwise the tables are returned as they are and the callers' joins
+        with the file set do the cutting.
+        """
+        n = files.select("path").distinct().count()
+        if n > limit:
+            return self
+        wanted = [r["path"] for r in files.select("path").distinct().collect()]
+        cut = {t: self[t].where(F.col("source_file").isin(wanted)) for t in RAW_TABLE_OF.values()}
+        return self.replace(**cut)
+
     @property
     def landing_files(self) -> DataFrame:
         return self["landing_files"]

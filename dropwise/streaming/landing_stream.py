@@ -94,7 +94,9 @@ LAST_TRANSFER_SCHEMA = "customer_id string, last_transfer_date date, batch bigin
 
 def last_transfer_batch(tables: Tables, files: DataFrame) -> DataFrame:
     """Per-sender latest date over the accepted transfer files of one batch."""
-    gate = gate_ops.gated_files(tables, files.where(F.col("path").isNotNull()))
+    files = files.where(F.col("path").isNotNull())
+    tables = tables.for_files(files)
+    gate = gate_ops.gated_files(tables, files)
     rows = typed(gate_ops.accepted_rows(tables, "transactions", gate), "transactions")
     return last_transfer_of(rows)
 
@@ -126,8 +128,9 @@ def stream_rejection_alerts(tables: Tables, listing: str, dirs: StreamDirs, **op
     out = dirs.output("alerts")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        gate = gate_ops.gated_files(tables, batch)
-        _write_batch(gate_ops.rejection_alerts(tables, gate), out, batch_id)
+        batch_tables = tables.for_files(batch)
+        gate = gate_ops.gated_files(batch_tables, batch)
+        _write_batch(gate_ops.rejection_alerts(batch_tables, gate), out, batch_id)
 
     return _run(landing_stream(tables.spark, listing, opts.get("max_files_per_trigger")), each, dirs,
                 opts.get("available_now", True), "alerts")
