@@ -266,6 +266,25 @@ def _no_control_chars(value: Column, cfg: dict) -> Column:
     return F.when(value.rlike(r"\p{Cntrl}"), F.lit("has control characters"))
 
 
+def _has_letters(value: Column, cfg: dict) -> Column:
+    """At least one letter in any script; a check written as a pandas UDF.
+
+    Named checks may need arbitrary Python; an Arrow-batched pandas UDF keeps
+    that vectorised. Null passes.
+    """
+    from pyspark.sql.types import StringType
+
+    return F.pandas_udf(_letters_check, StringType())(value)
+
+
+def _letters_check(values):
+    import pandas as pd
+
+    has = values.str.contains(r"[^\W\d_]", regex=True)
+    return pd.Series(["has no letters" if h is False else None for h in has], dtype="object")
+
+
+CHECKS.register("has_letters", _has_letters)
 CHECKS.register("not_blank", _not_blank)
 CHECKS.register("trimmed", _trimmed)
 CHECKS.register("no_control_chars", _no_control_chars)
@@ -273,6 +292,6 @@ CHECKS.register("no_control_chars", _no_control_chars)
 # The free-text columns the contract leaves unchecked, with the checks a data
 # team would start from.
 DEFAULT_CUSTOM_CHECKS = {
-    "customer_profiles": {"name": "not_blank", "city": "trimmed"},
+    "customer_profiles": {"name": "has_letters", "city": "trimmed"},
     "loans": {"loan_reason": "no_control_chars"},
 }

@@ -23,7 +23,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -142,13 +142,14 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
 
 def write_accepted(
     tables: Tables, outcomes: DataFrame, warehouse: Warehouse, mask_seed: int | None = None
-) -> list[str]:
-    """Write each dataset's accepted rows; returns the datasets written.
+) -> dict[str, int]:
+    """Write each dataset's accepted rows; returns rows written per dataset.
 
+    The counts are observed while the rows are written, with no second scan.
     A dataset with no accepted file is not written at all, so an empty input
     never replaces a partition.
     """
-    written = []
+    written = {}
     present = {r["dataset"] for r in outcomes.where(F.col("passed")).select("dataset").distinct().collect()}
     for ds in DATASETS:
         if ds not in present:
@@ -160,8 +161,9 @@ def write_accepted(
         out = enrich_dataset(typed(rows, ds), ds)
         if ds == "loans" and mask_seed is not None:
             out = mask_drop_rows(out, mask_seed)
-        _overwrite_partitions(out, warehouse.table(ds), PARTITION_COLUMNS)
-        written.append(ds)
+        seen = Observation(f"written_{ds}")
+        _overwrite_partitions(out.observe(seen, F.count(F.lit(1)).alias("rows")), warehouse.table(ds), PARTITION_COLUMNS)
+        written[ds] = seen.get["rows"]
     return written
 
 
@@ -209,7 +211,13 @@ def run_ingestion(
     gated = gate_ops.gated_files(tables, files)
     file_outcomes(gated).write.mode("overwrite").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
-    write_accepted(tables, outcomes, warehouse, mask_seed)
+    written = write_accepted(tables, outcomes, warehouse, mask_seed)
+    expected = {
+        r["dataset"]: r["rows"]
+        for r in outcomes.where(F.col("passed")).groupBy("dataset").agg(F.sum("rows_written").alias("rows")).collect()
+    }
+    if written != expected:
+        raise RuntimeError(f"rows written {written} differ from the accepted files' rows {expected}")
     write_reports(tables, outcomes, warehouse, run)
     if record:
         append_ledger(outcomes, warehouse)

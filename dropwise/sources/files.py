@@ -79,6 +79,15 @@ def list_landing(spark: SparkSession, root: str, head_tasks: int | None = None)
     return meta.repartition(tasks).mapInPandas(_read_heads, schema)
 
 
+def union_drops(frames: list[DataFrame]) -> DataFrame:
+    """All rows of several drops' tables, by column name, repeats kept.
+
+    A customer listed in two drops appears twice; a column one drop lacks is
+    null in its rows.
+    """
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def _numbered(df: DataFrame) -> DataFrame:
     """Add line_no: the 1-based position of each row within its file.
 
@@ -152,7 +161,7 @@ def read_raw(spark: SparkSession, listing: DataFrame, dataset: str) -> DataFrame
     if not parts:
         schema = ", ".join([f"`{c}` string" for c in columns] + ["source_file string", "line_no bigint"])
         return spark.createDataFrame([], schema)
-    rows = reduce(DataFrame.unionByName, [_numbered(p) for p in parts])
+    rows = union_drops([_numbered(p) for p in parts])
     return rows.select(*columns, "source_file", "line_no")
 
 

@@ -136,3 +136,14 @@ def test_delimiters(spark):
     assert got == {"customer_profiles.csv": ";", "loans.txt": "|", "support_tickets.csv": ",",
                    "credit_cards_billing.csv": ","}
     assert LOAN_HEADER
+
+
+def test_custom_checks_return_messages(spark):
+    from dropwise.operators.checks import custom_check
+
+    path = f"{D}/customer_profiles.csv"
+    t = make_tables(spark, landing=[listing(path, PROFILE_HEADER + "\n")], profiles=[
+        profile(path, 1, name="Ali", city="Cairo"), profile(path, 2, name="1234", city=" Giza"),
+        profile(path, 3, name=None, city=None), profile(path, 4, name="ليلى", city="Doha")])
+    got = sorted((r.line_no, r.field, r.message) for r in custom_check(t).collect())
+    assert got == [(2, "city", "has surrounding blanks"), (2, "name", "has no letters")]
