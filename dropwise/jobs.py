@@ -283,6 +283,16 @@ def late_payment_churn(spark: SparkSession, folder: str) -> DataFrame:
     return churn.late_payment_churn(_tables(spark, folder))
 
 
+def churn_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate per customer tier."""
+    return churn.churn_by_tier(_tables(spark, folder))
+
+
+def complaint_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn of customers with support tickets against those without."""
+    return churn.complaint_churn(_tables(spark, folder))
+
+
 def churn_city_report(spark: SparkSession, folder: str) -> DataFrame:
     """Daily churn-by-city report over 2025-05-18's raw drops."""
     return churn.churn_city_report(_tables(spark, folder))

@@ -154,32 +154,25 @@ def churn_by_segment(tables: Tables) -> DataFrame:
     )
 
 
-def late_payment_churn(tables: Tables, late_bills_threshold: int = 5) -> DataFrame:
-    """Churn of customers with many late bills against the rest, with correlation."""
-    gate = gated_files(tables)
-    profiles = typed(accepted_rows(tables, "customer_profiles", gate), "customer_profiles")
-    flags = flag_churn(profiles.join(last_transfer(tables, gate), "customer_id", "left"))
-    late = (
-        enriched(tables, "credit_cards_billing", gate)
-        .groupBy("customer_id")
-        .agg(F.count_if(F.col("late_days") > 0).alias("late_bills"))
-    )
+def churn_against_count(
+    flags: DataFrame, counts: DataFrame, count_col: str, threshold: int, high: str, low: str, group_col: str
+) -> DataFrame:
+    """Churn of rows whose customer has ``count_col`` >= threshold against the rest.
+
+    ``counts`` has one row per customer_id (missing customers count 0). One
+    aggregation gives each group and, in the grand-total grouping set, the
+    Pearson correlation of the count with ``churned`` over all rows, from
+    Spark's stable one-pass covariance and variances (null when either side
+    is constant); a window over the (at most three) result rows copies it onto
+    both group rows.
+    """
     rows = (
-        flags.join(late, "customer_id", "left")
-        .withColumn("late_bills", F.coalesce(F.col("late_bills"), F.lit(0)).cast("bigint"))
-        .withColumn(
-            "late_group",
-            F.when(F.col("late_bills") >= late_bills_threshold, F.lit("five_or_more")).otherwise(
-                F.lit("fewer_than_five")
-            ),
-        )
+        flags.join(counts, "customer_id", "left")
+        .withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("bigint"))
+        .withColumn(group_col, F.when(F.col(count_col) >= threshold, F.lit(high)).otherwise(F.lit(low)))
     )
-    # One aggregation gives each group and, in the grand-total grouping set,
-    # the Pearson correlation over all rows from Spark's stable one-pass
-    # covariance and variances (null when either side is constant); a window
-    # over the (at most three) result rows copies it onto both group rows.
-    x, y = F.col("late_bills").cast("double"), F.col("churned").cast("double")
-    agg = rows.groupingSets([["late_group"], []], "late_group").agg(
+    x, y = F.col(count_col).cast("double"), F.col("churned").cast("double")
+    agg = rows.groupingSets([[group_col], []], group_col).agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("churned").cast("bigint").alias("churned"),
         F.covar_pop(x, y).alias("cxy"),
@@ -197,7 +190,7 @@ def late_payment_churn(tables: Tables, late_bills_threshold: int = 5) -> DataFra
         agg.withColumn("correlation", overall)
         .where(F.col("gid") == 0)
         .select(
-            "late_group",
+            group_col,
             "customers",
             "churned",
             (F.col("churned") / F.col("customers")).alias("churn_rate"),
@@ -206,6 +199,44 @@ def late_payment_churn(tables: Tables, late_bills_threshold: int = 5) -> DataFra
     )
 
 
+def _profile_flags(tables: Tables, gate: DataFrame) -> DataFrame:
+    profiles = typed(accepted_rows(tables, "customer_profiles", gate), "customer_profiles")
+    return flag_churn(profiles.join(last_transfer(tables, gate), "customer_id", "left"))
+
+
+def late_payment_churn(tables: Tables, late_bills_threshold: int = 5) -> DataFrame:
+    """Churn of customers with many late bills against the rest, with correlation."""
+    gate = gated_files(tables)
+    late = (
+        enriched(tables, "credit_cards_billing", gate)
+        .groupBy("customer_id")
+        .agg(F.count_if(F.col("late_days") > 0).alias("late_bills"))
+    )
+    return churn_against_count(
+        _profile_flags(tables, gate), late, "late_bills", late_bills_threshold,
+        "five_or_more", "fewer_than_five", "late_group",
+    )
+
+
+def complaint_churn(tables: Tables) -> DataFrame:
+    """Do customers who complain churn more? Customers with accepted support
+    tickets against those without, with the correlation of ticket count and churn."""
+    gate = gated_files(tables)
+    tickets = (
+        typed(accepted_rows(tables, "support_tickets", gate), "support_tickets")
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("tickets"))
+    )
+    return churn_against_count(
+        _profile_flags(tables, gate), tickets, "tickets", 1, "with_complaints", "without_complaints", "complaint_group"
+    )
+
+
+def churn_by_tier(tables: Tables) -> DataFrame:
+    """Churn rate per customer tier (Gold, Platinum, Silver)."""
+    return churn_measures(_profile_flags(tables, gated_files(tables)), "customer_tier")
+
+
 def day_rows(tables: Tables, dataset: str, day: dt.date) -> DataFrame:
     """Raw rows of files whose drop date is ``day``, any feed and hour.
 

@@ -193,3 +193,22 @@ flags AS (
 )
 SELECT city, sum(churned) AS churned_customers, count(*) AS total_customers, sum(churned) / count(*) AS churn_rate
 FROM flags WHERE city IS NOT NULL GROUP BY city ORDER BY churn_rate DESC, city ASC LIMIT 10"""
+
+CHURN_BY_TIER_SQL = _over_churn(
+    "SELECT customer_tier, sum(churned) AS churned_customers, count(*) AS total_customers, "
+    "sum(churned) / count(*) AS churn_rate FROM flags GROUP BY customer_tier"
+)
+
+COMPLAINT_CHURN_SQL = _over_churn(
+    """
+, t AS (SELECT customer_id, count(*) AS tickets FROM acc_tickets GROUP BY customer_id),
+rows AS (
+  SELECT f.churned, coalesce(t.tickets, 0) AS tickets,
+         CASE WHEN coalesce(t.tickets, 0) >= 1 THEN 'with_complaints' ELSE 'without_complaints' END AS complaint_group
+  FROM flags f LEFT JOIN t ON t.customer_id = f.customer_id
+)
+SELECT complaint_group, count(*) AS customers, sum(churned) AS churned, sum(churned) / count(*) AS churn_rate,
+       (SELECT CASE WHEN var_pop(tickets) > 0 AND var_pop(churned) > 0 THEN corr(tickets, churned) END
+        FROM rows) AS correlation
+FROM rows GROUP BY complaint_group"""
+)

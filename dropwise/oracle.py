@@ -63,6 +63,8 @@ ORACLE_SQL: dict[str, str] = {
     "churn_by_segment": E.CHURN_BY_SEGMENT_SQL,
     "late_payment_churn": E.LATE_PAYMENT_CHURN_SQL,
     "churn_city_report": E.CHURN_CITY_REPORT_SQL,
+    "churn_by_tier": E.CHURN_BY_TIER_SQL,
+    "complaint_churn": E.COMPLAINT_CHURN_SQL,
     "latest_profiles": I.LATEST_PROFILES_SQL,
     "arpu_by_group": I.ARPU_BY_GROUP_SQL,
     "revenue_by_month": I.REVENUE_BY_MONTH_SQL,

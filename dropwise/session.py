@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Post-shuffle partitions of about this size; the file-level tables stay
+    # small, and fact aggregations coalesce to a few hundred MB per task.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Drop dates and hours are UTC.
     "spark.sql.session.timeZone": "UTC",
     # Writing a drop replaces only that drop's partitions.

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from dropwise.operators import churn, enrich
 from tests.builders import (
     BILL_HEADER, LOAN_HEADER, PROFILE_HEADER, TICKET_HEADER, TRANSFER_HEAD, bill, listing, loan, make_tables,
@@ -109,4 +107,3 @@ def test_top_cities_break_ties_by_city(spark):
     t = make_tables(spark, landing=[listing(path, PROFILE_HEADER + "\n")], profiles=rows)
     got = churn.top_churn_cities(t, n=2).collect()
     assert [(r.rank, r.city) for r in got] == [(1, "C"), (2, "a")]
-    assert F is not None

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from dropwise.operators import gate
 from dropwise.sources import landing
-from tests.builders import (
-    LOAN_HEADER, PROFILE_HEADER, TICKET_HEADER, listing, loan, make_tables, profile, ticket,
-)
+from tests.builders import PROFILE_HEADER, TICKET_HEADER, listing, loan, make_tables, profile, ticket
 
 D = "/landing/feed1/2025-05-18/14"
 
@@ -135,7 +133,6 @@ def test_delimiters(spark):
     got = {r.path.rsplit("/", 1)[1]: r.delimiter for r in landing.file_delimiter(t.landing_files).collect()}
     assert got == {"customer_profiles.csv": ";", "loans.txt": "|", "support_tickets.csv": ",",
                    "credit_cards_billing.csv": ","}
-    assert LOAN_HEADER
 
 
 def test_custom_checks_return_messages(spark):
@@ -147,3 +144,15 @@ def test_custom_checks_return_messages(spark):
         profile(path, 3, name=None, city=None), profile(path, 4, name="ليلى", city="Doha")])
     got = sorted((r.line_no, r.field, r.message) for r in custom_check(t).collect())
     assert got == [(2, "city", "has surrounding blanks"), (2, "name", "has no letters")]
+
+
+def test_error_report_order_across_chunks(spark):
+    path = f"{D}/customer_profiles.csv"
+    bad_lines = [3, 4095, 4096, 4097, 9000, 12289]
+    rows = [profile(path, i, age="99" if i in bad_lines else "30") for i in range(1, 12300)]
+    t = make_tables(spark, landing=[listing(path, PROFILE_HEADER + "\n")], profiles=rows)
+    r = gate.error_report(t).first()
+    assert (r.rows, r.errors) == (len(bad_lines), len(bad_lines))
+    assert r.report == "\n".join(
+        f'\nRow ({n})\n  - age: "99" is an invalid range(18, 81).' for n in bad_lines
+    )
