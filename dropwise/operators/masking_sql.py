@@ -38,10 +38,9 @@ UNMASK_TEXT_SQL = (
 RECOVER_CTE = f"""
 words AS (SELECT DISTINCT word FROM word_list),
 texts AS (SELECT source_file, line_no, loan_reason FROM loans_raw WHERE loan_reason IS NOT NULL),
-keys AS (SELECT unnest(range(1, 26)) AS k),
+keyed AS (SELECT source_file, line_no, loan_reason, unnest(range(1, 26)) AS k FROM texts),
 cand AS (
-  SELECT t.source_file, t.line_no, t.loan_reason, keys.k, {_shift_sql('t.loan_reason', '26 - keys.k')} AS c
-  FROM texts t CROSS JOIN keys
+  SELECT source_file, line_no, loan_reason, k, {_shift_sql('loan_reason', '26 - k')} AS c FROM keyed
 ),
 pieces AS (SELECT source_file, line_no, k, lower(unnest(string_split(c, ' '))) AS p FROM cand),
 scores AS (

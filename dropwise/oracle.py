@@ -1,4 +1,4 @@
-"""Reference SQL by query name.
+"""SQL statements of what each job returns, by job name.
 
 DuckDB SQL over the landed-data tables, each registered as a view under its
 own name, stating what a job returns. Tests run both and compare; the SQL

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL states, on two table sets."""
+"""Every job with a SQL statement of its result returns what the SQL states, on two table sets."""
 
 from __future__ import annotations
 
