@@ -149,7 +149,11 @@ def error_report(tables: Tables, gate: DataFrame | None = None) -> DataFrame:
     file with millions of bad rows is built by many tasks and only the final
     concatenation of chunk texts happens per file.
     """
-    errs = rejected_errors(tables, "invalid rows", gate)
+    return error_report_from(rejected_errors(tables, "invalid rows", gate))
+
+
+def error_report_from(errs: DataFrame) -> DataFrame:
+    """The error report of each file from its long-form errors (see error_report)."""
     item = F.format_string('  - %s: "%s" %s.', F.col("field"), _render_value(F.col("value")), F.col("message"))
     per_row = (
         errs.groupBy("source_file", "line_no")
@@ -214,8 +218,12 @@ def first_errors(errs: DataFrame, k: int = FIRST_ERRORS) -> DataFrame:
 def rejection_alerts(tables: Tables, gate: DataFrame | None = None) -> DataFrame:
     """One alert per rejected file: subject, reason, error count, first errors."""
     gate = gated_files(tables) if gate is None else gate
+    return rejection_alerts_from(gate, rejected_errors(tables, "invalid rows", gate))
+
+
+def rejection_alerts_from(gate: DataFrame, errs: DataFrame) -> DataFrame:
+    """Alerts from per-file verdicts and the long-form errors of rejected files."""
     rejected = gate.where(~F.col("passed")).select("path", "reason")
-    errs = rejected_errors(tables, "invalid rows", gate)
     counts = errs.groupBy("source_file").agg(F.count(F.lit(1)).alias("errors"))
     firsts = first_errors(errs)
     return (

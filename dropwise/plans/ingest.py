@@ -8,7 +8,8 @@ One run takes a set of landed files and, as Spark jobs:
 2. writes the accepted rows of each dataset, typed and enriched (and loan
    reasons optionally masked), partitioned by feed, ingest date and hour,
    replacing only the partitions of the drops being written;
-3. writes the error reports, quarantined rows and one alert per rejected file;
+3. writes the error rows, error reports, quarantined rows and one alert per
+   rejected file;
 4. appends one ledger record per file, last, once everything else is written.
 
 Every write before the ledger append is idempotent: data partitions are
@@ -74,6 +75,10 @@ class Warehouse:
     def quarantine(self) -> str:
         return os.path.join(self.root, "_quarantine")
 
+    @property
+    def error_rows(self) -> str:
+        return os.path.join(self.root, "_error_rows")
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, or an empty one of ``schema`` if nothing was written yet."""
@@ -83,6 +88,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+ERROR_ROW_SCHEMA = (
+    "source_file string, line_no bigint, dataset string, pos int, field string, value string, message string"
+)
+
 LEDGER_SCHEMA = "folder string, dataset string, valid boolean, saved boolean, recorded_at timestamp"
 
 
@@ -168,14 +177,22 @@ def write_accepted(
 
 
 def write_reports(tables: Tables, outcomes: DataFrame, warehouse: Warehouse, run: str) -> None:
-    """Error reports, quarantined rows and alerts of the run's rejected files."""
+    """Error rows, error reports, quarantined rows and alerts of the run's rejected files.
+
+    Only rejected files' rows are read: when they are few, their paths are
+    pushed into the scans. Their long-form errors are written once, and the
+    reports and alerts are built from that table rather than from the rows.
+    """
     tag = F.lit(run).alias("run")
-    reports = gate_ops.error_report(tables, outcomes)
-    _overwrite_partitions(reports.select("*", tag), warehouse.error_reports, ["run"])
-    quarantined = gate_ops.quarantine_rows(tables, outcomes)
+    rejected = outcomes.where(~F.col("passed"))
+    cut = tables.for_files(rejected)
+    errs = gate_ops.rejected_errors(cut, "invalid rows", outcomes)
+    _overwrite_partitions(errs.select("*", tag), warehouse.error_rows, ["run"])
+    errs = read_or_empty(tables.spark, os.path.join(warehouse.error_rows, f"run={run}"), ERROR_ROW_SCHEMA)
+    _overwrite_partitions(gate_ops.error_report_from(errs).select("*", tag), warehouse.error_reports, ["run"])
+    _overwrite_partitions(gate_ops.rejection_alerts_from(outcomes, errs).select("*", tag), warehouse.alerts, ["run"])
+    quarantined = gate_ops.quarantine_rows(cut, outcomes)
     _overwrite_partitions(quarantined.select("*", tag), warehouse.quarantine, ["run"])
-    alerts = gate_ops.rejection_alerts(tables, outcomes)
-    _overwrite_partitions(alerts.select("*", tag), warehouse.alerts, ["run"])
 
 
 def append_ledger(outcomes: DataFrame, warehouse: Warehouse) -> None:
