@@ -21,7 +21,9 @@ after a completed one finds nothing pending and writes nothing.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,8 +37,9 @@ from dropwise.operators.enrich import enrich_dataset
 from dropwise.operators.ledger import LEDGER_COLUMNS, pending_files
 from dropwise.operators.masking import mask_drop_rows
 from dropwise.operators.typed import typed
+from dropwise.session import checkpoint_root
 from dropwise.sources.landing import dataset_files
-from dropwise.sources.tables import Tables
+from dropwise.sources.tables import PUSHDOWN_FILE_LIMIT, Tables
 
 PARTITION_COLUMNS = ["feed", "ingest_date", "ingest_hour"]
 
@@ -80,12 +83,20 @@ class Warehouse:
         return os.path.join(self.root, "_error_rows")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, or an empty one of ``schema`` if nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    if _exists(spark, path):
+        try:
+            return spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            pass
+    return spark.createDataFrame([], schema)
 
 
 ERROR_ROW_SCHEMA = (
@@ -140,6 +151,30 @@ def run_digest(files: DataFrame) -> str | None:
     return f"{row['n']}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
+def small_run_paths(files: DataFrame, limit: int = PUSHDOWN_FILE_LIMIT) -> list[str] | None:
+    """The run's dataset-file paths when there are at most ``limit`` of them."""
+    paths_df = dataset_files(files).select("path").distinct()
+    first = paths_df.limit(limit + 1).collect()
+    return None if len(first) > limit else sorted(r["path"] for r in first)
+
+
+def digest_of_paths(paths_list: list[str]) -> str | None:
+    """Identity of a small file set, computed from its sorted paths."""
+    if not paths_list:
+        return None
+    h = hashlib.sha256("\n".join(paths_list).encode("utf-8")).hexdigest()[:16]
+    return f"{len(paths_list)}-{h}"
+
+
+def concurrently(actions: list) -> list:
+    """Run independent Spark actions from several threads, so their jobs share
+    the cluster instead of queueing one after another; results in order."""
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        return list(pool.map(lambda a: a(), actions))
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
         df.write.mode("overwrite")
@@ -158,11 +193,9 @@ def write_accepted(
     A dataset with no accepted file is not written at all, so an empty input
     never replaces a partition.
     """
-    written = {}
     present = {r["dataset"] for r in outcomes.where(F.col("passed")).select("dataset").distinct().collect()}
-    for ds in DATASETS:
-        if ds not in present:
-            continue
+
+    def write_one(ds: str) -> int:
         passing = outcomes.where(F.col("passed") & (F.col("dataset") == ds)).select(
             F.col("path").alias("source_file"), *PARTITION_COLUMNS
         )
@@ -172,8 +205,10 @@ def write_accepted(
             out = mask_drop_rows(out, mask_seed)
         seen = Observation(f"written_{ds}")
         _overwrite_partitions(out.observe(seen, F.count(F.lit(1)).alias("rows")), warehouse.table(ds), PARTITION_COLUMNS)
-        written[ds] = seen.get["rows"]
-    return written
+        return seen.get["rows"]
+
+    todo = [ds for ds in DATASETS if ds in present]
+    return dict(zip(todo, concurrently([lambda ds=ds: write_one(ds) for ds in todo])))
 
 
 def write_reports(tables: Tables, outcomes: DataFrame, warehouse: Warehouse, run: str) -> None:
@@ -189,10 +224,14 @@ def write_reports(tables: Tables, outcomes: DataFrame, warehouse: Warehouse, run
     errs = gate_ops.rejected_errors(cut, "invalid rows", outcomes)
     _overwrite_partitions(errs.select("*", tag), warehouse.error_rows, ["run"])
     errs = read_or_empty(tables.spark, os.path.join(warehouse.error_rows, f"run={run}"), ERROR_ROW_SCHEMA)
-    _overwrite_partitions(gate_ops.error_report_from(errs).select("*", tag), warehouse.error_reports, ["run"])
-    _overwrite_partitions(gate_ops.rejection_alerts_from(outcomes, errs).select("*", tag), warehouse.alerts, ["run"])
-    quarantined = gate_ops.quarantine_rows(cut, outcomes)
-    _overwrite_partitions(quarantined.select("*", tag), warehouse.quarantine, ["run"])
+    reports = gate_ops.error_report_from(errs).select("*", tag)
+    alerts = gate_ops.rejection_alerts_from(outcomes, errs).select("*", tag)
+    quarantined = gate_ops.quarantine_rows(cut, outcomes).select("*", tag)
+    concurrently([
+        lambda: _overwrite_partitions(reports, warehouse.error_reports, ["run"]),
+        lambda: _overwrite_partitions(alerts, warehouse.alerts, ["run"]),
+        lambda: _overwrite_partitions(quarantined, warehouse.quarantine, ["run"]),
+    ])
 
 
 def append_ledger(outcomes: DataFrame, warehouse: Warehouse) -> None:
@@ -220,10 +259,21 @@ def run_ingestion(
     is written first and read back, so each later step reuses it.
     """
     spark = tables.spark
-    run = run_digest(dataset_files(files))
+    # The run's file set (often the fold of the ledger against the listing)
+    # is computed once and kept in the shared checkpoint folder.
+    checkpoint_root(spark)
+    files = files.checkpoint()
+    small = small_run_paths(files)
+    if small is not None:
+        # A small run names its files: one listing pass gives both the run's
+        # identity and the filter pushed into every raw-table scan.
+        run = digest_of_paths(small)
+        files = files.where(F.col("path").isin(small))
+        tables = tables.with_paths(small)
+    else:
+        run = run_digest(dataset_files(files))
     if run is None:
         return spark.createDataFrame([], outcome_schema())
-    tables = tables.for_files(files)
     outcomes_path = os.path.join(warehouse.runs, f"run={run}")
     gated = gate_ops.gated_files(tables, files)
     file_outcomes(gated).write.mode("overwrite").parquet(outcomes_path)

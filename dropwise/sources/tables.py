@@ -110,10 +110,13 @@ class Tables:
         otherwise the tables are returned as they are and the callers' joins
         with the file set do the cutting.
         """
-        n = files.select("path").distinct().count()
-        if n > limit:
+        wanted = [r["path"] for r in files.select("path").distinct().limit(limit + 1).collect()]
+        if len(wanted) > limit:
             return self
-        wanted = [r["path"] for r in files.select("path").distinct().collect()]
+        return self.with_paths(wanted)
+
+    def with_paths(self, wanted: list[str]) -> "Tables":
+        """These tables with the raw rows cut to the named files, in the scans."""
         cut = {t: self[t].where(F.col("source_file").isin(wanted)) for t in RAW_TABLE_OF.values()}
         return self.replace(**cut)
 
