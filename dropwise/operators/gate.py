@@ -86,6 +86,21 @@ def file_gate(tables: Tables) -> DataFrame:
     return gated_files(tables).select("path", "dataset", "folder", "passed", "reason")
 
 
+def materialized_gate(tables: Tables) -> DataFrame:
+    """The gate's per-file verdicts, computed once and kept with ``checkpoint()``
+    in the session's shared checkpoint folder, so later passes reuse them."""
+    from dropwise.session import checkpoint_root
+
+    checkpoint_root(tables.spark)
+    return gated_files(tables).checkpoint()
+
+
+def rejected_only(tables: Tables, gate: DataFrame, reasons: tuple[str, ...]) -> Tables:
+    """The tables cut to the rows of files rejected for the given reasons;
+    a few such files are named in the scans, so Parquet skips the rest."""
+    return tables.for_files(gate.where(F.col("reason").isin(*reasons)))
+
+
 def listing_is_small(tables: Tables) -> bool:
     """Whether the file listing is small enough to broadcast per-file tables.
 
@@ -149,6 +164,9 @@ def error_report(tables: Tables, gate: DataFrame | None = None) -> DataFrame:
     file with millions of bad rows is built by many tasks and only the final
     concatenation of chunk texts happens per file.
     """
+    if gate is None:
+        gate = materialized_gate(tables)
+        tables = rejected_only(tables, gate, ("invalid rows",))
     return error_report_from(rejected_errors(tables, "invalid rows", gate))
 
 
@@ -217,7 +235,9 @@ def first_errors(errs: DataFrame, k: int = FIRST_ERRORS) -> DataFrame:
 
 def rejection_alerts(tables: Tables, gate: DataFrame | None = None) -> DataFrame:
     """One alert per rejected file: subject, reason, error count, first errors."""
-    gate = gated_files(tables) if gate is None else gate
+    if gate is None:
+        gate = materialized_gate(tables)
+        tables = rejected_only(tables, gate, ("invalid rows",))
     return rejection_alerts_from(gate, rejected_errors(tables, "invalid rows", gate))
 
 
@@ -257,7 +277,9 @@ def quarantine_rows(tables: Tables, gate: DataFrame | None = None) -> DataFrame:
     """Every row of files rejected for content, with its errors in contract order."""
     from dropwise.operators.checks import error_array
 
-    gate = gated_files(tables) if gate is None else gate
+    if gate is None:
+        gate = materialized_gate(tables)
+        tables = rejected_only(tables, gate, ("header", "invalid rows"))
     parts = []
     for ds in DATASETS:
         rejected = gate.where(
