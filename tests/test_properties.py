@@ -99,3 +99,24 @@ def test_upserting_drops_in_order_equals_latest(spark, sf001):
         current = spark.createDataFrame(current.collect(), current.schema)
     got = sorted(tuple(r) for r in current.select(*insights.PROFILE_COLUMNS).collect())
     assert got == expected
+
+
+def test_drop_masking_laws(spark, sf001):
+    from dropwise.functions.cipher import unshift_text
+    from dropwise.operators import gate, masking
+    from dropwise.sources.tables import Tables
+
+    t = Tables.from_parquet(spark, sf001)
+    masked = masking.mask_loan_reasons(t, seed=42)
+    again = masking.mask_loan_reasons(t, seed=42)
+    rows = gate.accepted_rows(t, "loans").join(masked, ["source_file", "line_no"])
+    key = masking.drop_key(42, F.col("feed"), F.col("ingest_date"), F.col("ingest_hour"))
+    checked = rows.select(
+        (unshift_text(F.col("masked_reason"), key).eqNullSafe(F.col("loan_reason"))).alias("back"),
+        key.alias("k"), "feed", "ingest_date", "ingest_hour",
+    )
+    assert checked.where(~F.col("back")).count() == 0
+    assert checked.groupBy("feed", "ingest_date", "ingest_hour").agg(F.countDistinct("k").alias("n")) \
+        .where("n > 1").count() == 0
+    assert sorted(masked.collect()) == sorted(again.collect())
+    assert masked.count() == gate.accepted_rows(t, "loans").count()

@@ -95,3 +95,21 @@ def test_ingest_stream_equals_backfill(spark, scratch_dir):
     batch = ingest.ingest_backfill(t, ingest.Warehouse(os.path.join(scratch_dir, "batch-wh"))).collect()
     assert _sorted(streamed) == _sorted(batch)
     assert spark.read.parquet(wh.table("customer_profiles")).count() == 1
+
+
+def test_unsettled_file_waits(spark, scratch_dir):
+    import datetime as dt
+
+    t, files = _area(spark)
+    future = dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=1)
+    still_writing = (files[0][0], files[0][1], future, files[0][3])
+    listing_dir = os.path.join(scratch_dir, "listing")
+    os.makedirs(listing_dir)
+    dirs = ls.StreamDirs(os.path.join(scratch_dir, "job"))
+    wh = ingest.Warehouse(os.path.join(scratch_dir, "wh"))
+    _land(listing_dir, [still_writing] + files[1:2], 0)
+    ls.stream_ingest(t, listing_dir, dirs, wh)
+    done = {r.path for r in ls.read_outcomes(spark, wh).collect()}
+    assert done == {files[1][0]}
+    waiting = spark.read.parquet(dirs.output("waiting")).collect()
+    assert [r.path for r in waiting] == [files[0][0]]
