@@ -1,0 +1 @@
+"""Column expressions: strict value parsing, path parsing and letter-shift masking."""

@@ -1,0 +1 @@
+"""DataFrame operators: typing, validation, the file gate, enrichment, churn, analytics, masking, ledger."""

@@ -1,0 +1 @@
+"""Batch ingestion runs that write partitioned tables, reports, alerts and the ledger."""
