@@ -109,7 +109,7 @@ def listing_is_small(tables: Tables) -> bool:
     """
     cached = getattr(tables, "_listing_rows", None)
     if cached is None:
-        cached = tables.landing_files.count()
+        cached = tables.listing_rows()
         tables._listing_rows = cached
     return cached <= BROADCAST_FILE_LIMIT
 

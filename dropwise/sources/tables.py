@@ -18,7 +18,7 @@ prunes columns and pushes filters into each scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,8 @@ SCHEMAS = {
 # Parquet row-group statistics skip the rows of every other file.
 PUSHDOWN_FILE_LIMIT = 10_000
 
+_LISTING_ROWS: dict[tuple, int] = {}
+
 RAW_TABLE_OF = {
     "customer_profiles": "profiles_raw",
     "support_tickets": "tickets_raw",
@@ -76,6 +78,7 @@ class Tables:
     spark: SparkSession
     frames: dict[str, DataFrame]
     folder: str | None = None
+    from_folder: set[str] = field(default_factory=set)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Tables":
@@ -90,6 +93,7 @@ class Tables:
         if name not in self.frames and self.folder is not None:
             path = os.path.join(self.folder, f"{name}.parquet")
             self.frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            self.from_folder.add(name)
         return self.frames[name]
 
     def raw(self, dataset: str) -> DataFrame:
@@ -100,7 +104,7 @@ class Tables:
         """The same tables with some replaced (say, a listing cut to one drop)."""
         merged = dict(self.frames)
         merged.update(frames)
-        return Tables(self.spark, merged, self.folder)
+        return Tables(self.spark, merged, self.folder, set(self.from_folder) - set(frames))
 
     def for_files(self, files: DataFrame, limit: int = PUSHDOWN_FILE_LIMIT) -> "Tables":
         """These tables with the raw rows cut to the given files' rows.
@@ -120,6 +124,29 @@ class Tables:
         cut = {t: self[t].where(F.col("source_file").isin(wanted)) for t in RAW_TABLE_OF.values()}
         return self.replace(**cut)
 
+    def listing_rows(self) -> int:
+        """Rows of ``landing_files``: counted once per version of its file.
+
+        When the listing was opened from the folder, the count is remembered
+        under the file's size and modification time, so an unchanged listing
+        is not counted again and a changed one is.
+        """
+        listing = self.landing_files
+        if "landing_files" not in self.from_folder:
+            return listing.count()
+        path = os.path.join(self.folder, "landing_files.parquet")
+        jvm = self.spark.sparkContext._jvm
+        hp = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hp.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        total, latest = 0, 0
+        for st in fs.listStatus(hp):
+            total += st.getLen()
+            latest = max(latest, st.getModificationTime())
+        key = (path, total, latest)
+        if key not in _LISTING_ROWS:
+            _LISTING_ROWS[key] = listing.count()
+        return _LISTING_ROWS[key]
+
     @property
     def landing_files(self) -> DataFrame:
         return self["landing_files"]
