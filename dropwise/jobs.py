@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dropwise.operators import checks, churn, enrich, gate, insights, ledger, masking, typed as typed_ops
 from dropwise.plans import ingest
 from dropwise.session import new_work_dir
-from dropwise.sources import landing
+from dropwise.sources import files, landing
 from dropwise.sources.tables import Tables
 from dropwise.streaming import landing_stream
 
@@ -421,6 +422,13 @@ def publish_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.publish_partitions(_tables(spark, folder), _warehouse(spark, "publish"))
 
 
+def ingest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read sent files from their bytes into new raw tables; every record with its file and number."""
+    sent = spark.read.parquet(os.path.join(folder, "sent_files.parquet"))
+    records = files.write_landed_tables(sent, new_work_dir(spark, "landed"))
+    return records.where(F.col("problem").isNull()).select("source_file", "line_no", "dataset", "fields")
+
+
 def _listing(folder: str) -> str:
     return os.path.join(folder, "landing_files.parquet")
 

@@ -40,33 +40,41 @@ def unmask_text(loans_raw: DataFrame, key: int = 3) -> DataFrame:
     )
 
 
+# Characters outside ASCII whose lower case begins with an ASCII letter. A
+# letter that a piece gets from them is not shifted, so such pieces are
+# shifted back first and compared afterwards.
+FOLDS_TO_ASCII = "[\u0130\u212a]"
+
+
 def shifted_dictionary(word_list: DataFrame) -> DataFrame:
-    """(shifted, key) for every distinct word and key 1..25."""
-    keys = F.sequence(F.lit(KEYS.start), F.lit(KEYS.stop - 1))
+    """(piece, key) for every distinct lower-case word and key 1..25."""
     return (
         word_list.select("word")
         .distinct()
-        .select("word", F.explode(keys).alias("key"))
+        .select("word", F.explode(_all_keys()).alias("key"))
         .select(shift_text(F.col("word"), F.col("key")).alias("piece"), F.col("key"))
     )
 
 
+def _all_keys() -> Column:
+    return F.sequence(F.lit(KEYS.start), F.lit(KEYS.stop - 1))
+
+
 def best_keys(texts: DataFrame, word_list: DataFrame, text_col: str = "loan_reason") -> DataFrame:
     """(source_file, line_no, key, score) for texts with at least one match.
 
     The highest score wins, the smallest key on ties.
     """
-    dictionary = shifted_dictionary(word_list)
-    if word_list.count() <= BROADCAST_WORDS_LIMIT:
-        dictionary = F.broadcast(dictionary)
-    pieces = texts.select(
-        "source_file", "line_no", F.explode(F.split(F.lower(F.col(text_col)), " ", -1)).alias("piece")
-    )
-    scores = (
-        pieces.join(dictionary, "piece", "inner")
-        .groupBy("source_file", "line_no", "key")
-        .agg(F.count(F.lit(1)).alias("score"))
-    )
+    small = word_list.count() <= BROADCAST_WORDS_LIMIT
+    side = F.broadcast if small else lambda df: df
+    raw = texts.select("source_file", "line_no", F.explode(F.split(F.col(text_col), " ", -1)).alias("raw"))
+    folds = F.col("raw").rlike(FOLDS_TO_ASCII)
+    pieces = raw.where(~folds).select("source_file", "line_no", F.lower("raw").alias("piece"))
+    matches = pieces.join(side(shifted_dictionary(word_list)), "piece").select("source_file", "line_no", "key")
+    rare = raw.where(folds).select("source_file", "line_no", "raw", F.explode(_all_keys()).alias("key"))
+    rare = rare.select("source_file", "line_no", "key", F.lower(unshift_text(F.col("raw"), F.col("key"))).alias("word"))
+    matches = matches.unionByName(rare.join(side(word_list.select("word").distinct()), "word").select("source_file", "line_no", "key"))
+    scores = matches.groupBy("source_file", "line_no", "key").agg(F.count(F.lit(1)).alias("score"))
     best = scores.groupBy("source_file", "line_no").agg(
         F.max_by(F.struct("key", "score"), F.struct(F.col("score"), -F.col("key"))).alias("b")
     )

@@ -12,21 +12,23 @@ One run takes a set of landed files and, as Spark jobs:
    rejected file;
 4. appends one ledger record per file, last, once everything else is written.
 
-Every write before the ledger append is idempotent: data partitions are
-overwritten, and reports and alerts go to a partition named after the run,
-whose identity is a digest of its file set. A run that stops before the
-ledger append is simply run again and rewrites the same partitions; a run
-after a completed one finds nothing pending and writes nothing.
+A run's file set is stored under the run's name before anything else, and
+its reports, alerts and ledger records go to partitions of that name. If a run
+stops, the next one first finishes it with the same files and rewrites the same
+partitions, however many files have landed since; so nothing is written or
+alerted twice. A data partition is rewritten with the rows of this run's files
+in place of their old ones; rows of other files in it stay.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -37,9 +39,9 @@ from dropwise.operators.enrich import enrich_dataset
 from dropwise.operators.ledger import LEDGER_COLUMNS, pending_files
 from dropwise.operators.masking import mask_drop_rows
 from dropwise.operators.typed import typed
-from dropwise.session import checkpoint_root
+from dropwise.session import new_work_dir
 from dropwise.sources.landing import dataset_files
-from dropwise.sources.tables import PUSHDOWN_FILE_LIMIT, Tables
+from dropwise.sources.tables import Tables
 
 PARTITION_COLUMNS = ["feed", "ingest_date", "ingest_hour"]
 
@@ -62,6 +64,10 @@ class Warehouse:
     def ledger(self) -> str:
         return os.path.join(self.root, "_ledger")
 
+    @property
+    def started(self) -> str:
+        return os.path.join(self.root, "_started")
+
     @property
     def runs(self) -> str:
         return os.path.join(self.root, "_runs")
@@ -103,12 +109,14 @@ ERROR_ROW_SCHEMA = (
     "source_file string, line_no bigint, dataset string, pos int, field string, value string, message string"
 )
 
+LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp, head_text string"
+
 LEDGER_SCHEMA = "folder string, dataset string, valid boolean, saved boolean, recorded_at timestamp"
 
 
 def current_ledger(spark: SparkSession, warehouse: Warehouse, earlier: DataFrame | None = None) -> DataFrame:
     """All ledger records: ``earlier`` ones (another store) plus this warehouse's."""
-    own = read_or_empty(spark, warehouse.ledger, LEDGER_SCHEMA)
+    own = read_or_empty(spark, warehouse.ledger, LEDGER_SCHEMA).select(*LEDGER_COLUMNS)
     if earlier is None:
         return own
     return earlier.select(*LEDGER_COLUMNS).unionByName(own)
@@ -143,27 +151,17 @@ def backfill_outcomes(tables: Tables, ledger: DataFrame) -> DataFrame:
     return file_outcomes(gate_ops.gated_files(tables, pending_listing(tables, ledger))).select(*OUTCOME_COLUMNS)
 
 
-def run_digest(files: DataFrame) -> str | None:
-    """Identity of a file set: its size and the XOR of its path hashes; None if empty."""
-    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path")).alias("h")).first()
-    if row is None or row["n"] == 0:
-        return None
-    return f"{row['n']}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
-
+def finish_stopped_runs(tables: Tables, warehouse: Warehouse, mask_seed: int | None = None) -> list[DataFrame]:
+    """Complete the runs that stopped, each with its own files; their per-file rows."""
+    nothing = tables.spark.createDataFrame([], LISTING_SCHEMA)
+    return [run_ingestion(tables, nothing, warehouse, mask_seed, run=run) for run in unfinished_runs(tables.spark, warehouse)]
 
-def small_run_paths(files: DataFrame, limit: int = PUSHDOWN_FILE_LIMIT) -> list[str] | None:
-    """The run's dataset-file paths when there are at most ``limit`` of them."""
-    paths_df = dataset_files(files).select("path").distinct()
-    first = paths_df.limit(limit + 1).collect()
-    return None if len(first) > limit else sorted(r["path"] for r in first)
 
-
-def digest_of_paths(paths_list: list[str]) -> str | None:
-    """Identity of a small file set, computed from its sorted paths."""
-    if not paths_list:
-        return None
-    h = hashlib.sha256("\n".join(paths_list).encode("utf-8")).hexdigest()[:16]
-    return f"{len(paths_list)}-{h}"
+def unfinished_runs(spark: SparkSession, warehouse: Warehouse) -> list[str]:
+    """Runs whose file set was stored but which have no ledger records yet."""
+    started = read_or_empty(spark, warehouse.started, f"{LISTING_SCHEMA}, run string")
+    runs = sorted(r["run"] for r in started.select("run").distinct().collect())
+    return [r for r in runs if not _exists(spark, os.path.join(warehouse.ledger, f"run={r}"))]
 
 
 def concurrently(actions: list) -> list:
@@ -190,25 +188,56 @@ def write_accepted(
     """Write each dataset's accepted rows; returns rows written per dataset.
 
     The counts are observed while the rows are written, with no second scan.
-    A dataset with no accepted file is not written at all, so an empty input
-    never replaces a partition.
+    Rows that other files wrote to the same partitions stay; a file that was
+    written before and is rejected now loses its rows.
     """
-    present = {r["dataset"] for r in outcomes.where(F.col("passed")).select("dataset").distinct().collect()}
+    spark = tables.spark
+    found = {r["dataset"]: r["any"] for r in outcomes.groupBy("dataset").agg(F.bool_or("passed").alias("any")).collect()}
+    there = {ds for ds in found if _exists(spark, warehouse.table(ds))}
 
     def write_one(ds: str) -> int:
-        passing = outcomes.where(F.col("passed") & (F.col("dataset") == ds)).select(
-            F.col("path").alias("source_file"), *PARTITION_COLUMNS
-        )
+        files = outcomes.where(F.col("dataset") == ds).select(F.col("path").alias("source_file"), "passed", *PARTITION_COLUMNS)
+        passing = files.where("passed").drop("passed")
         rows = tables.raw(ds).join(gate_ops.by_file(tables, passing), "source_file", "inner")
         out = enrich_dataset(typed(rows, ds), ds)
         if ds == "loans" and mask_seed is not None:
             out = mask_drop_rows(out, mask_seed)
         seen = Observation(f"written_{ds}")
-        _overwrite_partitions(out.observe(seen, F.count(F.lit(1)).alias("rows")), warehouse.table(ds), PARTITION_COLUMNS)
+        new = out.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if ds not in there:
+            _overwrite_partitions(new, warehouse.table(ds), PARTITION_COLUMNS)
+            return seen.get["rows"]
+        old = spark.read.schema(out.schema).parquet(warehouse.table(ds)).withColumn("_file", F.col("_metadata.file_path"))
+        drops = files.select(*PARTITION_COLUMNS).distinct()
+        same_drop = reduce(Column.__and__, [old[c].eqNullSafe(drops[c]) for c in PARTITION_COLUMNS])
+        old = old.join(gate_ops.by_file(tables, drops), same_drop, "left_semi")
+        kept = old.join(gate_ops.by_file(tables, files.select("source_file")), "source_file", "left_anti")
+        # The partitions that hold these rows are about to be replaced.
+        path = new_work_dir(spark, f"kept-{ds}")
+        kept.drop("_file").write.parquet(path)
+        kept = spark.read.schema(out.schema).parquet(path)
+        _empty_partitions(old, kept.select("source_file", *PARTITION_COLUMNS).unionByName(passing))
+        _overwrite_partitions(new.unionByName(kept), warehouse.table(ds), PARTITION_COLUMNS)
         return seen.get["rows"]
 
-    todo = [ds for ds in DATASETS if ds in present]
-    return dict(zip(todo, concurrently([lambda ds=ds: write_one(ds) for ds in todo])))
+    todo = [ds for ds in DATASETS if found.get(ds) or ds in there]
+    written = dict(zip(todo, concurrently([lambda ds=ds: write_one(ds) for ds in todo])))
+    return {ds: n for ds, n in written.items() if found[ds]}
+
+
+def _empty_partitions(old: DataFrame, staying: DataFrame) -> None:
+    """Overwrite with no rows the partitions of ``old`` that have none in ``staying``.
+
+    Only re-processed drops whose files are all rejected now have such
+    partitions; a dynamic overwrite leaves them as they are.
+    """
+    same = reduce(Column.__and__, [F.col(f"o.{c}").eqNullSafe(F.col(f"s.{c}")) for c in PARTITION_COLUMNS])
+    gone = old.alias("o").join(staying.select(*PARTITION_COLUMNS).distinct().alias("s"), same, "left_anti")
+    folders = gone.select(F.regexp_replace("_file", "/[^/]*$", "").alias("folder")).distinct().collect()
+    for r in folders:
+        # File paths of the metadata column are URIs.
+        folder = old.sparkSession.sparkContext._jvm.java.net.URI(r["folder"]).getPath() if "%" in r["folder"] else r["folder"]
+        old.drop("_file", *PARTITION_COLUMNS).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def write_reports(tables: Tables, outcomes: DataFrame, warehouse: Warehouse, run: str) -> None:
@@ -234,7 +263,7 @@ def write_reports(tables: Tables, outcomes: DataFrame, warehouse: Warehouse, run
     ])
 
 
-def append_ledger(outcomes: DataFrame, warehouse: Warehouse) -> None:
+def append_ledger(outcomes: DataFrame, warehouse: Warehouse, run: str) -> None:
     """One record per file: validated, and saved when its rows were written."""
     records = outcomes.select(
         paths.folder("path").alias("folder"),
@@ -243,7 +272,7 @@ def append_ledger(outcomes: DataFrame, warehouse: Warehouse) -> None:
         F.col("passed").alias("saved"),
         F.current_timestamp().alias("recorded_at"),
     )
-    records.write.mode("append").parquet(warehouse.ledger)
+    records.write.mode("overwrite").parquet(os.path.join(warehouse.ledger, f"run={run}"))
 
 
 def run_ingestion(
@@ -252,42 +281,35 @@ def run_ingestion(
     warehouse: Warehouse,
     mask_seed: int | None = None,
     record: bool = True,
+    run: str | None = None,
 ) -> DataFrame:
     """Ingest the given landed files; returns the run's per-file rows.
 
-    ``files`` is a landing_files-shaped listing. The per-file outcome table
-    is written first and read back, so each later step reuses it.
+    ``files`` is a landing_files-shaped listing. It is stored under the name
+    of the run, a new one unless ``run`` is given; with the name of a run that
+    stopped, that run's stored files are taken instead. The per-file outcome
+    table is written next and read back, so each later step reuses it.
     """
     spark = tables.spark
-    # The run's file set (often the fold of the ledger against the listing)
-    # is computed once and kept in the shared checkpoint folder.
-    checkpoint_root(spark)
-    files = files.checkpoint()
-    small = small_run_paths(files)
-    if small is not None:
-        # A small run names its files: one listing pass gives both the run's
-        # identity and the filter pushed into every raw-table scan.
-        run = digest_of_paths(small)
-        files = files.where(F.col("path").isin(small))
-        tables = tables.with_paths(small)
-    else:
-        run = run_digest(dataset_files(files))
-    if run is None:
+    run = run or uuid.uuid4().hex
+    file_set = os.path.join(warehouse.started, f"run={run}") if record else new_work_dir(spark, "file-set")
+    if not _exists(spark, os.path.join(file_set, "_SUCCESS")):
+        dataset_files(files).select("path", "size_bytes", "modified_at", "head_text").write.mode("overwrite").parquet(file_set)
+    files = spark.read.schema(LISTING_SCHEMA).parquet(file_set)
+    if files.isEmpty():
         return spark.createDataFrame([], outcome_schema())
+    tables = tables.for_files(files)
     outcomes_path = os.path.join(warehouse.runs, f"run={run}")
-    gated = gate_ops.gated_files(tables, files)
-    file_outcomes(gated).write.mode("overwrite").parquet(outcomes_path)
+    file_outcomes(gate_ops.gated_files(tables, files)).write.mode("overwrite").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     written = write_accepted(tables, outcomes, warehouse, mask_seed)
-    expected = {
-        r["dataset"]: r["rows"]
-        for r in outcomes.where(F.col("passed")).groupBy("dataset").agg(F.sum("rows_written").alias("rows")).collect()
-    }
+    passed = outcomes.where(F.col("passed")).groupBy("dataset").agg(F.sum("rows_written").alias("rows"))
+    expected = {r["dataset"]: r["rows"] for r in passed.collect()}
     if written != expected:
         raise RuntimeError(f"rows written {written} differ from the accepted files' rows {expected}")
     write_reports(tables, outcomes, warehouse, run)
     if record:
-        append_ledger(outcomes, warehouse)
+        append_ledger(outcomes, warehouse, run)
     return outcomes.select(*OUTCOME_COLUMNS)
 
 
@@ -301,9 +323,17 @@ def outcome_schema() -> str:
 def ingest_backfill(
     tables: Tables, warehouse: Warehouse, earlier_ledger: DataFrame | None = None, mask_seed: int | None = None
 ) -> DataFrame:
-    """Ingest every pending landed file (new, or validated but not saved)."""
-    ledger = current_ledger(tables.spark, warehouse, earlier_ledger)
-    return run_ingestion(tables, pending_listing(tables, ledger), warehouse, mask_seed)
+    """Ingest every pending landed file (new, or validated but not saved).
+
+    A run that stopped is finished first, with its own files.
+    """
+    spark = tables.spark
+    done = finish_stopped_runs(tables, warehouse, mask_seed)
+    ledger = current_ledger(spark, warehouse, earlier_ledger)
+    pending = pending_listing(tables, ledger)
+    if not pending.isEmpty():
+        done.append(run_ingestion(tables, pending, warehouse, mask_seed))
+    return reduce(DataFrame.unionByName, done) if done else spark.createDataFrame([], outcome_schema())
 
 
 def smallest_drop_folder(landing_files: DataFrame) -> str | None:

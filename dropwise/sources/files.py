@@ -1,168 +1,187 @@
-"""Read a landing folder into the landed-data tables.
-
-``list_landing`` lists every file under a landing root (path, size,
-modification time and the first 2,048 bytes as text). ``read_raw`` reads the
-files of one dataset into its raw table: every value as text, with the file's
-path and the 1-based line (or record) number of each row.
-
-Delimited files are read once per distinct (delimiter, header line), so each
-read maps columns by the header its files actually carry, in any order; a
-column the header lacks is null. JSON files are arrays of records. Line
-numbers come without shuffling rows: Spark numbers rows within each task's
-split, a small per-split table turns that into a per-file offset, and a
-broadcast join adds it back.
+"""Read landed files from their bytes into the landed-data tables.
+
+A table of whole files (path, time, content) comes from a landing folder, or
+from whatever else delivers files as bytes. ``listing_of`` gives each file's
+``landing_files`` row, and ``read_records`` its records: every value as text,
+with the file's path and the record's number. A file is read by one task,
+because quoted line feeds and JSON arrays can't be cut safely; files are
+spread over the tasks. A file that can't be read gives one row with the
+reason instead of records, and never stops the others.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.contract import CONTRACTS
+from dropwise.contract import CONTRACTS, READABLE_EXTENSIONS
 from dropwise.sources.landing import dataset_files, with_delimiter
+from dropwise.sources.tables import RAW_TABLE_OF
 
 HEAD_BYTES = 2048
+# Records handed to Spark at a time.
+BATCH_RECORDS = 20_000
+RECORD_SCHEMA = "source_file string, line_no bigint, dataset string, fields array<string>, problem string"
 
 
-def _read_heads(batches):
-    """First bytes of each file, decoded as UTF-8 (None when undecodable)."""
-    import pyarrow.fs as pafs
+def landed_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``, at any depth: path, sent_at and content.
 
-    for pdf in batches:
-        heads = []
-        for path in pdf["path"]:
-            try:
-                fs, inner = pafs.FileSystem.from_uri(path)
-                with fs.open_input_stream(inner) as f:
-                    raw = f.read(HEAD_BYTES)
-                heads.append(raw.decode("utf-8"))
-            except (UnicodeDecodeError, OSError):
-                heads.append(None)
-        pdf = pdf.copy()
-        pdf["head_text"] = heads
-        yield pdf
+    Files are listed and read by Spark, so any store that Spark reads will do.
+    Files whose name begins with ``_`` or ``.`` are left out.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    files = files.select("path", F.col("modificationTime").alias("sent_at"), "content")
+    return files.unionByName(_empty_files(spark, root))
 
 
-def _list_files(spark: SparkSession, root: str) -> list[tuple]:
-    """(path, size, modification time) of every file under ``root``, recursively.
+def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """The empty files under ``root``: Spark's scans skip them, but they must be reported."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    rows = []
+    while found.hasNext():
+        file = found.next()
+        if file.getLen() == 0 and file.getPath().getName()[0] not in "_.":
+            rows.append((file.getPath().toString(), file.getModificationTime()))
+    empty = spark.createDataFrame(rows, "path string, modified long")
+    return empty.select("path", F.timestamp_millis("modified").alias("sent_at"), F.lit(b"").alias("content"))
 
-    Listed with the Hadoop FileSystem API, as Spark's own file index does,
-    because Spark's file scans leave out zero-byte files and an empty file
-    must still be reported.
-    """
-    import datetime as dt
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    out = []
-    it = fs.listFiles(path, True)
-    while it.hasNext():
-        st = it.next()
-        modified = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc)
-        out.append((st.getPath().toString(), st.getLen(), modified))
-    return out
-
-
-def list_landing(spark: SparkSession, root: str, head_tasks: int | None = None) -> DataFrame:
-    """One row per file under ``root``: path, size_bytes, modified_at, head_text.
-
-    Only file metadata is listed; each file's head (2,048 bytes) is then read
-    by the task holding its row, spread over ``head_tasks`` tasks.
+
+def head_text(content: Column) -> Column:
+    """The first HEAD_BYTES bytes as text; null if they aren't UTF-8.
+
+    A character that the cut splits is left out.
     """
-    meta = spark.createDataFrame(_list_files(spark, root), "path string, size_bytes bigint, modified_at timestamp")
-    tasks = head_tasks or spark.sparkContext.defaultParallelism
-    schema = "path string, size_bytes bigint, modified_at timestamp, head_text string"
-    return meta.repartition(tasks).mapInPandas(_read_heads, schema)
+    heads = [F.substring(content, 1, HEAD_BYTES - cut).cast("string") for cut in range(4)]
+    whole = F.when(F.is_valid_utf8(heads[0]), heads[0])
+    shorter = [F.when((F.octet_length(content) > HEAD_BYTES) & F.is_valid_utf8(h), h) for h in heads[1:]]
+    return F.coalesce(whole, *shorter)
 
 
-def union_drops(frames: list[DataFrame]) -> DataFrame:
-    """All rows of several drops' tables, by column name, repeats kept.
+def listing_of(contents: DataFrame) -> DataFrame:
+    """The ``landing_files`` rows of whole files."""
+    size = F.octet_length("content").cast("bigint").alias("size_bytes")
+    return contents.select("path", size, F.col("sent_at").alias("modified_at"), head_text(F.col("content")).alias("head_text"))
 
-    A customer listed in two drops appears twice; a column one drop lacks is
-    null in its rows.
-    """
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+class Unreadable(ValueError):
+    """Why a file gives no records."""
 
 
-def _numbered(df: DataFrame) -> DataFrame:
-    """Add line_no: the 1-based position of each row within its file.
+def delimited_records(text: str, delimiter: str) -> Iterator[list[str]]:
+    """Records of delimited text, without empty lines.
 
-    Rows of one split are consecutive in ``monotonically_increasing_id``; the
-    per-split row counts, summed over the earlier splits of the same file,
-    give each split's offset.
+    Fields in double quotes may hold delimiters, line ends and doubled quotes.
     """
-    tagged = df.withColumn("_id", F.monotonically_increasing_id()).withColumn(
-        "_block", F.col("_metadata.file_block_start")
-    )
-    blocks = tagged.groupBy("source_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (
-        tagged.join(F.broadcast(offsets.select("source_file", "_block", "_first", "_offset")),
-                    ["source_file", "_block"])
-        .withColumn("line_no", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint"))
-        .drop("_id", "_block", "_first", "_offset")
-    )
-
-
-def _read_delimited(spark: SparkSession, paths: list[str], delimiter: str, header: list[str]) -> DataFrame:
-    schema = ", ".join(f"`c{i}` string" for i in range(len(header)))
-    df = (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("sep", delimiter)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    renamed = df.select(*[F.col(f"c{i}").alias(name) for i, name in enumerate(header)],
-                        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata"))
-    return renamed
-
-
-def read_raw(spark: SparkSession, listing: DataFrame, dataset: str) -> DataFrame:
-    """Rows of ``dataset``'s readable files, as its raw table.
-
-    The header groups come from the listing (one row per file), so only
-    their distinct values reach the driver to plan one read per group.
+    sep = re.escape(delimiter)
+    field = re.compile(rf'(?:"((?:[^"]|"")*)"|([^{sep}\n]*?))({sep}|\r?\n|\r?\Z)')
+    record: list[str] = []
+    at = 0
+    while at < len(text):
+        m = field.match(text, at)
+        quoted, plain, end = m.groups()
+        record.append(plain if quoted is None else quoted.replace('""', '"'))
+        at = m.end()
+        if end == delimiter:
+            if at == len(text):
+                record.append("")
+            else:
+                continue
+        if record != [""] or quoted is not None:
+            yield record
+        record = []
+
+
+def _first_values(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    """A JSON object; of repeated keys the first counts."""
+    return dict(reversed(pairs))
+
+
+def file_records(content: bytes, extension: str, delimiter: str | None, columns: list[str]) -> list[list[str | None]]:
+    """A file's records, with values in the order of ``columns``; raises Unreadable."""
+    try:
+        text = content.decode("utf-8").removeprefix("\ufeff")
+    except UnicodeDecodeError as e:
+        raise Unreadable("not UTF-8") from e
+    if extension == "json":
+        try:
+            rows = json.loads(text, parse_int=str, parse_float=str, parse_constant=str, object_pairs_hook=_first_values)
+        except (ValueError, RecursionError) as e:
+            raise Unreadable("not complete JSON") from e
+        if not isinstance(rows, list) or not all(isinstance(r, dict) for r in rows):
+            raise Unreadable("not an array of objects")
+        as_text = lambda v: v if v is None or isinstance(v, str) else json.dumps(v, ensure_ascii=False)
+        return [[as_text(r.get(c)) for c in columns] for r in rows]
+    records = list(delimited_records(text, delimiter or ","))
+    if not records:
+        return []
+    header, rows = records[0], records[1:]
+    if any(len(r) > len(header) for r in rows):
+        raise Unreadable("a record has more fields than the header")
+    places = [header.index(c) if c in header else len(header) for c in columns]
+    return [[(r[i] or None) if i < len(r) else None for i in places] for r in rows]
+
+
+def read_records(contents: DataFrame) -> DataFrame:
+    """The records of every dataset file: source_file, line_no, dataset, fields, problem.
+
+    ``fields`` has the values in the order of the dataset's contract, found by
+    header name or key. A file that can't be read gives one row with
+    ``problem`` and without ``line_no``; one without records gives none.
     """
+    files = contents.select("path", "content", head_text(F.col("content")).alias("head_text"))
+    files = with_delimiter(dataset_files(files)).where(F.col("extension").isin(*READABLE_EXTENSIONS))
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["source_file", "line_no", "dataset", "fields", "problem"]
+        for frame in frames:
+            for path, dataset, extension, delimiter, content in frame.itertuples(index=False):
+                try:
+                    rows = file_records(bytes(content), extension, delimiter, CONTRACTS[dataset].column_names)
+                except Unreadable as e:
+                    yield pd.DataFrame([(path, None, dataset, None, str(e))], columns=names)
+                    continue
+                for i in range(0, len(rows), BATCH_RECORDS):
+                    part = rows[i : i + BATCH_RECORDS]
+                    yield pd.DataFrame({"source_file": path, "line_no": range(i + 1, i + len(part) + 1), "dataset": dataset, "fields": part, "problem": None})
+
+    return files.select("path", "dataset", "extension", "delimiter", "content").mapInPandas(read, RECORD_SCHEMA)
+
+
+def raw_table(records: DataFrame, dataset: str) -> DataFrame:
+    """One dataset's raw table from the records of read_records()."""
     columns = CONTRACTS[dataset].column_names
-    files = dataset_files(listing).where(
-        (F.col("dataset") == dataset) & F.col("head_text").isNotNull() & (F.col("size_bytes") > 0)
-    )
-    parts = []
-    json_paths = [r["path"] for r in files.where(F.col("extension") == "json").select("path").collect()]
-    if json_paths:
-        schema = ", ".join(f"`{c}` string" for c in columns)
-        df = spark.read.schema(schema).option("multiLine", "true").option("mode", "PERMISSIVE").json(json_paths)
-        parts.append(df.select(*columns, F.col("_metadata.file_path").alias("source_file"), F.col("_metadata")))
-    delimited = with_delimiter(files.where(F.col("extension").isin("csv", "txt")))
-    groups = (
-        delimited.groupBy("delimiter", "_line")
-        .agg(F.collect_list("path").alias("paths"))
-        .collect()
-    )
-    for g in groups:
-        header = g["_line"].split(g["delimiter"])
-        df = _read_delimited(spark, list(g["paths"]), g["delimiter"], header)
-        present = [c for c in columns if c in header]
-        parts.append(
-            df.select(
-                *[F.col(f"`{c}`") if c in present else F.lit(None).cast("string").alias(c) for c in columns],
-                "source_file",
-                "_metadata",
-            )
-        )
-    if not parts:
-        schema = ", ".join([f"`{c}` string" for c in columns] + ["source_file string", "line_no bigint"])
-        return spark.createDataFrame([], schema)
-    rows = union_drops([_numbered(p) for p in parts])
-    return rows.select(*columns, "source_file", "line_no")
+    rows = records.where((F.col("dataset") == dataset) & F.col("problem").isNull())
+    return rows.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(columns)], "source_file", "line_no")
 
 
+def write_landed_tables(contents: DataFrame, folder: str) -> DataFrame:
+    """Write files as the landed-data tables that ``Tables.from_parquet(folder)`` opens.
 
+    Adds to tables that are there. The files are read once: their records are
+    stored first (``_records``), and the raw tables are written from them.
+    Returns those records, with one row for each unreadable file.
+    """
+    stored = f"{folder}/_records.parquet"
+    read_records(contents).write.mode("append").partitionBy("dataset").parquet(stored)
+    records = contents.sparkSession.read.schema(RECORD_SCHEMA).parquet(stored)
+    for dataset, table in RAW_TABLE_OF.items():
+        raw_table(records, dataset).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
+    listing_of(contents).write.mode("append").parquet(f"{folder}/landing_files.parquet")
+    return records
+
+
+def union_drops(frames: list[DataFrame]) -> DataFrame:
+    """All rows of several drops' tables, by column name, repeats kept.
+
+    A customer listed in two drops appears twice; a column one drop lacks is
+    null in its rows.
+    """
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

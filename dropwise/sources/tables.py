@@ -96,6 +96,10 @@ class Tables:
             self.from_folder.add(name)
         return self.frames[name]
 
+    def reopened(self) -> "Tables":
+        """These tables with those stored as files opened anew, so that later rows are seen."""
+        return Tables(self.spark, {k: v for k, v in self.frames.items() if k not in self.from_folder}, self.folder)
+
     def raw(self, dataset: str) -> DataFrame:
         """Raw rows of one dataset, by dataset name."""
         return self[RAW_TABLE_OF[dataset]]

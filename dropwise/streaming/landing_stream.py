@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from dropwise.operators.typed import typed
 from dropwise.plans.ingest import (
     OUTCOME_COLUMNS,
     Warehouse,
-    current_ledger,
+    finish_stopped_runs,
     read_or_empty,
     run_ingestion,
 )
@@ -47,7 +48,9 @@ def landing_stream(spark: SparkSession, listing: str, max_files_per_trigger: int
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if listing.endswith(".parquet") and not os.path.isdir(listing):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(listing)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(path) and store.getFileStatus(path).isFile():
         folder, name = os.path.split(listing)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(listing)
@@ -106,7 +109,7 @@ def stream_last_transfer(tables: Tables, listing: str, dirs: StreamDirs, **opts)
     out = dirs.output("last_transfer")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(last_transfer_batch(tables, batch), out, batch_id)
+        _write_batch(last_transfer_batch(tables.reopened(), batch), out, batch_id)
 
     return _run(landing_stream(tables.spark, listing, opts.get("max_files_per_trigger")), each, dirs,
                 opts.get("available_now", True), "last_transfer")
@@ -128,7 +131,7 @@ def stream_rejection_alerts(tables: Tables, listing: str, dirs: StreamDirs, **op
     out = dirs.output("alerts")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch_tables = tables.for_files(batch)
+        batch_tables = tables.reopened().for_files(batch)
         gate = gate_ops.gated_files(batch_tables, batch)
         _write_batch(gate_ops.rejection_alerts(batch_tables, gate), out, batch_id)
 
@@ -157,27 +160,43 @@ def stream_ingest(
     """Ingest each dataset file once it has settled, as files land.
 
     A listed file modified less than ``settle_seconds`` before the batch runs
-    is held in a waiting table and taken by a later batch.
+    is held in a waiting table. Later batches take it, and so does every start
+    of the stream, with or without new files. ``earlier_ledger`` says which
+    drops were done before the stream; from then on files are followed by
+    their path, so a file never hides another one of its drop.
     """
     spark = tables.spark
     waiting_path = dirs.output("waiting")
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        earlier_waiting = read_or_empty(spark, waiting_path, WAITING_SCHEMA).where(F.col("batch") < batch_id)
-        last = earlier_waiting.agg(F.max("batch").alias("b")).first()["b"]
-        held = earlier_waiting.where(F.col("batch") == last).drop("batch") if last is not None else None
-        candidates = batch.select("path", "size_bytes", "modified_at", "head_text")
-        if held is not None:
-            candidates = candidates.unionByName(held)
-        cutoff = dt.datetime.now(dt.timezone.utc) - dt.timedelta(seconds=settle_seconds)
-        settled = candidates.where(F.col("modified_at") <= F.lit(cutoff))
-        still_waiting = candidates.where(~(F.col("modified_at") <= F.lit(cutoff)))
-        _write_batch(still_waiting, waiting_path, batch_id)
-        ledger = current_ledger(spark, warehouse, earlier_ledger)
-        todo = pending_files(settled, ledger).where(F.col("action").isin("new", "resume"))
-        files = settled.join(todo.select("path"), "path", "left_semi")
-        run_ingestion(tables, files, warehouse, opts.get("mask_seed"))
+    def take(candidates: DataFrame, run: str) -> DataFrame:
+        """Ingest the settled candidates that no other run took; returns the others."""
+        cutoff = F.lit(dt.datetime.now(dt.timezone.utc) - dt.timedelta(seconds=settle_seconds))
+        candidates = candidates.select("path", "size_bytes", "modified_at", "head_text").dropDuplicates(["path"])
+        settled = candidates.where(F.col("modified_at") <= cutoff)
+        if earlier_ledger is not None:
+            todo = pending_files(settled, earlier_ledger).where(F.col("action").isin("new", "resume"))
+            settled = settled.join(todo.select("path"), "path", "left_semi")
+        taken = read_or_empty(spark, warehouse.started, "path string, run string").where(F.col("run") != run)
+        settled = settled.join(taken.select("path"), "path", "left_anti")
+        run_ingestion(tables.reopened(), settled, warehouse, opts.get("mask_seed"), run=run)
+        return candidates.where(F.col("modified_at") > cutoff)
+
+    def held(before: int) -> tuple[int, DataFrame]:
+        """The files held by the last batch before a batch, and that batch."""
+        waiting = read_or_empty(spark, waiting_path, WAITING_SCHEMA).where(F.col("batch") < before)
+        last = waiting.agg(F.max("batch")).first()[0]
+        return (-1 if last is None else last), waiting.where(F.col("batch") == (-1 if last is None else last)).drop("batch")
 
+    def each(batch: DataFrame, batch_id: int) -> None:
+        _, earlier = held(batch_id)
+        candidates = batch.select("path", "size_bytes", "modified_at", "head_text").unionByName(earlier)
+        _write_batch(take(candidates, f"batch-{batch_id}"), waiting_path, batch_id)
+
+    finish_stopped_runs(tables.reopened(), warehouse, opts.get("mask_seed"))
+    last, files = held(1 << 62)
+    if not files.isEmpty():
+        # A name of its own for each start; files taken here are skipped by later batches.
+        take(files, f"held-{last}-{uuid.uuid4().hex}")
     return _run(landing_stream(spark, listing, opts.get("max_files_per_trigger")), each, dirs,
                 opts.get("available_now", True), "ingest")
 

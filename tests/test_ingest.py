@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dropwise.functions.cipher import unshift_text
@@ -69,17 +70,53 @@ def test_second_run_writes_nothing(spark, scratch_dir):
     assert spark.read.parquet(wh.ledger).count() == 5
 
 
-def test_resume_after_stop_leaves_no_duplicates(spark, scratch_dir):
+def _stop_before_the_ledger(*args):
+    raise KeyboardInterrupt
+
+
+def test_a_stopped_run_is_finished_before_new_files_are_taken(spark, scratch_dir, monkeypatch):
     t = _area(spark)
     wh = ingest.Warehouse(scratch_dir)
-    # A run that stopped after writing its data but before recording it.
-    ingest.run_ingestion(t, ingest.pending_listing(t, ingest.current_ledger(spark, wh)), wh, record=False).collect()
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "append_ledger", _stop_before_the_ledger)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.ingest_backfill(t, wh)
     assert not os.path.exists(wh.ledger)
-    rows = ingest.ingest_backfill(t, wh).collect()
-    assert len(rows) == 5
+    # Another file lands before the next run.
+    landed = t.landing_files.unionByName(spark.createDataFrame([listing(f"{B}/loans.xml", "<x/>")], t.landing_files.schema))
+    rows = ingest.ingest_backfill(t.replace(landing_files=landed), wh).collect()
+    assert len(rows) == len({r.path for r in rows}) == 6
     assert _count(spark, wh.table("transactions")) == 3
     assert _count(spark, wh.table("customer_profiles")) == 2
-    assert spark.read.parquet(wh.alerts).count() == 1
+    assert sorted(r.subject for r in spark.read.parquet(wh.alerts).collect()) == sorted(set(r.subject for r in spark.read.parquet(wh.alerts).collect()))
+    assert spark.read.parquet(wh.alerts).count() == 2
+    assert spark.read.parquet(wh.quarantine).count() == 2
+    assert spark.read.parquet(wh.ledger).count() == 6
+
+
+def _rows(spark, wh, ds):
+    return sorted((r.source_file, r.line_no) for r in spark.read.parquet(wh.table(ds)).collect())
+
+
+def test_reprocessing_a_file_that_is_rejected_now_removes_its_rows_only(spark, scratch_dir):
+    nine, padded = "/landing/feed1/2025-05-17/9", A  # two folders of one hour
+    files = [listing(f"{f}/customer_profiles.csv", PROFILE_HEADER + "\n") for f in (nine, padded, B)]
+    good = [profile(f"{f}/customer_profiles.csv", 1) for f in (nine, padded, B)]
+    wh = ingest.Warehouse(scratch_dir)
+    ingest.ingest_backfill(make_tables(spark, landing=files, profiles=good), wh).collect()
+    before = _rows(spark, wh, "customer_profiles")
+    assert len(before) == 3
+    for folder, kept in ((nine, before[0:1] + before[2:]), (B, before[0:1])):
+        bad = [profile(f"{folder}/customer_profiles.csv", 1, age="7")] + [r for r in good if folder + "/" not in str(r)]
+        t = make_tables(spark, landing=files, profiles=bad)
+        for _ in range(2):
+            (row,) = ingest.reprocess_drop(t, wh, folder).collect()
+            assert row.outcome == "rejected"
+            left = _rows(spark, wh, "customer_profiles")
+            assert (f"{folder}/customer_profiles.csv", 1) not in left
+        assert len(left) == len(kept)
+    ingest.reprocess_drop(make_tables(spark, landing=files, profiles=good), wh, B).collect()
+    assert _rows(spark, wh, "customer_profiles") == [(f"{A}/customer_profiles.csv", 1), (f"{B}/customer_profiles.csv", 1)]
 
 
 def test_ledger_skips_saved_and_rejected_and_resumes_valid(spark, scratch_dir):

@@ -81,6 +81,9 @@ def test_recovery_matches_direct_search(spark):
         texts.append("".join(
             chr((ord(c) - 97 + key) % 26 + 97) if "a" <= c <= "z" else
             chr((ord(c) - 65 + key) % 26 + 65) if "A" <= c <= "Z" else c for c in plain))
+    # The Kelvin sign and the dotted capital I become ASCII letters in lower case only.
+    texts += ["\u212ab", "\u212ab lb", "b\u0130", "\u0130 \u212a \u212a"]
+    words |= {"ka", "k", "ai\u0307", "i\u0307"}
     assert _recover(spark, texts, words) == [_direct(t, words) for t in texts]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -10,8 +11,9 @@ import pyarrow.parquet as pq
 from dropwise.operators import churn, gate
 from dropwise.plans import ingest
 from dropwise.streaming import landing_stream as ls
+from dropwise.sources.tables import TABLE_NAMES, Tables
 from tests.builders import (
-    PROFILE_HEADER, TRANSFER_HEAD, listing, make_tables, profile, transfer,
+    LOAN_HEADER, PROFILE_HEADER, TRANSFER_HEAD, listing, loan, make_tables, profile, transfer,
 )
 
 OLD = "/landing/feed1/2025-05-10/03"
@@ -113,3 +115,63 @@ def test_unsettled_file_waits(spark, scratch_dir):
     assert done == {files[1][0]}
     waiting = spark.read.parquet(dirs.output("waiting")).collect()
     assert [r.path for r in waiting] == [files[0][0]]
+
+
+def _stream(spark, t, folder, parts, tables_of=None):
+    """Land listing parts one by one, running the stream after each; the outcomes' paths and states."""
+    listing_dir = os.path.join(folder, "listing")
+    os.makedirs(listing_dir)
+    dirs, wh = ls.StreamDirs(os.path.join(folder, "job")), ingest.Warehouse(os.path.join(folder, "wh"))
+    for n, part in enumerate(parts):
+        if tables_of:
+            tables_of(n)
+        _land(listing_dir, part, n)
+        ls.stream_ingest(t, "file://" + listing_dir, dirs, wh)
+    return wh, {r.path: r.outcome for r in ls.read_outcomes(spark, wh).collect()}
+
+
+def test_a_rejected_file_does_not_hide_the_next_one_of_its_drop(spark, scratch_dir):
+    good = listing(f"{OLD}/loans.txt", LOAN_HEADER + "\n")
+    t = make_tables(spark, landing=[good], loans=[loan(f"{OLD}/loans.txt", 1)])
+    wh, found = _stream(spark, t, scratch_dir, [[listing(f"{OLD}/loans.xml", "<x/>")], [good]])
+    assert found == {f"{OLD}/loans.xml": "rejected", f"{OLD}/loans.txt": "written"}
+    assert spark.read.parquet(wh.table("loans")).count() == 1
+
+
+def test_two_files_of_one_drop_in_two_batches_both_stay(spark, scratch_dir):
+    files = [listing(f"{OLD}/loans.{e}", LOAN_HEADER + "\n") for e in ("txt", "csv")]
+    t = make_tables(spark, landing=files, loans=[loan(f[0], 1) for f in files])
+    wh, found = _stream(spark, t, scratch_dir, [files[:1], files[1:]])
+    assert set(found.values()) == {"written"}
+    assert {r.source_file for r in spark.read.parquet(wh.table("loans")).collect()} == {f[0] for f in files}
+
+
+def test_rows_that_land_after_the_stream_started_are_seen(spark, scratch_dir):
+    files = [listing(f"{f}/loans.txt", LOAN_HEADER + "\n") for f in (OLD, NEW)]
+    folder = os.path.join(scratch_dir, "tables")
+    t = make_tables(spark, landing=files, loans=[loan(f[0], 1) for f in files])
+    for name in TABLE_NAMES:
+        if name != "loans_raw":
+            t[name].write.parquet(f"{folder}/{name}.parquet")
+
+    def add(n):
+        rows = t["loans_raw"].where(t["loans_raw"]["source_file"] == files[n][0])
+        rows.write.mode("append").parquet(f"{folder}/loans_raw.parquet")
+
+    wh, found = _stream(spark, Tables.from_parquet(spark, folder), os.path.join(scratch_dir, "s"), [files[:1], files[1:]], add)
+    assert set(found.values()) == {"written"}
+
+
+def test_a_held_file_is_taken_at_the_next_start_without_new_files(spark, scratch_dir):
+    now = dt.datetime.now(dt.timezone.utc)
+    path, size, _, head = listing(f"{OLD}/loans.txt", LOAN_HEADER + "\n")
+    t = make_tables(spark, landing=[], loans=[loan(path, 1)])
+    listing_dir = os.path.join(scratch_dir, "listing")
+    os.makedirs(listing_dir)
+    dirs, wh = ls.StreamDirs(os.path.join(scratch_dir, "job")), ingest.Warehouse(os.path.join(scratch_dir, "wh"))
+    _land(listing_dir, [(path, size, now, head)], 0)
+    ls.stream_ingest(t, listing_dir, dirs, wh, settle_seconds=3600)
+    assert ls.read_outcomes(spark, wh).count() == 0
+    for _ in range(2):
+        ls.stream_ingest(t, listing_dir, dirs, wh, settle_seconds=0)
+        assert [(r.path, r.outcome) for r in ls.read_outcomes(spark, wh).collect()] == [(path, "written")]
