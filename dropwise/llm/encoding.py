@@ -9,12 +9,15 @@ from functools import lru_cache
 import numpy as np
 
 # Pieces of a text that a tokenizer can take one by one: blanks and the word
-# after them. Pre-tokenizers never join a word to blanks behind it.
-PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+# after them, without the comma or full stop that may follow. Pre-tokenizers
+# never join letters or digits to blanks or such signs behind them.
+PIECE = re.compile(r"[ \t-\r]*[^\W_]+(?=[ \t-\r,.!])|[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 # A rare blank before a common one, where such a cut would split a run of blanks.
 RARE_BLANK = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \t-\r]")
-# Pieces remembered by each Python worker, some 200 bytes each.
-REMEMBERED = 1_000_000
+# Pieces remembered by each Python worker, some 250 bytes each, and those
+# encoded at a time, which take far more until their ids are extracted.
+REMEMBERED = 500_000
+ENCODED = 4096
 
 
 def pieces(text: str) -> list[str]:
@@ -41,11 +44,14 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text is an empty one."""
         cut = [pieces(t or "") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*cut) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+        wanted = set().union(*cut)
+        new = list(wanted - self.known.keys())
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = {p: self.known[p] for p in wanted & self.known.keys()}
+        for i in range(0, len(new), ENCODED):
+            some = new[i : i + ENCODED]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in found)))
         return [b"".join(map(self.known.__getitem__, c)) for c in cut]
 
 

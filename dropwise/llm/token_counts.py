@@ -95,9 +95,10 @@ class MergeCounter:
     def count(self, texts: list[str | None]) -> list[int]:
         """Tokens of each text; special tokens inside a text count as one."""
         cut = [pieces(t or "") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*cut) - self.known.keys())
+        wanted = set().union(*cut)
+        new = list(wanted - self.known.keys())
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = {p: self.known[p] for p in wanted & self.known.keys()}
         tokens: list[str] = []
         until, extra = [], []
         for piece in new:
