@@ -56,7 +56,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = MAX_LENGTH
         return pd.Series(out, dtype=object)
 
     pieces = F.pandas_udf(cut, "array<struct<start: long, length: long, ids: binary, doc_tokens: long>>")
-    rows = docs.select(F.col(id_col).alias("doc"), pieces(F.col(text_col)).alias("p")).select("doc", F.inline("p"))
+    # Every document has a piece. For inline() Spark would look for empty
+    # arrays first, and encode each text twice.
+    rows = docs.select(F.col(id_col).alias("doc"), pieces(F.col(text_col)).alias("p")).select("doc", F.inline_outer("p"))
     rows = rows.sortWithinPartitions(F.desc("length"), "doc", "start", "ids")
     return rows.withColumn("sequence_id", F.monotonically_increasing_id()).withColumnRenamed("doc", id_col)
 
