@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-
-import numpy as np
+from struct import pack
 
 # Pieces of a text that a tokenizer can take one by one: blanks and the word
 # after them, without the comma or full stop that may follow. Pre-tokenizers
@@ -16,7 +15,7 @@ PIECE = re.compile(r"[ \t-\r]*[^\W_]+(?=[ \t-\r,.!])|[ \t-\r]*[^ \t-\r]+|[ \t-\r
 RARE_BLANK = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \t-\r]")
 # Pieces remembered by each Python worker, some 250 bytes each, and those
 # encoded at a time, which take far more until their ids are extracted.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 ENCODED = 4096
 
 
@@ -51,7 +50,7 @@ class Encoder:
         for i in range(0, len(new), ENCODED):
             some = new[i : i + ENCODED]
             found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in found)))
+            self.known.update(zip(some, (pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found))))
         return [b"".join(map(self.known.__getitem__, c)) for c in cut]
 
 
