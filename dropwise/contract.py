@@ -1,8 +1,10 @@
 """Dataset contracts: the five bank datasets, their columns and their rules.
 
 A contract lists each dataset's columns in order and, for the checked ones,
-exactly one rule with the message it reports. The rules are plain data here;
-``dropwise.operators.checks`` turns them into Spark column expressions.
+a rule with the message it reports (and further rules, where one is not
+enough). The rules are plain data here; ``dropwise.operators.checks`` turns them
+into Spark column expressions. ``dataset_from`` builds a contract from plain
+data, such as a parsed YAML or JSON file.
 
 Rule kinds:
 
@@ -27,6 +29,8 @@ from typing import Callable
 
 from pyspark.sql import Column
 
+RULE_KINDS = ("id", "enum", "range", "date", "month", "amount", "custom")
+
 # Dataset names, which are also the lower-cased file stems that carry them.
 DATASETS = (
     "customer_profiles",
@@ -95,6 +99,7 @@ class Rule:
     high: int | None = None
     type: str = "str"
     check: str | None = None
+    settings: tuple[tuple[str, object], ...] = ()  # what a custom check is given
 
 
 @dataclass(frozen=True)
@@ -103,6 +108,7 @@ class Column_:
     type: str = "str"  # str, int, float, date, month
     rule: Rule | None = None
     inherits: str | None = None  # "dataset.column" whose rule applies
+    more_rules: tuple[Rule, ...] = ()  # checked as well, each with its own message
 
 
 @dataclass(frozen=True)
@@ -222,16 +228,46 @@ def resolve_type(dataset: str, column: str) -> str:
     return col.type
 
 
-def checked_columns(dataset: str) -> list[tuple[int, str, Rule]]:
-    """(position, column, rule) for every checked column, in contract order."""
+def checked_columns(dataset: str | Dataset) -> list[tuple[int, str, Rule]]:
+    """(position, column, rule) for every rule, in contract order.
+
+    Takes the name of a built-in dataset or a contract of your own, whose
+    columns may inherit the rules of built-in ones.
+    """
+    contract = CONTRACTS[dataset] if isinstance(dataset, str) else dataset
     out = []
-    for pos, col in enumerate(CONTRACTS[dataset].columns):
-        rule = resolve_rule(dataset, col.name)
-        if rule is not None:
-            out.append((pos, col.name, rule))
+    for pos, col in enumerate(contract.columns):
+        rule = resolve_rule(*col.inherits.split(".")) if col.inherits else col.rule
+        out += [(pos, col.name, r) for r in (rule, *col.more_rules) if r is not None]
     return out
 
 
+def dataset_from(name: str, columns: dict[str, dict]) -> Dataset:
+    """A contract from plain data.
+
+    ``columns`` maps each column to its ``type``, the column it ``inherits``
+    from, and its ``rules``: a list of the fields of ``Rule``, where
+    ``settings`` is a mapping. An unknown field or rule kind is refused.
+    """
+    built = []
+    for column, spec in columns.items():
+        spec = dict(spec)
+        rules = [_rule_from(r) for r in spec.pop("rules", [])]
+        if not spec.get("inherits") and rules:
+            spec["rule"] = rules.pop(0)
+        built.append(Column_(column, more_rules=tuple(rules), **spec))
+    return Dataset(name, f"{name}_raw", tuple(built), "csv")
+
+
+def _rule_from(fields: dict) -> Rule:
+    fields = {"message": "is incorrect", **fields}
+    if fields["kind"] not in RULE_KINDS:
+        raise ValueError(f"unknown rule kind {fields['kind']}")
+    fields["values"] = tuple(fields.get("values", ()))
+    fields["settings"] = tuple(sorted(fields.get("settings", {}).items()))
+    return Rule(**fields)
+
+
 # --------------------------------------------------------------------------
 # User-registered checks. A check is a function (value Column, cfg dict) ->
 # Column that yields an error message for a failing value and null for a

@@ -1,6 +1,6 @@
 """Row validation against the dataset contracts.
 
-Each checked column has one rule; a value fails it when the rule's predicate
+Each checked column has one or more rules; a value fails one when its predicate
 is false or null, so a null fails any rule declared on its column. The checks
 are built-in Column expressions evaluated in generated code; a row's errors
 are an array of (pos, field, value, message) structs in contract order, and
@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropwise.contract import CHECKS, CONTRACTS, Rule, checked_columns
+from dropwise.contract import CHECKS, CONTRACTS, Dataset, Rule, checked_columns
 from dropwise.functions.cache import session_cached
 from dropwise.functions.parse import parse_float, parse_integer, parse_date, parse_month
 from dropwise.sources.tables import Tables
@@ -45,17 +45,17 @@ def rule_passes(rule: Rule, value: Column) -> Column:
             v = parse_integer(value)
             ok = v.isNotNull() & (v >= 0)
     elif rule.kind == "custom":
-        ok = CHECKS.get(rule.check)(value, {}).isNull()
+        ok = CHECKS.get(rule.check)(value, dict(rule.settings)).isNull()
     else:
         raise ValueError(f"unknown rule kind {rule.kind}")
     return F.coalesce(ok, F.lit(False))
 
 
 def rule_message(rule: Rule, value: Column) -> Column:
-    """The rule's message for a failing value, null for a passing one."""
+    """What a failing value is told: the rule's message, or the custom check's own."""
     if rule.kind == "custom":
-        return CHECKS.get(rule.check)(value, {})
-    return F.when(~rule_passes(rule, value), F.lit(rule.message))
+        return CHECKS.get(rule.check)(value, dict(rule.settings))
+    return F.lit(rule.message)
 
 
 @session_cached
@@ -85,7 +85,7 @@ def _error_array(dataset: str, rules: tuple[tuple[int, str, Rule], ...]) -> Colu
                 F.lit(pos).alias("pos"),
                 F.lit(name).alias("field"),
                 F.col(name).alias("value"),
-                F.lit(rule.message).alias("message"),
+                rule_message(rule, F.col(name)).alias("message"),
             ),
         )
         for pos, name, rule in rules
@@ -93,6 +93,11 @@ def _error_array(dataset: str, rules: tuple[tuple[int, str, Rule], ...]) -> Colu
     return F.array_compact(F.array(*items))
 
 
+def contract_errors(raw: DataFrame, contract: Dataset) -> DataFrame:
+    """Long-form errors of rows under a contract of your own (see ``dataset_from``)."""
+    return dataset_errors(raw, contract.name, checked_columns(contract))
+
+
 def dataset_errors(raw: DataFrame, dataset: str, rules: list[tuple[int, str, Rule]] | None = None) -> DataFrame:
     """Long-form errors of one raw table: one row per failing (row, field)."""
     return raw.select(
@@ -222,11 +227,13 @@ def invalid_rows(tables: Tables) -> DataFrame:
 def custom_check(
     tables: Tables,
     checks: dict[str, dict[str, str]] | None = None,
+    settings: dict[str, dict] | None = None,
 ) -> DataFrame:
     """Apply registered named checks to columns of the raw tables.
 
     ``checks`` maps a dataset to {column: check name}; each check returns a
-    message for a failing value and null otherwise. Output: one row per
+    message for a failing value and null otherwise. ``settings`` maps a check's
+    name to the settings it is given. Output: one row per
     failing (source_file, line_no, field) with the raw value and message.
     """
     checks = DEFAULT_CUSTOM_CHECKS if checks is None else checks
@@ -237,7 +244,7 @@ def custom_check(
                 F.lit(name).alias("field"),
                 F.lit(check).alias("check"),
                 F.col(name).alias("value"),
-                CHECKS.get(check)(F.col(name), {}).alias("message"),
+                CHECKS.get(check)(F.col(name), (settings or {}).get(check, {})).alias("message"),
             )
             for name, check in columns.items()
         ]
@@ -267,23 +274,16 @@ def _no_control_chars(value: Column, cfg: dict) -> Column:
 
 
 def _has_letters(value: Column, cfg: dict) -> Column:
-    """At least one letter in any script; a check written as a pandas UDF.
-
-    Named checks may need arbitrary Python; an Arrow-batched pandas UDF keeps
-    that vectorised. Null passes.
-    """
-    from pyspark.sql.types import StringType
-
-    return F.pandas_udf(_letters_check, StringType())(value)
-
+    """At least one letter in any script; null passes."""
+    return F.when(~value.rlike(r"\p{L}"), F.lit("has no letters"))
 
-def _letters_check(values):
-    import pandas as pd
 
-    has = values.str.contains(r"[^\W\d_]", regex=True)
-    return pd.Series(["has no letters" if h is False else None for h in has], dtype="object")
+def _max_length(value: Column, cfg: dict) -> Column:
+    """At most ``limit`` characters; null passes."""
+    return F.when(F.length(value) > cfg["limit"], F.lit(f"is longer than {cfg['limit']} characters"))
 
 
+CHECKS.register("max_length", _max_length)
 CHECKS.register("has_letters", _has_letters)
 CHECKS.register("not_blank", _not_blank)
 CHECKS.register("trimmed", _trimmed)

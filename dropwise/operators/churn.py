@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dropwise.functions.parse import parse_date
 from dropwise.functions import paths
 from dropwise.operators.enrich import enriched
-from dropwise.operators.gate import accepted_rows, gated_files
+from dropwise.operators.gate import accepted_rows, judged
 from dropwise.operators.typed import typed
 from dropwise.sources.tables import Tables
 
@@ -48,7 +48,7 @@ def last_transfer(tables: Tables, gate: DataFrame | None = None) -> DataFrame:
 
 def customer_activity(tables: Tables, gate: DataFrame | None = None) -> DataFrame:
     """Each accepted profile row with its customer's last transfer date."""
-    gate = gated_files(tables) if gate is None else gate
+    gate = judged(tables, "customer_profiles", "transactions") if gate is None else gate
     profiles = typed(accepted_rows(tables, "customer_profiles", gate), "customer_profiles")
     last = last_transfer(tables, gate)
     return profiles.join(last, "customer_id", "left").select(
@@ -130,7 +130,7 @@ def age_band(age: Column) -> Column:
 
 def churn_by_age_band(tables: Tables) -> DataFrame:
     """Churn rate per age band of the churn report."""
-    gate = gated_files(tables)
+    gate = judged(tables, "customer_profiles", "transactions")
     profiles = typed(accepted_rows(tables, "customer_profiles", gate), "customer_profiles")
     flags = flag_churn(profiles.join(last_transfer(tables, gate), "customer_id", "left"))
     banded = flags.withColumn("age_band", age_band(F.col("age"))).where(F.col("age_band").isNotNull())
@@ -139,7 +139,7 @@ def churn_by_age_band(tables: Tables) -> DataFrame:
 
 def churn_by_segment(tables: Tables) -> DataFrame:
     """Churn rate per loyalty segment and its ratio to the overall rate."""
-    gate = gated_files(tables)
+    gate = judged(tables, "customer_profiles", "transactions")
     profiles = enriched(tables, "customer_profiles", gate)
     flags = flag_churn(profiles.join(last_transfer(tables, gate), "customer_id", "left"))
     per_segment = churn_measures(flags, "customer_segment")
@@ -206,7 +206,7 @@ def _profile_flags(tables: Tables, gate: DataFrame) -> DataFrame:
 
 def late_payment_churn(tables: Tables, late_bills_threshold: int = 5) -> DataFrame:
     """Churn of customers with many late bills against the rest, with correlation."""
-    gate = gated_files(tables)
+    gate = judged(tables, "customer_profiles", "transactions", "credit_cards_billing")
     late = (
         enriched(tables, "credit_cards_billing", gate)
         .groupBy("customer_id")
@@ -221,7 +221,7 @@ def late_payment_churn(tables: Tables, late_bills_threshold: int = 5) -> DataFra
 def complaint_churn(tables: Tables) -> DataFrame:
     """Do customers who complain churn more? Customers with accepted support
     tickets against those without, with the correlation of ticket count and churn."""
-    gate = gated_files(tables)
+    gate = judged(tables, "customer_profiles", "transactions", "support_tickets")
     tickets = (
         typed(accepted_rows(tables, "support_tickets", gate), "support_tickets")
         .groupBy("customer_id")
@@ -234,7 +234,8 @@ def complaint_churn(tables: Tables) -> DataFrame:
 
 def churn_by_tier(tables: Tables) -> DataFrame:
     """Churn rate per customer tier (Gold, Platinum, Silver)."""
-    return churn_measures(_profile_flags(tables, gated_files(tables)), "customer_tier")
+    gate = judged(tables, "customer_profiles", "transactions")
+    return churn_measures(_profile_flags(tables, gate), "customer_tier")
 
 
 def day_rows(tables: Tables, dataset: str, day: dt.date) -> DataFrame:

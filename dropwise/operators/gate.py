@@ -4,8 +4,7 @@ A landed file is the unit of acceptance: one bad row or a wrong header rejects
 the entire file, and files are judged independently of their drop. The gate is
 one row per dataset file, computed from the file listing plus one partial
 aggregation per raw table (rows and invalid rows per file). Accepted rows are
-then a join of a raw table with the passing files, which are bounded by the
-file listing and broadcast when that listing is small enough.
+then a join of a raw table with the stored verdicts on its files.
 """
 
 from __future__ import annotations
@@ -19,14 +18,10 @@ from dropwise.contract import DATASETS, READABLE_EXTENSIONS
 from dropwise.functions import paths
 from dropwise.functions.cache import session_cached
 from dropwise.operators.checks import all_errors
+from dropwise.session import stored
 from dropwise.sources.landing import dataset_files, file_row_counts, with_header_check
 from dropwise.sources.tables import Tables
 
-# Largest file listing whose accepted-file table is broadcast to the row scans.
-# Each broadcast row is a path plus four drop columns (well under 1 KB), so
-# this bounds the broadcast to a few hundred MB at most.
-BROADCAST_FILE_LIMIT = 500_000
-
 # Rows per chunk when an error report is assembled piecewise (see error_report).
 REPORT_CHUNK_LINES = 4096
 
@@ -46,17 +41,20 @@ def gate_reason() -> Column:
     )
 
 
-def gated_files(tables: Tables, files: DataFrame | None = None) -> DataFrame:
+def gated_files(
+    tables: Tables, files: DataFrame | None = None, datasets: tuple[str, ...] = DATASETS
+) -> DataFrame:
     """Every dataset file with its drop, row counts, reason and passed flag.
 
     ``files`` optionally restricts the gate to some landed files (a stream's
     micro-batch, one drop folder, the pending files of a run): rows of other
     files are skipped before any rule is evaluated. By default the gate
-    covers all of ``landing_files``.
+    covers all of ``landing_files``, and the files of all ``datasets``.
     """
     listing = tables.landing_files if files is None else files
-    df = with_header_check(dataset_files(listing))
-    counts = file_row_counts(tables, with_invalid=True, only_files=None if files is None else df.select("path"))
+    df = with_header_check(dataset_files(listing).where(F.col("dataset").isin(*datasets)))
+    only = None if files is None else df.select("path")
+    counts = file_row_counts(tables, with_invalid=True, only_files=only, datasets=datasets)
     joined = df.join(
         counts,
         (df["path"] == counts["source_file"]) & (df["dataset"] == counts["dataset"]),
@@ -86,51 +84,30 @@ def file_gate(tables: Tables) -> DataFrame:
     return gated_files(tables).select("path", "dataset", "folder", "passed", "reason")
 
 
-def materialized_gate(tables: Tables) -> DataFrame:
-    """The gate's per-file verdicts, computed once and kept with ``checkpoint()``
-    in the session's shared checkpoint folder, so later passes reuse them."""
-    from dropwise.session import checkpoint_root
-
-    checkpoint_root(tables.spark)
-    return gated_files(tables).checkpoint()
-
-
-def rejected_only(tables: Tables, gate: DataFrame, reasons: tuple[str, ...]) -> Tables:
-    """The tables cut to the rows of files rejected for the given reasons;
-    a few such files are named in the scans, so Parquet skips the rest."""
-    return tables.for_files(gate.where(F.col("reason").isin(*reasons)))
+def judged(tables: Tables, *datasets: str, files: DataFrame | None = None) -> DataFrame:
+    """The gate's verdicts on the files of some datasets (default: all five).
 
-
-def listing_is_small(tables: Tables) -> bool:
-    """Whether the file listing is small enough to broadcast per-file tables.
-
-    The count is a metadata scan of the listing, not of the rows, and is
-    remembered on the Tables object.
+    Verdicts kept from earlier runs (``tables.verdicts``) are taken as they
+    are. Otherwise the files are judged now, once, and the verdicts stored, so
+    that every join with them knows their size.
     """
-    cached = getattr(tables, "_listing_rows", None)
-    if cached is None:
-        cached = tables.listing_rows()
-        tables._listing_rows = cached
-    return cached <= BROADCAST_FILE_LIMIT
-
-
-def by_file(tables: Tables, per_file: DataFrame) -> DataFrame:
-    """Broadcast a per-file table when the listing bounds it small enough."""
-    return F.broadcast(per_file) if listing_is_small(tables) else per_file
+    datasets = datasets or DATASETS
+    if tables.verdicts is not None and files is None:
+        return tables.verdicts.where(F.col("dataset").isin(*datasets))
+    return stored(gated_files(tables, files, datasets), "verdicts")
 
 
 def accepted_rows(tables: Tables, dataset: str, gate: DataFrame | None = None) -> DataFrame:
     """Raw rows of ``dataset`` from files passing the gate, with their drop.
 
-    Adds feed, ingest_date and ingest_hour of the row's file. The passing-file
-    table is joined by source_file; it is one row per file, so the raw rows
-    are never shuffled when it is broadcast.
+    Adds feed, ingest_date and ingest_hour of the row's file. ``gate`` holds
+    stored verdicts (see ``judged``), one row per file.
     """
-    gate = gated_files(tables) if gate is None else gate
+    gate = judged(tables, dataset) if gate is None else gate
     passing = gate.where(F.col("passed") & (F.col("dataset") == dataset)).select(
         F.col("path").alias("source_file"), "feed", "ingest_date", "ingest_hour"
     )
-    return tables.raw(dataset).join(by_file(tables, passing), "source_file", "inner")
+    return tables.raw(dataset).join(passing, "source_file", "inner")
 
 
 def _render_value(value: Column) -> Column:
@@ -146,13 +123,13 @@ def rejected_errors(tables: Tables, reason: str = "invalid rows", gate: DataFram
     """
     from dropwise.operators.checks import dataset_errors
 
-    gate = gated_files(tables) if gate is None else gate
+    gate = judged(tables) if gate is None else gate
     parts = []
     for ds in DATASETS:
         rejected = gate.where((F.col("reason") == reason) & (F.col("dataset") == ds)).select(
             F.col("path").alias("source_file")
         )
-        rows = tables.raw(ds).join(by_file(tables, rejected), "source_file", "left_semi")
+        rows = tables.raw(ds).join(rejected, "source_file", "left_semi")
         parts.append(dataset_errors(rows, ds))
     return reduce(DataFrame.unionByName, parts)
 
@@ -164,9 +141,7 @@ def error_report(tables: Tables, gate: DataFrame | None = None) -> DataFrame:
     file with millions of bad rows is built by many tasks and only the final
     concatenation of chunk texts happens per file.
     """
-    if gate is None:
-        gate = materialized_gate(tables)
-        tables = rejected_only(tables, gate, ("invalid rows",))
+    gate = judged(tables) if gate is None else gate
     return error_report_from(rejected_errors(tables, "invalid rows", gate))
 
 
@@ -235,9 +210,7 @@ def first_errors(errs: DataFrame, k: int = FIRST_ERRORS) -> DataFrame:
 
 def rejection_alerts(tables: Tables, gate: DataFrame | None = None) -> DataFrame:
     """One alert per rejected file: subject, reason, error count, first errors."""
-    if gate is None:
-        gate = materialized_gate(tables)
-        tables = rejected_only(tables, gate, ("invalid rows",))
+    gate = judged(tables) if gate is None else gate
     return rejection_alerts_from(gate, rejected_errors(tables, "invalid rows", gate))
 
 
@@ -260,16 +233,21 @@ def rejection_alerts_from(gate: DataFrame, errs: DataFrame) -> DataFrame:
 
 
 def rejection_reasons(tables: Tables) -> DataFrame:
-    """How often each field breaks each rule, per dataset and drop date."""
+    """How often each field breaks each rule, per dataset and drop date.
+
+    Errors are counted per file first; only those counts meet the listing.
+    """
     errs = all_errors(tables)
+    per_file = errs.groupBy("source_file", "dataset", "field", "message").agg(
+        F.count(F.lit(1)).alias("errors"), F.count_distinct("source_file", "line_no").alias("rows")
+    )
     drops = dataset_files(tables.landing_files).select(
         F.col("path").alias("source_file"), "dataset", paths.drop_date("path").alias("ingest_date")
-    )
-    joined = errs.join(by_file(tables, drops), ["source_file", "dataset"], "left")
-    return joined.groupBy("dataset", "ingest_date", "field", "message").agg(
-        F.count(F.lit(1)).alias("errors"),
-        F.count_distinct("source_file", "line_no").alias("rows"),
-        F.count_distinct("source_file").alias("files"),
+    ).distinct()
+    return (
+        per_file.join(drops, ["source_file", "dataset"], "left")
+        .groupBy("dataset", "ingest_date", "field", "message")
+        .agg(F.sum("errors").alias("errors"), F.sum("rows").alias("rows"), F.count("source_file").alias("files"))
     )
 
 
@@ -277,15 +255,13 @@ def quarantine_rows(tables: Tables, gate: DataFrame | None = None) -> DataFrame:
     """Every row of files rejected for content, with its errors in contract order."""
     from dropwise.operators.checks import error_array
 
-    if gate is None:
-        gate = materialized_gate(tables)
-        tables = rejected_only(tables, gate, ("header", "invalid rows"))
+    gate = judged(tables) if gate is None else gate
     parts = []
     for ds in DATASETS:
         rejected = gate.where(
             (F.col("dataset") == ds) & F.col("reason").isin("header", "invalid rows")
         ).select(F.col("path").alias("source_file"), "dataset", "reason")
-        rows = tables.raw(ds).join(by_file(tables, rejected), "source_file", "inner")
+        rows = tables.raw(ds).join(rejected, "source_file", "inner")
         errs = error_array(ds)
         parts.append(
             rows.select(

@@ -17,16 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.functions.cipher import shift_text, unshift_text
-from dropwise.operators.gate import accepted_rows, gated_files
+from dropwise.operators.gate import accepted_rows
+from dropwise.session import stored
 from dropwise.sources.tables import Tables
 
 KEYS = range(1, 26)
 DEFAULT_SEED = 42
 
-# A dictionary of at most this many distinct words is broadcast (25 shifted
-# copies of each, a few MB); a larger one is joined with a shuffle.
-BROADCAST_WORDS_LIMIT = 200_000
-
 
 def mask_text(loans_raw: DataFrame, key: int = 3) -> DataFrame:
     """loan_reason with ASCII letters shifted by ``key``; null stays null."""
@@ -65,20 +62,28 @@ def best_keys(texts: DataFrame, word_list: DataFrame, text_col: str = "loan_reas
 
     The highest score wins, the smallest key on ties.
     """
-    small = word_list.count() <= BROADCAST_WORDS_LIMIT
-    side = F.broadcast if small else lambda df: df
+    words = stored(word_list.select("word").distinct(), "words")
     raw = texts.select("source_file", "line_no", F.explode(F.split(F.col(text_col), " ", -1)).alias("raw"))
     folds = F.col("raw").rlike(FOLDS_TO_ASCII)
     pieces = raw.where(~folds).select("source_file", "line_no", F.lower("raw").alias("piece"))
-    matches = pieces.join(side(shifted_dictionary(word_list)), "piece").select("source_file", "line_no", "key")
+    matches = pieces.join(stored(shifted_dictionary(words), "shifted-words"), "piece").select("source_file", "line_no", "key")
     rare = raw.where(folds).select("source_file", "line_no", "raw", F.explode(_all_keys()).alias("key"))
     rare = rare.select("source_file", "line_no", "key", F.lower(unshift_text(F.col("raw"), F.col("key"))).alias("word"))
-    matches = matches.unionByName(rare.join(side(word_list.select("word").distinct()), "word").select("source_file", "line_no", "key"))
+    matches = matches.unionByName(rare.join(words, "word").select("source_file", "line_no", "key"))
     scores = matches.groupBy("source_file", "line_no", "key").agg(F.count(F.lit(1)).alias("score"))
-    best = scores.groupBy("source_file", "line_no").agg(
-        F.max_by(F.struct("key", "score"), F.struct(F.col("score"), -F.col("key"))).alias("b")
-    )
-    return best.select("source_file", "line_no", F.col("b.key").alias("key"), F.col("b.score").alias("score"))
+    best = scores.groupBy("source_file", "line_no").agg(F.max(_ranked("score")).alias("best"))
+    return best.select("source_file", "line_no", *_unranked("best", "score"))
+
+
+def _ranked(count: str) -> Column:
+    """Count and key in one number that is largest for the highest count, then
+    the smallest key; Spark takes the maximum of numbers without sorting."""
+    return F.col(count) * 32 + (31 - F.col("key"))
+
+
+def _unranked(best: str, count: str) -> tuple[Column, Column]:
+    packed = F.col(best)
+    return (31 - packed % 32).cast("int").alias("key"), F.shiftright(packed, 5).alias(count)
 
 
 def recover_shift_keys_of(loans_raw: DataFrame, word_list: DataFrame) -> DataFrame:
@@ -105,16 +110,9 @@ def drop_shift_keys(tables: Tables) -> DataFrame:
     keys = recover_shift_keys(tables)
     per_key = keys.groupBy("source_file", "key").agg(F.count(F.lit(1)).alias("n"))
     per_file = per_key.groupBy("source_file").agg(
-        F.sum("n").alias("rows"),
-        F.max_by(F.struct("key", "n"), F.struct(F.col("n"), -F.col("key"))).alias("top"),
-    )
-    return per_file.select(
-        "source_file",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("top.key").alias("key"),
-        F.col("top.n").alias("agreeing"),
-        (F.col("top.key") != 0).alias("masked"),
+        F.sum("n").cast("bigint").alias("rows"), F.max(_ranked("n")).alias("best")
     )
+    return per_file.select("source_file", "rows", *_unranked("best", "agreeing")).withColumn("masked", F.col("key") != 0)
 
 
 def drop_key(seed: int, feed: Column, ingest_date: Column, ingest_hour: Column) -> Column:
@@ -134,5 +132,5 @@ def mask_drop_rows(rows: DataFrame, seed: int = DEFAULT_SEED, column: str = "loa
 
 def mask_loan_reasons(tables: Tables, seed: int = DEFAULT_SEED) -> DataFrame:
     """loan_reason of accepted loan rows masked with one key per drop."""
-    rows = accepted_rows(tables, "loans", gated_files(tables))
+    rows = accepted_rows(tables, "loans")
     return mask_drop_rows(rows, seed).select("source_file", "line_no", F.col("loan_reason").alias("masked_reason"))

@@ -25,7 +25,7 @@ from __future__ import annotations
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,7 +39,7 @@ from dropwise.operators.enrich import enrich_dataset
 from dropwise.operators.ledger import LEDGER_COLUMNS, pending_files
 from dropwise.operators.masking import mask_drop_rows
 from dropwise.operators.typed import typed
-from dropwise.session import new_work_dir
+from dropwise.session import new_work_dir, stored
 from dropwise.sources.landing import dataset_files
 from dropwise.sources.tables import Tables
 
@@ -198,7 +198,7 @@ def write_accepted(
     def write_one(ds: str) -> int:
         files = outcomes.where(F.col("dataset") == ds).select(F.col("path").alias("source_file"), "passed", *PARTITION_COLUMNS)
         passing = files.where("passed").drop("passed")
-        rows = tables.raw(ds).join(gate_ops.by_file(tables, passing), "source_file", "inner")
+        rows = tables.raw(ds).join(passing, "source_file", "inner")
         out = enrich_dataset(typed(rows, ds), ds)
         if ds == "loans" and mask_seed is not None:
             out = mask_drop_rows(out, mask_seed)
@@ -210,8 +210,8 @@ def write_accepted(
         old = spark.read.schema(out.schema).parquet(warehouse.table(ds)).withColumn("_file", F.col("_metadata.file_path"))
         drops = files.select(*PARTITION_COLUMNS).distinct()
         same_drop = reduce(Column.__and__, [old[c].eqNullSafe(drops[c]) for c in PARTITION_COLUMNS])
-        old = old.join(gate_ops.by_file(tables, drops), same_drop, "left_semi")
-        kept = old.join(gate_ops.by_file(tables, files.select("source_file")), "source_file", "left_anti")
+        old = old.join(drops, same_drop, "left_semi")
+        kept = old.join(files.select("source_file"), "source_file", "left_anti")
         # The partitions that hold these rows are about to be replaced.
         path = new_work_dir(spark, f"kept-{ds}")
         kept.drop("_file").write.parquet(path)
@@ -243,8 +243,7 @@ def _empty_partitions(old: DataFrame, staying: DataFrame) -> None:
 def write_reports(tables: Tables, outcomes: DataFrame, warehouse: Warehouse, run: str) -> None:
     """Error rows, error reports, quarantined rows and alerts of the run's rejected files.
 
-    Only rejected files' rows are read: when they are few, their paths are
-    pushed into the scans. Their long-form errors are written once, and the
+    Rules are evaluated on rejected files' rows only. Their long-form errors are written once, and the
     reports and alerts are built from that table rather than from the rows.
     """
     tag = F.lit(run).alias("run")
@@ -313,6 +312,21 @@ def run_ingestion(
     return outcomes.select(*OUTCOME_COLUMNS)
 
 
+def with_kept_verdicts(tables: Tables, warehouse: Warehouse) -> Tables:
+    """These tables with the verdicts that ingestion runs reached on their files.
+
+    Analytics over them judge nothing again and cover the ingested files. Of a
+    file that several runs took, the verdict written last counts.
+    """
+    schema = f"{outcome_schema()}, passed boolean"
+    kept = read_or_empty(tables.spark, warehouse.runs, schema)
+    if _exists(tables.spark, warehouse.runs):
+        written = F.col("_metadata.file_modification_time")
+        row = F.struct(*kept.columns)
+        kept = kept.select("path", row.alias("v"), written.alias("at")).groupBy("path").agg(F.max_by("v", "at").alias("v")).select("v.*")
+    return replace(tables, verdicts=stored(kept, "verdicts"))
+
+
 def outcome_schema() -> str:
     return (
         "path string, dataset string, feed string, ingest_date date, ingest_hour int, outcome string, "

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Runtime re-planning: coalesce small shuffle partitions, split skewed
@@ -63,3 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run's files, under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    It is computed once, survives lost executors, and has a known size, from
+    which Spark picks the join: a broadcast below
+    ``spark.sql.autoBroadcastJoinThreshold``, else a shuffle that splits
+    skewed keys.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dropwise.contract import CONTRACTS, DATASETS, READABLE_EXTENSIONS
 from dropwise.functions import paths
 from dropwise.functions.cache import session_cached
+from dropwise.session import stored
 from dropwise.sources.tables import RAW_TABLE_OF, Tables
 
 DELIMITERS = (",", "|", "\t", ";")  # candidates, in tie-break order
@@ -146,19 +147,20 @@ def file_row_counts(
 
     One partial aggregation per raw table: each task emits a row per file it
     saw, so a file holding a third of all rows costs no more than any other.
-    ``only_files`` (a one-column ``path`` table, bounded by the listing)
-    restricts the scan to those files before aggregating.
+    ``only_files`` (a one-column ``path`` table) restricts the scan to those
+    files before aggregating; it is stored first, so that its size is known.
     """
     from dropwise.operators.checks import row_is_invalid
 
+    if only_files is not None:
+        only_files = stored(only_files.select(F.col("path").alias("source_file")), "paths")
     parts = []
     for dataset, table in RAW_TABLE_OF.items():
         if datasets is not None and dataset not in datasets:
             continue
         raw = tables[table]
         if only_files is not None:
-            keep = only_files.select(F.col("path").alias("source_file"))
-            raw = raw.join(F.broadcast(keep) if _small(tables) else keep, "source_file", "left_semi")
+            raw = raw.join(only_files, "source_file", "left_semi")
         aggs = [F.count(F.lit(1)).alias("rows")]
         if with_invalid:
             aggs.append(F.count_if(row_is_invalid(dataset)).alias("invalid_rows"))
@@ -169,12 +171,6 @@ def file_row_counts(
     return out
 
 
-def _small(tables: Tables) -> bool:
-    from dropwise.operators.gate import listing_is_small
-
-    return listing_is_small(tables)
-
-
 def read_status_column(rows: Column) -> Column:
     return (
         F.when(~F.col("extension").isin(*READABLE_EXTENSIONS), F.lit("unsupported"))
@@ -270,10 +266,13 @@ def day_drop_rows(tables: Tables, day: dt.date = dt.date(2025, 5, 18)) -> DataFr
         counts, (files["path"] == counts["source_file"]) & (files["dataset"] == counts["dataset"]), "left"
     ).select(files["*"], counts["rows"])
     readable = status.where(read_status_column(F.col("rows")) == "ok")
-    result = readable.groupBy("dataset", "feed", "ingest_hour").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("rows").cast("bigint").alias("rows")
+    result = stored(
+        readable.groupBy("dataset", "feed", "ingest_hour").agg(
+            F.count(F.lit(1)).alias("files"), F.sum("rows").cast("bigint").alias("rows")
+        ),
+        "day-drops",
     )
-    present = {r["dataset"] for r in readable.select("dataset").distinct().collect()}
+    present = {r["dataset"] for r in result.select("dataset").distinct().collect()}
     missing = [d for d in wanted if d not in present]
     if missing:
         raise ValueError(f"no readable {' or '.join(missing)} file for {day.isoformat()}")

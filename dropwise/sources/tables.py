@@ -52,12 +52,6 @@ SCHEMAS = {
     "word_list": "word string",
 }
 
-# A run over at most this many files names them in the raw-table scans, so
-# Parquet row-group statistics skip the rows of every other file.
-PUSHDOWN_FILE_LIMIT = 10_000
-
-_LISTING_ROWS: dict[tuple, int] = {}
-
 RAW_TABLE_OF = {
     "customer_profiles": "profiles_raw",
     "support_tickets": "tickets_raw",
@@ -72,13 +66,15 @@ class Tables:
     """The landed-data tables of one landing area, as lazy DataFrames.
 
     Tables stored as files are opened on first use, so a job that needs two
-    of them never lists the others.
+    of them never lists the others. ``verdicts`` optionally holds the per-file
+    verdicts of earlier runs, which analytics then use instead of judging again.
     """
 
     spark: SparkSession
     frames: dict[str, DataFrame]
     folder: str | None = None
     from_folder: set[str] = field(default_factory=set)
+    verdicts: DataFrame | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Tables":
@@ -108,48 +104,19 @@ class Tables:
         """The same tables with some replaced (say, a listing cut to one drop)."""
         merged = dict(self.frames)
         merged.update(frames)
-        return Tables(self.spark, merged, self.folder, set(self.from_folder) - set(frames))
+        return Tables(self.spark, merged, self.folder, set(self.from_folder) - set(frames), self.verdicts)
 
-    def for_files(self, files: DataFrame, limit: int = PUSHDOWN_FILE_LIMIT) -> "Tables":
-        """These tables with the raw rows cut to the given files' rows.
+    def for_files(self, files: DataFrame) -> "Tables":
+        """These tables with the raw rows cut to the range of the files' paths.
 
-        ``files`` has a ``path`` column. When it names at most ``limit``
-        files, the paths become a filter that the Parquet scans push down;
-        otherwise the tables are returned as they are and the callers' joins
-        with the file set do the cutting.
-        """
-        wanted = [r["path"] for r in files.select("path").distinct().limit(limit + 1).collect()]
-        if len(wanted) > limit:
-            return self
-        return self.with_paths(wanted)
-
-    def with_paths(self, wanted: list[str]) -> "Tables":
-        """These tables with the raw rows cut to the named files, in the scans."""
-        cut = {t: self[t].where(F.col("source_file").isin(wanted)) for t in RAW_TABLE_OF.values()}
-        return self.replace(**cut)
-
-    def listing_rows(self) -> int:
-        """Rows of ``landing_files``: counted once per version of its file.
-
-        When the listing was opened from the folder, the count is remembered
-        under the file's size and modification time, so an unchanged listing
-        is not counted again and a changed one is.
+        ``files`` has a ``path`` column. The range reaches the Parquet scans,
+        which skip row groups outside it; files of one drop lie side by side
+        there. Rows of other files within the range stay, so callers still
+        join with their file set.
         """
-        listing = self.landing_files
-        if "landing_files" not in self.from_folder:
-            return listing.count()
-        path = os.path.join(self.folder, "landing_files.parquet")
-        jvm = self.spark.sparkContext._jvm
-        hp = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hp.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        total, latest = 0, 0
-        for st in fs.listStatus(hp):
-            total += st.getLen()
-            latest = max(latest, st.getModificationTime())
-        key = (path, total, latest)
-        if key not in _LISTING_ROWS:
-            _LISTING_ROWS[key] = listing.count()
-        return _LISTING_ROWS[key]
+        low, high = files.agg(F.min("path"), F.max("path")).first()
+        inside = F.lit(False) if low is None else F.col("source_file").between(low, high)
+        return self.replace(**{t: self[t].where(inside) for t in RAW_TABLE_OF.values()})
 
     @property
     def landing_files(self) -> DataFrame:

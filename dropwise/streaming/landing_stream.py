@@ -99,7 +99,7 @@ def last_transfer_batch(tables: Tables, files: DataFrame) -> DataFrame:
     """Per-sender latest date over the accepted transfer files of one batch."""
     files = files.where(F.col("path").isNotNull())
     tables = tables.for_files(files)
-    gate = gate_ops.gated_files(tables, files)
+    gate = gate_ops.judged(tables, "transactions", files=files)
     rows = typed(gate_ops.accepted_rows(tables, "transactions", gate), "transactions")
     return last_transfer_of(rows)
 
@@ -132,7 +132,7 @@ def stream_rejection_alerts(tables: Tables, listing: str, dirs: StreamDirs, **op
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch_tables = tables.reopened().for_files(batch)
-        gate = gate_ops.gated_files(batch_tables, batch)
+        gate = gate_ops.judged(batch_tables, files=batch)
         _write_batch(gate_ops.rejection_alerts(batch_tables, gate), out, batch_id)
 
     return _run(landing_stream(tables.spark, listing, opts.get("max_files_per_trigger")), each, dirs,

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropwise.functions.cipher import unshift_text
+from dropwise.operators import gate
+from dropwise.operators.churn import last_transfer
 from dropwise.operators.masking import drop_key
 from dropwise.plans import ingest
 from tests.builders import (
@@ -160,3 +162,17 @@ def test_publish_refuses_empty_input(spark, scratch_dir):
     wh = ingest.Warehouse(scratch_dir)
     assert ingest.publish_partitions(t, wh).collect() == []
     assert not os.path.exists(wh.table("loans"))
+
+
+def test_analytics_use_the_verdicts_that_runs_kept(spark, scratch_dir, monkeypatch):
+    t = _area(spark)
+    wh = ingest.Warehouse(scratch_dir)
+    assert last_transfer(ingest.with_kept_verdicts(t, wh)).count() == 0  # nothing is ingested yet
+    expected = sorted(last_transfer(t).collect())
+    ingest.ingest_backfill(t, wh).collect()
+    ingest.reprocess_drop(t, wh, A).collect()
+    kept = ingest.with_kept_verdicts(t, wh)
+    monkeypatch.setattr(gate, "gated_files", None)  # judging again would fail
+    assert sorted(last_transfer(kept).collect()) == expected
+    assert {r.path for r in kept.verdicts.collect()} == {r.path for r in t.landing_files.collect()}
+    assert kept.verdicts.count() == 5

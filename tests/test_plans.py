@@ -55,9 +55,14 @@ def test_first_errors_limited_per_task(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_run_over_one_drop_pushes_its_files_into_the_scan(spark, sf001):
+def test_run_over_one_drop_pushes_its_paths_into_the_scan(spark, sf001):
     t = Tables.from_parquet(spark, sf001)
     files = t.landing_files.where(paths.folder("path") == smallest_drop_folder(t.landing_files))
     cut = t.for_files(files)
     plan = cut.raw("transactions")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(source_file), In(source_file" in plan or "In(source_file" in plan
+    assert "GreaterThanOrEqual(source_file" in plan and "LessThanOrEqual(source_file" in plan
+
+
+def test_key_recovery_does_not_sort_rows_to_find_the_best_key(spark, sf001):
+    plan = _plan(jobs.recover_shift_keys(spark, sf001))
+    assert "SortAggregate" not in plan

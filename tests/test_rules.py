@@ -8,9 +8,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from dropwise.contract import CONTRACTS, resolve_rule
+from dropwise.contract import CONTRACTS, dataset_from, resolve_rule
 from dropwise.functions.parse import parse_date, parse_float, parse_integer, parse_month
-from dropwise.operators.checks import rule_passes
+from dropwise.operators.checks import contract_errors, rule_passes
 
 
 def _eval(spark, values, fn):
@@ -97,3 +97,31 @@ def test_every_contract_column_listed():
 def test_inheritance_resolves(dataset):
     for col in CONTRACTS[dataset].columns:
         resolve_rule(dataset, col.name)
+
+
+def test_contract_given_as_data_with_settings_and_several_rules(spark):
+    branches = dataset_from("branches", {
+        "branch_id": {"rules": [{"kind": "id", "prefix": "BR", "digits": 2, "message": "has a wrong format"}]},
+        "manager": {"inherits": "customer_profiles.customer_id"},
+        "street": {"rules": [
+            {"kind": "custom", "check": "max_length", "settings": {"limit": 5}},
+            {"kind": "custom", "check": "has_letters"},
+        ]},
+        "note": {},
+    })
+    rows = spark.createDataFrame(
+        [("f", 1, "BR01", "CUST000001", "Nile", None), ("f", 2, "B1", "CUST1", "123456", "x")],
+        "source_file string, line_no bigint, branch_id string, manager string, street string, note string",
+    )
+    got = [(r.line_no, r.field, r.message) for r in contract_errors(rows, branches).collect()]
+    assert got == [
+        (2, "branch_id", "has a wrong format"),
+        (2, "manager", "has an invalid format (CUST{i:06d})"),
+        (2, "street", "is longer than 5 characters"),
+        (2, "street", "has no letters"),
+    ]
+
+
+def test_contract_with_an_unknown_rule_is_refused():
+    with pytest.raises(ValueError, match="unknown rule kind"):
+        dataset_from("branches", {"branch_id": {"rules": [{"kind": "colour"}]}})
