@@ -13,14 +13,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.operators import checks, churn, enrich, gate, insights, ledger, masking, typed as typed_ops
-from dropwise.plans import ingest
+from dropwise.operators import checks, churn, enrich, forecast, gate, history, insights, ledger, masking, typed as typed_ops
+from dropwise.operators import user_contract
+from dropwise.plans import current_profiles, ingest, replay
 from dropwise.session import new_work_dir
 from dropwise.sources import files, landing
 from dropwise.sources.tables import Tables
 from dropwise.streaming import landing_stream
 
 
+# An example of a contract given as data: balances, regions and market segments.
+SALES_CONTRACT = {
+    "customer": {
+        "c_nationkey": {"range": [0, 19]},
+        "c_acctbal": {"func": "at_least", "min": 100},
+        "c_mktsegment": {"enum": ["BUILDING", "FURNITURE", "MACHINERY"], "regex": "[A-Z]{8,9}", "format": "SEGMENT"},
+    },
+    "supplier": {
+        "s_nationkey": {"foreign": "customer.c_nationkey", "range": [5, 24]},
+        "s_acctbal": {"foreign": "customer.c_acctbal"},
+    },
+}
+
+
 def _tables(spark: SparkSession, folder: str) -> Tables:
     return Tables.from_parquet(spark, folder)
 
@@ -347,6 +362,26 @@ def loan_exposure_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return insights.loan_exposure_by_type(_tables(spark, folder))
 
 
+def churn_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lapse of more than 90 days in a customer's sending, and when it ended."""
+    return history.churn_spells(_tables(spark, folder))
+
+
+def churn_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each customer active before 2025-02-18 has stopped sending money."""
+    return forecast.churn_forecast(_tables(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each account-opening month's customers who still send money."""
+    return history.cohort_retention(_tables(spark, folder))
+
+
+def profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each version of a customer's city, product and tier, with its time span."""
+    return history.profile_history(_tables(spark, folder))
+
+
 # --- masking ----------------------------------------------------------------
 
 
@@ -426,7 +461,44 @@ def ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read sent files from their bytes into new raw tables; every record with its file and number."""
     sent = spark.read.parquet(os.path.join(folder, "sent_files.parquet"))
     records = files.write_landed_tables(sent, new_work_dir(spark, "landed"))
-    return records.where(F.col("problem").isNull()).select("source_file", "line_no", "dataset", "fields")
+    return records.where(F.col("line_no").isNotNull()).select("source_file", "line_no", "dataset", "fields")
+
+
+def _sent_files(folder: str) -> str:
+    return os.path.join(folder, "sent_files.parquet")
+
+
+def watch_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest sent files from their bytes as a stream; per-file outcomes."""
+    root = new_work_dir(spark, "watch-landing")
+    warehouse = ingest.Warehouse(os.path.join(root, "warehouse"))
+    landing_stream.watch_landing(spark, _sent_files(folder), landing_stream.StreamDirs(root), warehouse)
+    return landing_stream.read_outcomes(spark, warehouse)
+
+
+def current_profiles_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of current customers after the sent files were ingested."""
+    root = new_work_dir(spark, "current-profiles")
+    current = current_profiles.CurrentProfiles(os.path.join(root, "current"))
+    t = _tables(spark, folder)
+    current.upsert(t, gate.judged(t, "customer_profiles"))
+    warehouse = ingest.Warehouse(os.path.join(root, "warehouse"))
+    landing_stream.watch_landing(spark, _sent_files(folder), landing_stream.StreamDirs(root), warehouse, current)
+    return current.read(spark).select(*insights.PROFILE_COLUMNS)
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed files, then the corrected versions of quarantined ones."""
+    t = _tables(spark, folder)
+    warehouse = _warehouse(spark, "replay")
+    ingest.run_ingestion(t, t.landing_files, warehouse)
+    return replay.replay_quarantine(spark.read.parquet(_sent_files(folder)), warehouse)
+
+
+def validate_contract(spark: SparkSession, folder: str, contract: dict = SALES_CONTRACT) -> DataFrame:
+    """Rule failures of customers and suppliers under a contract given as data."""
+    tables = {name: spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in contract}
+    return user_contract.validate(tables, contract)
 
 
 def _listing(folder: str) -> str:

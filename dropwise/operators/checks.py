@@ -283,6 +283,13 @@ def _max_length(value: Column, cfg: dict) -> Column:
     return F.when(F.length(value) > cfg["limit"], F.lit(f"is longer than {cfg['limit']} characters"))
 
 
+def _at_least(value: Column, cfg: dict) -> Column:
+    """A number of ``min`` or more; null and NaN fail."""
+    enough = (value >= cfg["min"]) & ~F.isnan(value.cast("double"))
+    return F.when(~F.coalesce(enough, F.lit(False)), F.lit(f"is below {cfg['min']}"))
+
+
+CHECKS.register("at_least", _at_least)
 CHECKS.register("max_length", _max_length)
 CHECKS.register("has_letters", _has_letters)
 CHECKS.register("not_blank", _not_blank)

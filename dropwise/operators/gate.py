@@ -79,6 +79,35 @@ def gated_files(
     )
 
 
+def gated_contents(tables: Tables, files: DataFrame, records: DataFrame) -> DataFrame:
+    """``gated_files`` for files read whole from their bytes.
+
+    ``records`` comes from ``sources.files.read_records``; what it says about a
+    file's header and readability counts, instead of a look at the file's head.
+    """
+    about = records.where(F.col("line_no").isNull()).select(F.col("source_file").alias("path"), "problem", "header_ok")
+    counts = file_row_counts(tables, with_invalid=True).select(F.col("source_file").alias("path"), "rows", "invalid_rows")
+    return (
+        dataset_files(files)
+        .join(about, "path", "left")
+        .join(counts, "path", "left")
+        .select(
+            "path", "dataset", "extension", "size_bytes", "modified_at", *paths.drop_columns("path"),
+            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce("invalid_rows", F.lit(0)).cast("bigint").alias("invalid_rows"),
+            F.col("header_ok").alias("ok"),
+            F.when(~F.col("extension").isin(*READABLE_EXTENSIONS), F.lit("unsupported"))
+            .when(F.col("size_bytes") == 0, F.lit("empty"))
+            .when(F.col("problem").isNotNull(), F.lit("unreadable"))
+            .when(~F.col("header_ok"), F.lit("header"))
+            .when(F.coalesce("rows", F.lit(0)) == 0, F.lit("no rows"))
+            .when(F.col("invalid_rows") > 0, F.lit("invalid rows"))
+            .alias("reason"),
+        )
+        .withColumn("passed", F.col("reason").isNull())
+    )
+
+
 def file_gate(tables: Tables) -> DataFrame:
     """Accept or reject every landed dataset file as a whole."""
     return gated_files(tables).select("path", "dataset", "folder", "passed", "reason")

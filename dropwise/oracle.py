@@ -8,6 +8,7 @@ itself lives next to each job's code.
 from __future__ import annotations
 
 from dropwise.operators import enrich_sql as E
+from dropwise.operators import history_sql as H
 from dropwise.operators import insights_sql as I
 from dropwise.operators import masking_sql as M
 from dropwise.operators import validation_sql as V
@@ -73,6 +74,8 @@ ORACLE_SQL: dict[str, str] = {
     "debt_by_customer": I.DEBT_BY_CUSTOMER_SQL,
     "complaints_by_category": I.COMPLAINTS_BY_CATEGORY_SQL,
     "loan_exposure_by_type": I.LOAN_EXPOSURE_BY_TYPE_SQL,
+    "churn_spells": H.CHURN_SPELLS_SQL,
+    "cohort_retention": H.COHORT_RETENTION_SQL,
     "mask_text": M.MASK_TEXT_SQL,
     "unmask_text": M.UNMASK_TEXT_SQL,
     "recover_shift_keys": M.RECOVER_SHIFT_KEYS_SQL,

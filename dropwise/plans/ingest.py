@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -40,6 +41,7 @@ from dropwise.operators.ledger import LEDGER_COLUMNS, pending_files
 from dropwise.operators.masking import mask_drop_rows
 from dropwise.operators.typed import typed
 from dropwise.session import new_work_dir, stored
+from dropwise.sources.files import write_landed_tables
 from dropwise.sources.landing import dataset_files
 from dropwise.sources.tables import Tables
 
@@ -281,6 +283,7 @@ def run_ingestion(
     mask_seed: int | None = None,
     record: bool = True,
     run: str | None = None,
+    judge: Callable[[Tables, DataFrame], DataFrame] = gate_ops.gated_files,
 ) -> DataFrame:
     """Ingest the given landed files; returns the run's per-file rows.
 
@@ -288,6 +291,7 @@ def run_ingestion(
     of the run, a new one unless ``run`` is given; with the name of a run that
     stopped, that run's stored files are taken instead. The per-file outcome
     table is written next and read back, so each later step reuses it.
+    ``judge`` gives the verdicts on the files.
     """
     spark = tables.spark
     run = run or uuid.uuid4().hex
@@ -299,7 +303,7 @@ def run_ingestion(
         return spark.createDataFrame([], outcome_schema())
     tables = tables.for_files(files)
     outcomes_path = os.path.join(warehouse.runs, f"run={run}")
-    file_outcomes(gate_ops.gated_files(tables, files)).write.mode("overwrite").parquet(outcomes_path)
+    file_outcomes(judge(tables, files)).write.mode("overwrite").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     written = write_accepted(tables, outcomes, warehouse, mask_seed)
     passed = outcomes.where(F.col("passed")).groupBy("dataset").agg(F.sum("rows_written").alias("rows"))
@@ -312,6 +316,21 @@ def run_ingestion(
     return outcomes.select(*OUTCOME_COLUMNS)
 
 
+def ingest_contents(contents: DataFrame, warehouse: Warehouse, run: str | None = None) -> tuple[Tables, DataFrame]:
+    """Ingest whole files (path, sent_at, content; each path once) from their bytes.
+
+    The bytes are parsed once, into raw tables of the run's own. Returns those
+    tables and the per-file rows. Repeating a ``run`` with the same files
+    writes the same partitions again.
+    """
+    spark = contents.sparkSession
+    folder = new_work_dir(spark, "landed")
+    records = write_landed_tables(contents, folder)
+    tables = Tables.from_parquet(spark, folder)
+    judge = lambda cut, files: gate_ops.gated_contents(cut, files, records)
+    return tables, run_ingestion(tables, tables.landing_files, warehouse, run=run, judge=judge)
+
+
 def with_kept_verdicts(tables: Tables, warehouse: Warehouse) -> Tables:
     """These tables with the verdicts that ingestion runs reached on their files.
 

@@ -5,8 +5,8 @@ from whatever else delivers files as bytes. ``listing_of`` gives each file's
 ``landing_files`` row, and ``read_records`` its records: every value as text,
 with the file's path and the record's number. A file is read by one task,
 because quoted line feeds and JSON arrays can't be cut safely; files are
-spread over the tasks. A file that can't be read gives one row with the
-reason instead of records, and never stops the others.
+spread over the tasks. Each file also gives one row about itself: whether its
+header is right, or why it can't be read. A bad file never stops the others.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from dropwise.sources.tables import RAW_TABLE_OF
 HEAD_BYTES = 2048
 # Records handed to Spark at a time.
 BATCH_RECORDS = 20_000
-RECORD_SCHEMA = "source_file string, line_no bigint, dataset string, fields array<string>, problem string"
+RECORD_SCHEMA = "source_file string, line_no bigint, dataset string, fields array<string>, problem string, header_ok boolean"
 
 
 def landed_contents(spark: SparkSession, root: str) -> DataFrame:
@@ -104,8 +104,11 @@ def _first_values(pairs: list[tuple[str, object]]) -> dict[str, object]:
     return dict(reversed(pairs))
 
 
-def file_records(content: bytes, extension: str, delimiter: str | None, columns: list[str]) -> list[list[str | None]]:
-    """A file's records, with values in the order of ``columns``; raises Unreadable."""
+def file_records(content: bytes, extension: str, delimiter: str | None, columns: list[str]) -> tuple[list[str], list[list[str | None]]]:
+    """A file's header names (or the keys of all its objects) and its records.
+
+    The records have their values in the order of ``columns``. Raises Unreadable.
+    """
     try:
         text = content.decode("utf-8").removeprefix("\ufeff")
     except UnicodeDecodeError as e:
@@ -118,39 +121,42 @@ def file_records(content: bytes, extension: str, delimiter: str | None, columns:
         if not isinstance(rows, list) or not all(isinstance(r, dict) for r in rows):
             raise Unreadable("not an array of objects")
         as_text = lambda v: v if v is None or isinstance(v, str) else json.dumps(v, ensure_ascii=False)
-        return [[as_text(r.get(c)) for c in columns] for r in rows]
+        return list(dict.fromkeys(k for r in rows for k in r)), [[as_text(r.get(c)) for c in columns] for r in rows]
     records = list(delimited_records(text, delimiter or ","))
     if not records:
-        return []
+        return [], []
     header, rows = records[0], records[1:]
     if any(len(r) > len(header) for r in rows):
         raise Unreadable("a record has more fields than the header")
     places = [header.index(c) if c in header else len(header) for c in columns]
-    return [[(r[i] or None) if i < len(r) else None for i in places] for r in rows]
+    return header, [[(r[i] or None) if i < len(r) else None for i in places] for r in rows]
 
 
 def read_records(contents: DataFrame) -> DataFrame:
-    """The records of every dataset file: source_file, line_no, dataset, fields, problem.
+    """The records of every dataset file: source_file, line_no, dataset, fields, problem, header_ok.
 
     ``fields`` has the values in the order of the dataset's contract, found by
-    header name or key. A file that can't be read gives one row with
-    ``problem`` and without ``line_no``; one without records gives none.
+    header name or key. One more row for each file, without ``line_no``, says in
+    ``header_ok`` whether its names are exactly the contract's columns, or in
+    ``problem`` why it can't be read.
     """
     files = contents.select("path", "content", head_text(F.col("content")).alias("head_text"))
     files = with_delimiter(dataset_files(files)).where(F.col("extension").isin(*READABLE_EXTENSIONS))
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["source_file", "line_no", "dataset", "fields", "problem"]
+        names = ["source_file", "line_no", "dataset", "fields", "problem", "header_ok"]
         for frame in frames:
             for path, dataset, extension, delimiter, content in frame.itertuples(index=False):
+                columns = CONTRACTS[dataset].column_names
                 try:
-                    rows = file_records(bytes(content), extension, delimiter, CONTRACTS[dataset].column_names)
+                    header, rows = file_records(bytes(content), extension, delimiter, columns)
                 except Unreadable as e:
-                    yield pd.DataFrame([(path, None, dataset, None, str(e))], columns=names)
+                    yield pd.DataFrame([(path, None, dataset, None, str(e), None)], columns=names)
                     continue
+                yield pd.DataFrame([(path, None, dataset, None, None, sorted(header) == sorted(columns))], columns=names)
                 for i in range(0, len(rows), BATCH_RECORDS):
                     part = rows[i : i + BATCH_RECORDS]
-                    yield pd.DataFrame({"source_file": path, "line_no": range(i + 1, i + len(part) + 1), "dataset": dataset, "fields": part, "problem": None})
+                    yield pd.DataFrame({"source_file": path, "line_no": range(i + 1, i + len(part) + 1), "dataset": dataset, "fields": part, "problem": None, "header_ok": None})
 
     return files.select("path", "dataset", "extension", "delimiter", "content").mapInPandas(read, RECORD_SCHEMA)
 
@@ -158,7 +164,7 @@ def read_records(contents: DataFrame) -> DataFrame:
 def raw_table(records: DataFrame, dataset: str) -> DataFrame:
     """One dataset's raw table from the records of read_records()."""
     columns = CONTRACTS[dataset].column_names
-    rows = records.where((F.col("dataset") == dataset) & F.col("problem").isNull())
+    rows = records.where((F.col("dataset") == dataset) & F.col("line_no").isNotNull())
     return rows.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(columns)], "source_file", "line_no")
 
 
@@ -167,7 +173,7 @@ def write_landed_tables(contents: DataFrame, folder: str) -> DataFrame:
 
     Adds to tables that are there. The files are read once: their records are
     stored first (``_records``), and the raw tables are written from them.
-    Returns those records, with one row for each unreadable file.
+    Returns what read_records() gives for all of them.
     """
     stored = f"{folder}/_records.parquet"
     read_records(contents).write.mode("append").partitionBy("dataset").parquet(stored)

@@ -31,21 +31,29 @@ from dropwise.plans.ingest import (
     OUTCOME_COLUMNS,
     Warehouse,
     finish_stopped_runs,
+    ingest_contents,
     read_or_empty,
     run_ingestion,
 )
 from dropwise.operators.ledger import pending_files
+from dropwise.plans.current_profiles import CurrentProfiles
 from dropwise.sources.tables import Tables
 
 LANDING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp, head_text string"
 
 
-def landing_stream(spark: SparkSession, listing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+CONTENT_SCHEMA = "path string, sent_at timestamp, content binary"
+
+
+def landing_stream(
+    spark: SparkSession, listing: str, max_files_per_trigger: int | None = None, schema: str = LANDING_SCHEMA
+) -> DataFrame:
     """Stream of newly listed landed files from Parquet listing parts.
 
     ``listing`` is a folder that receives listing parts, or one listing file.
+    With CONTENT_SCHEMA the parts hold whole files instead.
     """
-    reader = spark.readStream.schema(LANDING_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(listing)
@@ -201,6 +209,26 @@ def stream_ingest(
                 opts.get("available_now", True), "ingest")
 
 
+def watch_landing(
+    spark: SparkSession, contents: str, dirs: StreamDirs, warehouse: Warehouse, current: CurrentProfiles | None = None, **opts
+):
+    """Ingest whole files from their bytes as they arrive.
+
+    ``contents`` receives Parquet parts of path, sent_at and content. A batch
+    is one run of ingestion, named after the batch, so a restart repeats it in
+    place. ``current`` names a current-customer table to bring up to date
+    after each batch.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        tables, outcomes = ingest_contents(batch, warehouse, run=f"batch-{batch_id}")
+        if current is not None:
+            current.upsert(tables, outcomes)
+
+    stream = landing_stream(spark, contents, opts.get("max_files_per_trigger"), CONTENT_SCHEMA)
+    return _run(stream, each, dirs, opts.get("available_now", True), "contents")
+
+
 def read_outcomes(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Per-file rows of every run the stream made."""
     from dropwise.plans.ingest import outcome_schema

@@ -129,7 +129,7 @@ def test_records_of_one_file(content, extension, want):
         with pytest.raises(ValueError):
             file_records(content.encode(), extension, ",", TICKETS)
     else:
-        assert file_records(content.encode(), extension, ",", TICKETS) == want
+        assert file_records(content.encode(), extension, ",", TICKETS)[1] == want
 
 
 def test_a_bad_file_gives_its_reason_and_a_blank_in_a_path_is_kept(spark, scratch_dir):
