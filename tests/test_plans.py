@@ -59,7 +59,9 @@ def test_run_over_one_drop_pushes_its_paths_into_the_scan(spark, sf001):
     t = Tables.from_parquet(spark, sf001)
     files = t.landing_files.where(paths.folder("path") == smallest_drop_folder(t.landing_files))
     cut = t.for_files(files)
-    plan = cut.raw("transactions")._jdf.queryExecution().executedPlan().toString()
+    # The formatted plan has the filters in full.
+    query = cut.raw("transactions")._jdf.queryExecution()
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(query, "formatted")
     assert "GreaterThanOrEqual(source_file" in plan and "LessThanOrEqual(source_file" in plan
 
 
