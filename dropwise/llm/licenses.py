@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil, floor
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,18 +68,36 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def pairs(words: Column) -> Column:
+    """The pairs of adjacent words, in order."""
+    return F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.concat(F.get(words, i), F.lit(" "), w))
+
+
 def bigrams(words: Column) -> Column:
     """The distinct pairs of adjacent words; the word itself if there is one only."""
-    pairs = F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.concat(F.get(words, i), F.lit(" "), w))
-    return F.when(F.size(words) > 1, F.array_distinct(pairs)).otherwise(words)
+    return F.when(F.size(words) > 1, F.array_distinct(pairs(words))).otherwise(words)
+
+
+def template_words(text: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
 
 
 def template_bigrams(text: str) -> list[str]:
     """What ``bigrams(normalised(...))`` gives for a template."""
-    words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+    words = template_words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])}) or words
 
 
+def constant_array(grams: list[str]) -> Column:
+    """An array of bigrams, split from one literal: a literal for each takes seconds to plan."""
+    return F.split(F.lit("\n".join(grams)), "\n")
+
+
+def least_common(n: int, min_dice: float) -> int:
+    """Of a template's ``n`` bigrams, how many a text must have to reach ``min_dice``."""
+    return ceil(n * min_dice / (2 - min_dice) - 1e-9)
+
+
 def best_template(line: Column, templates: tuple = TEMPLATES, min_dice: float = MIN_DICE) -> Column:
     """The template most like a text as struct (dice, license, open), or null.
 
@@ -94,7 +114,7 @@ def best_template(line: Column, templates: tuple = TEMPLATES, min_dice: float =
         found = []
         for (name, is_open, _), own in zip(templates, sets):
             in_bounds = F.size(grams).between(ceil(len(own) / factor), floor(len(own) * factor))
-            dice = 2.0 * F.size(F.array_intersect(grams, F.array(*map(F.lit, own)))) / (F.size(grams) + len(own))
+            dice = 2.0 * F.size(F.array_intersect(grams, constant_array(own))) / (F.size(grams) + len(own))
             found.append(F.when(in_bounds, F.struct(dice.alias("dice"), F.lit(name).alias("license"), F.lit(is_open).alias("open"))))
         best = F.array_max(F.filter(F.array(*found), lambda m: m["dice"] >= min_dice))
         return F.when(F.size(grams) <= longest, best)
@@ -104,17 +124,97 @@ def best_template(line: Column, templates: tuple = TEMPLATES, min_dice: float =
     return let(F.split(normalised(line), " "), lambda words: let(bigrams(words), compare))
 
 
+def may_have_notices(text: Column, templates: tuple, min_dice: float) -> Column:
+    """Whether a text has enough bigrams of any template, wherever they stand."""
+    sets = [template_bigrams(t[2]) for t in templates]
+    if any(" " not in own[0] for own in sets):
+        return F.lit(True)
+    every = constant_array(sorted(set().union(*sets)))
+    enough = lambda found: reduce(or_, [F.size(F.array_intersect(found, constant_array(own))) >= least_common(len(own), min_dice) for own in sets])
+    return let(F.split(normalised(text), " "), lambda words: let(F.array_intersect(pairs(words), every), enough))
+
+
+def notices_in_words(words: Column, templates: tuple, min_dice: float) -> Column:
+    """The notices anywhere in ``words``, an array of struct (word, line).
+
+    Every span of words that begins and ends with a bigram of a template, and
+    has at most (2 - min_dice) / min_dice times its length, is compared with
+    it; other ends would only lower the Dice coefficient. Of spans that
+    overlap, the one whose common bigrams outnumber its others most is kept.
+    """
+    factor = (2 - min_dice) / min_dice
+    long = [(name, is_open, template_bigrams(text), floor((len(template_words(text)) - 1) * factor)) for name, is_open, text in templates if len(template_words(text)) > 1]
+    every = sorted({gram for _, _, own, _ in long for gram in own})
+
+    def spans(grams: Column, hits: Column, name: str, is_open: bool, own: list[str], reach: int) -> Column:
+        needed = least_common(len(own), min_dice)
+
+        def compare(first: Column, last: Column) -> Column:
+            part = F.slice(grams, first["at"] + 1, last["at"] - first["at"] + 1)
+            sizes = let(part, lambda p: F.struct(F.size(F.array_intersect(p, constant_array(own))).alias("common"), F.size(F.array_distinct(p)).alias("all")))
+            return let(sizes, lambda n: F.struct(
+                (2 * n["common"] - n["all"]).alias("lead"),
+                (2.0 * n["common"] / (n["all"] + len(own))).alias("dice"),
+                F.lit(name).alias("license"),
+                F.lit(is_open).alias("open"),
+                first["line"].alias("line"),
+                first["at"].alias("start"),
+                (last["at"] + 1).alias("stop"),
+            ))
+
+        def best_from(h: Column, first: Column, i: Column) -> Column:
+            near = lambda last: last["at"] - first["at"] < reach
+            lasts = F.filter(F.slice(h, i + needed, F.lit(reach)), near)
+            best = F.array_max(F.filter(F.transform(lasts, lambda last: compare(first, last)), lambda s: s["dice"] >= min_dice))
+            return F.when(near(F.get(h, i + (needed - 1))), best)
+
+        own_hits = F.filter(hits, lambda h: F.array_contains(constant_array(own), h["gram"]))
+        return let(own_hits, lambda h: F.filter(F.transform(h, lambda first, i: best_from(h, first, i)), lambda s: s.isNotNull()))
+
+    def apart(found: Column) -> Column:
+        overlap = lambda a, b: (a["start"] <= b["stop"]) & (b["start"] <= a["stop"])
+        return F.aggregate(found, F.slice(found, 1, 0), lambda kept, s: F.when(F.exists(kept, lambda k: overlap(k, s)), kept).otherwise(F.concat(kept, F.array(s))))
+
+    def search(grams: Column) -> Column:
+        placed = F.transform(grams, lambda g, i: F.struct(g.alias("gram"), i.alias("at"), F.get(words, i)["line"].alias("line")))
+        hits = F.filter(placed, lambda h: h["gram"].isin(every))
+        found = let(hits, lambda h: F.flatten(F.array(*[spans(grams, h, *t) for t in long])))
+        return let(F.sort_array(found, asc=False), apart)
+
+    return let(pairs(words["word"]), search)
+
+
 def license_notices(docs: DataFrame, templates: tuple = TEMPLATES, min_dice: float = MIN_DICE, into: str = "notices", text_col: str = "text") -> DataFrame:
     """Add the licence notices of each document as array ``into``.
 
-    Each line is compared with the templates. An entry has ``line`` (from 1),
-    ``license``, ``open`` and ``dice``. Ties go to the licence whose name sorts
-    last. Null, empty and unlicensed texts have an empty array. Rows are judged
-    one by one: nothing is shuffled.
+    Each line is compared with the templates. The words of the lines that are
+    no notice as a whole are then searched for notices with line ends ignored,
+    so wrapped notices and those inside a sentence are found too. Templates of
+    one word have to fill a line.
+
+    An entry has ``line`` (from 1, where the notice begins), ``license``,
+    ``open`` and ``dice``. Ties go to the licence whose name sorts last. Null,
+    empty and unlicensed texts have an empty array. Rows are judged one by
+    one: nothing is shuffled.
     """
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    found = F.transform(lines, lambda line, i: let(best_template(line, templates, min_dice), lambda b: F.struct((i + 1).alias("line"), b["license"].alias("license"), b["open"].alias("open"), b["dice"].alias("dice"))))
-    return docs.withColumn(into, F.filter(found, lambda n: n["license"].isNotNull()))
+    entry = lambda line, n: F.struct(line.alias("line"), n["license"].alias("license"), n["open"].alias("open"), n["dice"].alias("dice"))
+
+    def line_words(line: Column) -> Column:
+        # A line that is a notice itself stands as one word that no template has.
+        words = F.filter(F.split(normalised(line["text"]), " "), lambda w: w != "")
+        return F.transform(F.when(line["best"].isNull(), words).otherwise(F.array(F.lit(""))), lambda w: F.struct(w.alias("word"), line["line"].alias("line")))
+
+    def search(lines: Column) -> Column:
+        whole = F.transform(F.filter(lines, lambda x: x["best"].isNotNull()), lambda x: entry(x["line"], x["best"]))
+        words = F.flatten(F.transform(lines, line_words))
+        inside = let(words, lambda w: F.transform(notices_in_words(w, templates, min_dice), lambda n: entry(n["line"], n)))
+        return F.sort_array(F.concat(whole, inside))
+
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    lines = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(line.alias("text"), (i + 1).alias("line"), best_template(line, templates, min_dice).alias("best")))
+    found = let(lines, search)
+    # Most texts have too few of the templates' bigrams and need no search.
+    return docs.withColumn(into, F.when(may_have_notices(text, templates, min_dice), found).otherwise(F.array()))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

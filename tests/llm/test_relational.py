@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -90,6 +91,21 @@ def test_license_notices(spark):
     assert license_notices(docs.limit(0)).count() == 0
 
 
+def test_license_notices_across_and_inside_lines(spark):
+    texts, want = [], []
+    for name, _, text in TEMPLATES:
+        for width in (40, 72, 80):
+            texts.append(f"{PROSE}\n" + "\n".join(textwrap.wrap(text, width)) + f"\n{PROSE}")
+            want.append([(2, name)])
+        texts.append(f"{PROSE} {text} {PROSE}")
+        want.append([(1, name)])
+    texts += ["(c) 2020 Acme. All rights reserved.", f"{PROSE}\nReleased under the MIT License. Licensed under the Apache License, Version 2.0. {PROSE}", f"{PROSE} {PROSE}"]
+    want += [[(1, "All rights reserved")], [(2, "Apache-2.0"), (2, "MIT")], []]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(n.line, n.license) for n in r.notices] for r in license_notices(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == want
+
+
 def test_license_templates_find_themselves():
     for name, _, text in TEMPLATES:
         assert direct_notice(text) == (1.0, name)
