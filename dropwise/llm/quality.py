@@ -17,6 +17,8 @@ MAX_LOST_PERCENT = 30
 # Signs that a line of prose doesn't have in so many of its words.
 MAX_SYMBOL_PERCENT = 20
 MAX_SHOUT_PERCENT = 50
+# A line fails if boilerplate phrases make up this much of its characters.
+MIN_BOILERPLATE_PERCENT = 30
 
 # Notices that pages repeat and that say nothing about their subject.
 BOILERPLATE = (
@@ -61,11 +63,20 @@ def repeated_words(hashes: Column) -> Column:
     return F.when(F.size(hashes) > n, some).otherwise(F.lit(0).cast("long"))
 
 
+def mostly_boilerplate(line: Column) -> Column:
+    """Whether boilerplate phrases make up much of a line; prose may mention them."""
+    left = F.length(F.regexp_replace(line, BOILERPLATE, ""))
+    return line.rlike(BOILERPLATE) & ((F.length(line) - left) * 100 >= F.length(line) * MIN_BOILERPLATE_PERCENT)
+
+
 def line_fails(line: Column) -> Column:
-    """Whether a line is a menu, boilerplate, or more signs than prose."""
-    words = word_list(line)
-    signs = F.size(F.filter(words, lambda w: w.rlike(r"[#*$%&|<>]{2}|!!$|^[|<>]$")))
-    return line.rlike(MENU) | line.rlike(BOILERPLATE) | (signs * 100 > F.size(words) * MAX_SYMBOL_PERCENT)
+    """Whether a line is a menu, boilerplate, or more signs than prose.
+
+    The mark before a Markdown heading is no sign.
+    """
+    sign = lambda w, i: w.rlike(r"[#*$%&|<>]{2}|!!$|^[|<>]$") & ~((i == 0) & w.rlike("^#{1,6}$"))
+    signs = let(word_list(line), lambda words: F.size(F.filter(words, sign)) * 100 > F.size(words) * MAX_SYMBOL_PERCENT)
+    return line.rlike(MENU) | mostly_boilerplate(line) | signs
 
 
 def clean_lines(text: Column) -> Column:

@@ -73,6 +73,15 @@ def test_quality_of_odd_texts(spark):
     assert clean_documents(docs.limit(0)).count() == 0
 
 
+def test_lines_that_mention_boilerplate_stay(spark):
+    # Made-up pages.
+    page = f"{PROSE} Their privacy policy and the terms of service were read aloud, and nobody had to click here. {PROSE[::-1]}"
+    texts = [page, f"## Setup\n{PROSE}\n# Use", f"{page}\n(c) 2020 Acme. All rights reserved.\nClick here to read our privacy policy\n## $$ ##\nNobody ever asked why."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in clean_documents(docs).collect()}
+    assert found == {0: page, 1: texts[1], 2: f"{page}\nNobody ever asked why."}
+
+
 def direct_notice(line):
     grams = set(template_bigrams(line))
     found = [(2 * len(grams & set(own)) / (len(grams) + len(own)), name) for name, _, t in TEMPLATES for own in [template_bigrams(t)]]
