@@ -17,9 +17,11 @@ from dropwise.llm.common import free_name, read_table
 WINDOW = 16
 GEAR = (np.arange(256, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.uint16)
 GEAR[0] = 0
-# A chunk ends after one word in 5, and in text without blanks after one
+# A chunk ends after one word in 5, in scripts that put no blanks between
+# words after one character in 10, and in other text without blanks after one
 # character in 256.
 WORD_CUT = (1 << 16) // 5
+UNSPACED_CUT = (1 << 16) // 10
 CHAR_CUT = (1 << 16) // 256
 BLOCK_BYTES = 4 << 20
 # A repeated run shorter than this stays: stock phrases and short lines are
@@ -30,6 +32,15 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 CONTINUES = np.zeros(256, bool)
 CONTINUES[0x80:0xC0] = True
+# Thai, Lao and Tibetan; Burmese; Khmer; Chinese and Japanese with their
+# punctuation, compatibility, full-width and rare characters.
+UNSPACED_SCRIPTS = ((0x0E00, 0x1080), (0x1780, 0x1800), (0x3000, 0xA000), (0xF900, 0xFB00), (0xFF00, 0xFFC0), (0x20000, 0x40000))
+# By the two bytes before a character's last one, which 64 characters share.
+UNSPACED = np.zeros(1 << 16, bool)
+for _first, _end in UNSPACED_SCRIPTS:
+    for _code in range(_first, _end, 64):
+        _bytes = chr(_code).encode()
+        UNSPACED[_bytes[-3] << 8 | _bytes[-2]] = True
 
 
 def chunk_ends(data: bytes) -> np.ndarray:
@@ -44,6 +55,9 @@ def chunk_ends(data: bytes) -> np.ndarray:
         h[step:] += h[:-step] << np.uint16(step)
     last = SPACE[b]
     cut = h < np.where(last, WORD_CUT, CHAR_CUT)
+    at = np.flatnonzero((h < UNSPACED_CUT) & CONTINUES[b])
+    at = at[at >= 2]
+    cut[at] |= UNSPACED[b[at - 2].astype(np.uint16) << np.uint16(8) | b[at - 1]]
     # Never inside a character, nor before a blank: blanks stay with the word before.
     cut[:-1] &= ~(CONTINUES[b[1:]] | SPACE[b[1:]])
     return np.flatnonzero(cut) + 1
@@ -128,8 +142,8 @@ def cut_runs(text: str, chunks: list[tuple[int, int]], min_run: int) -> tuple[st
 def without_repeats(docs: DataFrame, min_run: int = MIN_RUN_BYTES, id_col: str = "doc_id", text_col: str = "text", spans: str | None = None) -> DataFrame:
     """Remove passages that a document with a smaller id already has.
 
-    Texts are cut into chunks of some five words at places that their content
-    decides. A chunk counts as repeated if a document with a smaller id holds
+    Texts are cut into chunks of some five words, or ten characters in scripts
+    without blanks, at places that their content decides. A chunk counts as repeated if a document with a smaller id holds
     an equal one; runs of adjoining repeated chunks of at least ``min_run``
     bytes are removed. The first document with a passage keeps it, so no
     passage is lost. All columns stay; ``spans`` names a column to add, with

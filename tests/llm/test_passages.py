@@ -54,6 +54,24 @@ def test_a_passage_stays_in_the_first_document_only(spark):
     assert whole <= 2
 
 
+def test_passages_in_scripts_without_blanks(spark):
+    def letters(seed: int, n: int, first: int, last: int) -> str:
+        # Made-up text: random characters of a script.
+        return "".join(map(chr, random.Random(seed).choices(range(first, last), k=n)))
+
+    scripts = [(0x4E00, 0x9FA0), (0x3041, 0x3097), (0x0E01, 0x0E2F), (0x20000, 0x2A6D0)]
+    docs, passages = [], {}
+    for i in range(40):
+        script = scripts[i % 4]
+        passages[2 * i + 1] = letters(i, 100, *script)
+        docs += [(2 * i + copy, letters(100 + 2 * i + copy, 60, *script) + passages[2 * i + 1] + letters(300 + 2 * i + copy, 60, *script)) for copy in (0, 1)]
+    texts = dict(docs)
+    found = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert all(found[n] == texts[n] for n in texts if n % 2 == 0)
+    assert all(found[n].startswith(texts[n][:60]) and found[n].endswith(texts[n][-60:]) for n in texts)
+    assert sum(len(found[n]) <= 170 for n in passages) >= 36
+
+
 def test_odd_rows(spark):
     long = words(3, 60)
     rows = [(5, long, 1), (5, long, 1), (None, long, 1), (6, None, 1), (7, "", 1), (8, long, None), (9, "ab" * 40_000, 1), (10, "x" + "ab" * 40_000, 1)]
