@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from struct import pack
+
+import numpy as np
 
 # Pieces of a text that a tokenizer can take one by one: blanks and the word
 # after them, without the comma or full stop that may follow. Pre-tokenizers
@@ -13,8 +14,11 @@ from struct import pack
 PIECE = re.compile(r"[ \t-\r]*[^\W_]+(?=[ \t-\r,.!])|[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 # A rare blank before a common one, where such a cut would split a run of blanks.
 RARE_BLANK = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \t-\r]")
-# Pieces remembered by each Python worker, some 250 bytes each, and those
-# encoded at a time, which take far more until their ids are extracted.
+# Blanks that a cut before each blank and line end would split in a wrong
+# place: three or more in a row, or two at the end.
+LONG_BLANK = re.compile(r"\s\s(?:\s|\Z)")
+# Words remembered by each Python worker, some 200 bytes each, and those
+# encoded at a time.
 REMEMBERED = 1_000_000
 ENCODED = 4096
 
@@ -24,11 +28,29 @@ def pieces(text: str) -> list[str]:
     return [text] if RARE_BLANK.search(text) else PIECE.findall(text)
 
 
-class Encoder:
-    """Encodes texts with the tokenizers library, each distinct piece once.
+def words(text: str) -> list[str]:
+    """Pieces of a text, each without the blank it begins with, or else with a zero character before it.
 
-    Ids come as bytes: little-endian unsigned 32-bit integers.
+    Most texts can be cut before every blank and line end, which takes half
+    the time of ``pieces``.
     """
+    if "\0" in text:
+        return ["\0" + text]
+    if LONG_BLANK.search(text):
+        return [p[1:] if p[0] == " " else "\0" + p for p in pieces(text)]
+    return ("\0" + text.replace("\n", " \0\n")).split(" ")
+
+
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str | None) -> int:
+        self[word] = n = len(self)
+        return n
+
+
+class Encoder:
+    """Encodes texts with the tokenizers library, each distinct word once."""
 
     def __init__(self, path: str):
         # A Spark task has one core; the library would start a thread per core.
@@ -38,20 +60,64 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; a null text is an empty one."""
-        cut = [pieces(t or "") for t in texts]
-        wanted = set().union(*cut)
-        new = list(wanted - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {p: self.known[p] for p in wanted & self.known.keys()}
+        # A special token that can stand between words without changing theirs.
+        added = self.tokenizer.get_added_tokens_decoder().items()
+        self.divider = next(((t.content, i) for i, t in added if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized)), None)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with one word, which stands for the end of a text and has one id."""
+        self.number = Numbers({None: 0})
+        self.ids, self.ends = np.zeros(1, "<u4"), np.array([0, 1])
+
+    def encode(self, texts: list[str | None], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end; a null text is an empty one.
+
+        With ``end_id``, each text's ids end with it.
+        """
+        if len(self.number) > REMEMBERED:
+            self.forget()
+        every: list[str | None] = []
+        counts = []
+        for text in texts:
+            every += words(text) if text else ()
+            if end_id is not None:
+                every.append(None)
+            counts.append(len(every))
+        number = np.fromiter(map(self.number.__getitem__, every), np.int64, len(every))
+        self.learn(list(self.number)[len(self.ends) - 1 :])
+        starts = self.ends[number]
+        sizes = self.ends[number + 1] - starts
+        total = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.arange(total[-1]) + np.repeat(starts - total[:-1], sizes)]
+        ends = total[np.array(counts, np.int64)]
+        if end_id is not None:
+            ids[ends - 1] = end_id
+        return ids, ends
+
+    def learn(self, new: list[str]) -> None:
+        """Encode words for the first time."""
+        found, sizes = [self.ids], []
         for i in range(0, len(new), ENCODED):
-            some = new[i : i + ENCODED]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update(zip(some, (pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found))))
-        return [b"".join(map(self.known.__getitem__, c)) for c in cut]
+            some = [w[1:] if w[:1] == "\0" else " " + w for w in new[i : i + ENCODED]]
+            ids, ends = self.divided(some) if self.divider and not any(self.divider[0] in w for w in some) else self.single(some)
+            found.append(ids)
+            sizes.append(ends)
+        self.ids = np.concatenate(found)
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes])))
+
+    def divided(self, some: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and sizes of words encoded as one text, which is faster than one by one."""
+        text, divider = self.divider
+        (found,) = self.tokenizer.encode_batch_fast([text.join(some)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        between = np.flatnonzero(ids == divider)
+        return np.delete(ids, between), np.diff(between, prepend=-1, append=len(ids)) - 1
+
+    def single(self, some: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and sizes of words encoded one by one."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], "<u4"), np.array([len(ids) for ids in found], np.int64)
 
 
 @lru_cache(maxsize=2)

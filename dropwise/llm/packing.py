@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,14 +44,14 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = MAX_LENGTH
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
 
-    end = np.array([end_id], "<u4").tobytes()
-
     def cut(texts: pd.Series) -> pd.Series:
         out = []
         for some in batches(texts.tolist()):
-            for ids in encoder(tokenizer).encode(some):
-                ids += end
-                out.append([{"start": s, "length": n, "ids": ids[4 * s : 4 * (s + n)], "doc_tokens": len(ids) // 4} for s, n in binary_pieces(len(ids) // 4, longest)])
+            ids, ends = encoder(tokenizer).encode(some, end_id)
+            data, first = ids.tobytes(), 0
+            for last in ends.tolist():
+                out.append([{"start": s, "length": n, "ids": data[4 * (first + s) : 4 * (first + s + n)], "doc_tokens": last - first} for s, n in binary_pieces(last - first, longest)])
+                first = last
         return pd.Series(out, dtype=object)
 
     pieces = F.pandas_udf(cut, "array<struct<start: long, length: long, ids: binary, doc_tokens: long>>")

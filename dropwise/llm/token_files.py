@@ -61,24 +61,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
     """
 
     def chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        end = np.array([end_id], "<u4").tobytes()
         part = TaskContext.get().partitionId()
         number, first, size = 0, 0, 0
         docs: list[dict] = []
-        data: list[bytes] = []
+        data: list[np.ndarray] = []
 
         def chunk() -> pd.DataFrame:
-            ids = np.frombuffer(b"".join(data), "<u4")
+            ids = np.concatenate(data)
             blocks = [{"n": len(b), "planes": to_planes(b, bits)} for b in (ids[i : i + BLOCK_IDS] for i in range(0, len(ids), BLOCK_IDS))]
             return pd.DataFrame({"part": [part], "chunk": [number], "first": [first], "n_ids": [len(ids)], "docs": [docs], "blocks": [blocks]})
 
         for frame in frames:
             names = iter(None if missing else int(i) for i, missing in zip(frame["id"], frame["id"].isna()))
             for some in batches(frame["text"].tolist()):
-                for ids in encoder(tokenizer).encode(some):
-                    docs.append({"id": next(names), "n": len(ids) // 4 + 1})
-                    data += [ids, end]
-                    size += docs[-1]["n"]
+                ids, ends = encoder(tokenizer).encode(some, end_id)
+                for own in np.split(ids, ends[:-1]):
+                    docs.append({"id": next(names), "n": len(own)})
+                    data.append(own)
+                    size += len(own)
                     if size >= CHUNK_IDS:
                         yield chunk()
                         number, first, size, docs, data = number + 1, first + size, 0, [], []

@@ -51,9 +51,22 @@ def ids(data):
     return np.frombuffer(data, "<u4").tolist()
 
 
+def encoded(path, texts, end_id=None):
+    found, ends = encoder(path).encode(texts, end_id)
+    return [x.tolist() for x in np.split(found, ends[:-1])]
+
+
 def test_encoder_gives_the_ids_of_whole_texts(named):
     path, tokenizer = named
-    assert [ids(x) for x in encoder(path).encode(TEXTS)] == [direct(tokenizer, t) for t in TEXTS]
+    assert encoded(path, TEXTS) == [direct(tokenizer, t) for t in TEXTS]
+    assert encoded(path, TEXTS, 7) == [[*direct(tokenizer, t), 7] for t in TEXTS]
+
+
+def test_forgetting_words_changes_nothing(named, monkeypatch):
+    path, tokenizer = named
+    monkeypatch.setattr("dropwise.llm.encoding.REMEMBERED", 3)
+    for text in TEXTS:
+        assert encoded(path, [text]) == [direct(tokenizer, text)]
 
 
 def test_encoder_on_generated_texts(named):
@@ -63,7 +76,7 @@ def test_encoder_on_generated_texts(named):
     @given(letters)
     def check(text):
         assert "".join(pieces(text)) == text
-        assert ids(encoder(path).encode([text])[0]) == direct(tokenizer, text)
+        assert encoded(path, [text, "b", text]) == [direct(tokenizer, t) for t in (text, "b", text)]
 
     check()
 
