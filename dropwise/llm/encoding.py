@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -17,6 +18,8 @@ RARE_BLANK = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202
 # Blanks that a cut before each blank and line end would split in a wrong
 # place: three or more in a row, or two at the end.
 LONG_BLANK = re.compile(r"\s\s(?:\s|\Z)")
+# A word of Latin letters and signs behind it, which are merged apart.
+LATIN = re.compile(r"( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02af]+)([^\w\s]*)")
 # Words remembered by each Python worker, some 200 bytes each, and those
 # encoded at a time.
 REMEMBERED = 1_000_000
@@ -41,6 +44,20 @@ def words(text: str) -> list[str]:
     return ("\0" + text.replace("\n", " \0\n")).split(" ")
 
 
+def byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for.
+
+    Printable Latin-1 characters stand for themselves; the other bytes, in
+    order, are the characters from 256 on.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+LETTER_OF = {byte: letter for letter, byte in byte_letters().items()}
+
+
 class Numbers(dict):
     """Numbers words in the order in which they are first asked for."""
 
@@ -56,6 +73,7 @@ class Encoder:
         # A Spark task has one core; the library would start a thread per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -63,11 +81,14 @@ class Encoder:
         # A special token that can stand between words without changing theirs.
         added = self.tokenizer.get_added_tokens_decoder().items()
         self.divider = next(((t.content, i) for i, t in added if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized)), None)
+        # Whether words of letters go to the merges as they are, byte by byte.
+        self.bytewise = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
         self.forget()
 
     def forget(self) -> None:
         """Start with one word, which stands for the end of a text and has one id."""
         self.number = Numbers({None: 0})
+        self.signs: dict[str, list[int]] = {}
         self.ids, self.ends = np.zeros(1, "<u4"), np.array([0, 1])
 
     def encode(self, texts: list[str | None], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -97,27 +118,37 @@ class Encoder:
 
     def learn(self, new: list[str]) -> None:
         """Encode words for the first time."""
-        found, sizes = [self.ids], []
-        for i in range(0, len(new), ENCODED):
-            some = [w[1:] if w[:1] == "\0" else " " + w for w in new[i : i + ENCODED]]
-            ids, ends = self.divided(some) if self.divider and not any(self.divider[0] in w for w in some) else self.single(some)
-            found.append(ids)
-            sizes.append(ends)
-        self.ids = np.concatenate(found)
-        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes])))
-
-    def divided(self, some: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and sizes of words encoded as one text, which is faster than one by one."""
+        some = [w[1:] if w[:1] == "\0" else " " + w for w in new]
+        found = [self.merged(w) for w in some] if self.bytewise else [None] * len(some)
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i in range(0, len(rest), ENCODED):
+            part = rest[i : i + ENCODED]
+            for at, ids in zip(part, self.split([some[at] for at in part])):
+                found[at] = ids
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), "<u4"))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
+
+    def merged(self, word: str) -> list[int] | None:
+        """The ids of Latin letters and the signs behind them, straight from the merges; null for other words."""
+        found = LATIN.fullmatch(word)
+        if not found:
+            return None
+        letters, signs = found.groups()
+        ids = [t.id for t in self.tokenizer.model.tokenize(letters.encode().decode("latin-1").translate(LETTER_OF))]
+        if signs:
+            if signs not in self.signs:
+                self.signs[signs] = self.tokenizer.encode(signs, add_special_tokens=False).ids
+            ids += self.signs[signs]
+        return ids
+
+    def split(self, some: list[str]) -> list[list[int]]:
+        """The ids of words by the whole tokenizer: as one text, which is faster, if a token can stand between them."""
+        if self.divider is None or any(self.divider[0] in w for w in some):
+            return [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         text, divider = self.divider
-        (found,) = self.tokenizer.encode_batch_fast([text.join(some)], add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
-        between = np.flatnonzero(ids == divider)
-        return np.delete(ids, between), np.diff(between, prepend=-1, append=len(ids)) - 1
-
-    def single(self, some: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and sizes of words encoded one by one."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], "<u4"), np.array([len(ids) for ids in found], np.int64)
+        ids = self.tokenizer.encode_batch_fast([text.join(some)], add_special_tokens=False)[0].ids
+        edges = [-1, *np.flatnonzero(np.array(ids) == divider).tolist(), len(ids)]
+        return [ids[a + 1 : b] for a, b in zip(edges, edges[1:])]
 
 
 @lru_cache(maxsize=2)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.llm.common import read_table
-from dropwise.llm.encoding import REMEMBERED, batches, pieces, tokenizer_file
+from dropwise.llm.encoding import REMEMBERED, batches, byte_letters, pieces, tokenizer_file
 
 TOKENIZER = "byte_bpe_50k.json"
 LIMIT = 1024
@@ -27,17 +27,6 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{Whi
 NO_RANK = np.iinfo(np.int64).max
 
 
-def byte_letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for.
-
-    Printable Latin-1 characters stand for themselves; the other bytes, in
-    order, are the characters from 256 on.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class MergeCounter:
     """Counts the tokens of texts under the merges of a byte-level BPE tokenizer file."""
 
