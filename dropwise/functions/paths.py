@@ -62,6 +62,11 @@ def _parent(path: Column | str, level: int) -> Column:
     return F.try_element_at(parts, F.lit(-(level + 1)))
 
 
+def drop_folders(path: Column | str) -> tuple[Column, Column]:
+    """Names of the feed's and the date's folder as they are; null if there is none."""
+    return F.nullif(_parent(path, 3), F.lit("")), F.nullif(_parent(path, 2), F.lit(""))
+
+
 def drop_feed(path: Column | str) -> Column:
     return _parent(path, 3)
 

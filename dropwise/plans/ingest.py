@@ -40,11 +40,14 @@ from dropwise.operators.enrich import enrich_dataset
 from dropwise.operators.ledger import LEDGER_COLUMNS, pending_files
 from dropwise.operators.masking import mask_drop_rows
 from dropwise.operators.typed import typed
-from dropwise.session import new_work_dir, stored
+from dropwise.session import matching_paths, new_work_dir, stored
 from dropwise.sources.files import write_landed_tables
 from dropwise.sources.landing import dataset_files
 from dropwise.sources.tables import Tables
 
+# How the names of runs begin that replay quarantined files.
+REPLAY = "replay-"
+
 PARTITION_COLUMNS = ["feed", "ingest_date", "ingest_hour"]
 
 OUTCOME_COLUMNS = [
@@ -97,6 +100,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def written_runs(spark: SparkSession, table: str) -> set[str]:
+    """Runs whose part of a table is complete.
+
+    Spark creates a part's folder first and its _SUCCESS file last.
+    """
+    return {path.split("/")[-2].removeprefix("run=") for path in matching_paths(spark, f"{table}/run=*/_SUCCESS")}
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, or an empty one of ``schema`` if nothing was written yet."""
     if _exists(spark, path):
@@ -160,10 +171,12 @@ def finish_stopped_runs(tables: Tables, warehouse: Warehouse, mask_seed: int | N
 
 
 def unfinished_runs(spark: SparkSession, warehouse: Warehouse) -> list[str]:
-    """Runs whose file set was stored but which have no ledger records yet."""
-    started = read_or_empty(spark, warehouse.started, f"{LISTING_SCHEMA}, run string")
-    runs = sorted(r["run"] for r in started.select("run").distinct().collect())
-    return [r for r in runs if not _exists(spark, os.path.join(warehouse.ledger, f"run={r}"))]
+    """Runs whose file set was stored but whose ledger records weren't, or not all of them.
+
+    Replays of corrected files finish themselves: only they have the contents.
+    """
+    runs = written_runs(spark, warehouse.started) - written_runs(spark, warehouse.ledger)
+    return sorted(r for r in runs if not r.startswith(REPLAY))
 
 
 def concurrently(actions: list) -> list:
@@ -210,9 +223,7 @@ def write_accepted(
             _overwrite_partitions(new, warehouse.table(ds), PARTITION_COLUMNS)
             return seen.get["rows"]
         old = spark.read.schema(out.schema).parquet(warehouse.table(ds)).withColumn("_file", F.col("_metadata.file_path"))
-        drops = files.select(*PARTITION_COLUMNS).distinct()
-        same_drop = reduce(Column.__and__, [old[c].eqNullSafe(drops[c]) for c in PARTITION_COLUMNS])
-        old = old.join(drops, same_drop, "left_semi")
+        old = rows_of_drops(old, files)
         kept = old.join(files.select("source_file"), "source_file", "left_anti")
         # The partitions that hold these rows are about to be replaced.
         path = new_work_dir(spark, f"kept-{ds}")
@@ -227,6 +238,21 @@ def write_accepted(
     return {ds: n for ds, n in written.items() if found[ds]}
 
 
+def rows_of_drops(table: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of a dataset table in the partitions of some files' drops.
+
+    Spark prunes partitions by a join with equal keys, but not with keys that
+    may be null. Drops without a feed, date or hour are therefore looked up
+    apart, in the partitions that lack one.
+    """
+    drops = files.select(*PARTITION_COLUMNS).distinct()
+    lacking = reduce(Column.__or__, [F.col(c).isNull() for c in PARTITION_COLUMNS])
+    dated = table.join(drops.where(~lacking), PARTITION_COLUMNS, "left_semi").select(*table.columns)
+    table, drops = table.where(lacking), drops.where(lacking)
+    same = reduce(Column.__and__, [table[c].eqNullSafe(drops[c]) for c in PARTITION_COLUMNS])
+    return dated.unionByName(table.join(drops, same, "left_semi"))
+
+
 def _empty_partitions(old: DataFrame, staying: DataFrame) -> None:
     """Overwrite with no rows the partitions of ``old`` that have none in ``staying``.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dropwise.contract import CONTRACTS, READABLE_EXTENSIONS
 from dropwise.sources.landing import dataset_files, with_delimiter
-from dropwise.sources.tables import RAW_TABLE_OF
+from dropwise.sources.tables import DROP_KEYS, RAW_TABLE_OF, TABLE_NAMES, Tables, with_drop_keys
 
 HEAD_BYTES = 2048
 # Records handed to Spark at a time.
@@ -172,16 +173,37 @@ def write_landed_tables(contents: DataFrame, folder: str) -> DataFrame:
     """Write files as the landed-data tables that ``Tables.from_parquet(folder)`` opens.
 
     Adds to tables that are there. The files are read once: their records are
-    stored first (``_records``), and the raw tables are written from them.
-    Returns what read_records() gives for all of them.
+    stored first (``_records``), and the raw tables are written from them,
+    partitioned by drop. Returns what read_records() gives for all of them.
     """
+    spark, load = contents.sparkSession, uuid.uuid4().hex
     stored = f"{folder}/_records.parquet"
-    read_records(contents).write.mode("append").partitionBy("dataset").parquet(stored)
-    records = contents.sparkSession.read.schema(RECORD_SCHEMA).parquet(stored)
+    read_records(contents).withColumn("load", F.lit(load)).write.mode("append").partitionBy("load", "dataset").parquet(stored)
+    records = spark.read.schema(f"{RECORD_SCHEMA}, load string").parquet(stored)
     for dataset, table in RAW_TABLE_OF.items():
-        raw_table(records, dataset).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
+        write_by_drop(raw_table(records.where(F.col("load") == load), dataset), f"{folder}/{table}.parquet")
     listing_of(contents).write.mode("append").parquet(f"{folder}/landing_files.parquet")
-    return records
+    return records.drop("load")
+
+
+def write_by_drop(rows: DataFrame, path: str) -> None:
+    """Append raw rows to a table partitioned by drop.
+
+    Rebalancing gives each drop files of a good size: one task takes several
+    small drops, and a very large one is split between tasks.
+    """
+    with_drop_keys(rows).hint("rebalance", *DROP_KEYS).write.mode("append").partitionBy(*DROP_KEYS).parquet(path)
+
+
+def lay_out_by_drop(tables: Tables, folder: str) -> Tables:
+    """Write landed-data tables to a new folder with the raw ones partitioned by drop."""
+    for name in TABLE_NAMES:
+        path = f"{folder}/{name}.parquet"
+        if name in RAW_TABLE_OF.values():
+            write_by_drop(tables[name], path)
+        else:
+            tables[name].write.parquet(path)
+    return Tables.from_parquet(tables.spark, folder)
 
 
 def union_drops(frames: list[DataFrame]) -> DataFrame:

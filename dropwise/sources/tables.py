@@ -11,7 +11,8 @@ The ingestion jobs work on the landing area as tables:
 * ``word_list``: the dictionary used to recover masked text.
 
 ``dropwise.sources.files`` builds the same tables straight from a landing
-folder; ``Tables`` reads them from Parquet. Reading is lazy, so Catalyst
+folder, the raw ones partitioned by drop (feed and date), so that a run reads
+only the drops it works on; ``Tables`` reads them from Parquet. Reading is lazy, so Catalyst
 prunes columns and pushes filters into each scan.
 """
 
@@ -19,10 +20,15 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropwise.functions import paths
+from dropwise.session import matching_paths
+
 TABLE_NAMES = (
     "landing_files",
     "profiles_raw",
@@ -61,6 +67,18 @@ RAW_TABLE_OF = {
 }
 
 
+# Partition columns of a raw table laid out by drop: names of the feed's and
+# the date's folder.
+DROP_KEYS = ["drop_feed", "drop_date"]
+# Drops named one by one in a scan; more are joined with it instead.
+NAMED_DROPS = 200
+
+
+def with_drop_keys(rows: DataFrame) -> DataFrame:
+    """Raw rows with the columns that raw tables are partitioned by."""
+    return rows.withColumns(dict(zip(DROP_KEYS, paths.drop_folders("source_file"))))
+
+
 @dataclass
 class Tables:
     """The landed-data tables of one landing area, as lazy DataFrames.
@@ -85,13 +103,21 @@ class Tables:
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         return cls(spark, dict(frames))
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def _opened(self, name: str) -> DataFrame:
+        """A table with its partition columns."""
         if name not in self.frames and self.folder is not None:
             path = os.path.join(self.folder, f"{name}.parquet")
-            self.frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            schema = SCHEMAS[name]
+            if name in RAW_TABLE_OF.values() and matching_paths(self.spark, f"{path}/{DROP_KEYS[0]}=*"):
+                schema += "".join(f", {k} string" for k in DROP_KEYS)
+            self.frames[name] = self.spark.read.schema(schema).parquet(path)
             self.from_folder.add(name)
         return self.frames[name]
 
+    def __getitem__(self, name: str) -> DataFrame:
+        table = self._opened(name)
+        return table.drop(*DROP_KEYS) if DROP_KEYS[0] in table.columns else table
+
     def reopened(self) -> "Tables":
         """These tables with those stored as files opened anew, so that later rows are seen."""
         return Tables(self.spark, {k: v for k, v in self.frames.items() if k not in self.from_folder}, self.folder)
@@ -107,16 +133,18 @@ class Tables:
         return Tables(self.spark, merged, self.folder, set(self.from_folder) - set(frames), self.verdicts)
 
     def for_files(self, files: DataFrame) -> "Tables":
-        """These tables with the raw rows cut to the range of the files' paths.
+        """These tables with the raw rows cut to the drops of some files.
 
-        ``files`` has a ``path`` column. The range reaches the Parquet scans,
-        which skip row groups outside it; files of one drop lie side by side
-        there. Rows of other files within the range stay, so callers still
-        join with their file set.
+        ``files`` has a ``path`` column. Tables laid out by drop are read in
+        those partitions only. Within a table, the range of each drop's paths
+        reaches the Parquet scan, which skips row groups outside all of them.
+        Rows of other files in these drops may stay, so callers still join
+        with their file set.
         """
-        low, high = files.agg(F.min("path"), F.max("path")).first()
-        inside = F.lit(False) if low is None else F.col("source_file").between(low, high)
-        return self.replace(**{t: self[t].where(inside) for t in RAW_TABLE_OF.values()})
+        keys = [k.alias(n) for k, n in zip(paths.drop_folders("path"), DROP_KEYS)]
+        drops = files.groupBy(*keys).agg(F.min("path").alias("low"), F.max("path").alias("high"))
+        named = drops.limit(NAMED_DROPS + 1).collect()
+        return self.replace(**{t: _in_drops(self._opened(t), drops, named) for t in RAW_TABLE_OF.values()})
 
     @property
     def landing_files(self) -> DataFrame:
@@ -129,3 +157,22 @@ class Tables:
     @property
     def word_list(self) -> DataFrame:
         return self["word_list"]
+
+
+def _in_drops(rows: DataFrame, drops: DataFrame, named: list) -> DataFrame:
+    """Raw rows of some drops: ``named`` has them all, unless they are too many."""
+    partitioned = DROP_KEYS[0] in rows.columns
+    if len(named) > NAMED_DROPS:
+        if not partitioned:
+            low, high = drops.agg(F.min("low"), F.max("high")).first()
+            return rows.where(F.col("source_file").between(low, high))
+        # A filter on the drops lets Spark prune partitions by them while it runs.
+        known = drops.where(F.col("low") >= "").select(*[F.coalesce(k, F.lit("")).alias(k) for k in DROP_KEYS])
+        same = [F.coalesce(rows[k], F.lit("")) == known[k] for k in DROP_KEYS]
+        return rows.join(known, same, "left_semi")
+
+    def one(drop) -> Column:
+        inside = F.col("source_file").between(drop["low"], drop["high"])
+        return reduce(Column.__and__, [F.col(k).eqNullSafe(drop[k]) for k in DROP_KEYS], inside) if partitioned else inside
+
+    return rows.where(reduce(or_, map(one, named), F.lit(False)))

@@ -73,7 +73,8 @@ def test_stream_keeps_current_customers_across_restarts(spark, scratch_dir):
     assert [r.city for r in current.read(spark).collect()] == ["Aswan"]
 
 
-def test_corrections_release_their_files_from_quarantine(spark, scratch_dir):
+@pytest.mark.parametrize("stopped_in", [None, "write_accepted", "append_ledger"])
+def test_corrections_release_their_files_from_quarantine(spark, scratch_dir, monkeypatch, stopped_in):
     warehouse = ingest.Warehouse(scratch_dir)
     path = {k: f"/landing/f/2025-05-19/{h}/customer_profiles.csv" for h, k in enumerate(("mended", "worse", "torn", "waiting", "sound"), 10)}
     bad = _profiles("Giza", "Giza").replace("Gold", "gold")
@@ -87,6 +88,16 @@ def test_corrections_release_their_files_from_quarantine(spark, scratch_dir):
     def written():
         return sorted((r.source_file, r.city) for r in spark.read.parquet(warehouse.table("customer_profiles")).collect())
 
+    if stopped_in:
+        def stop(*_):
+            raise KeyboardInterrupt
+
+        with monkeypatch.context() as m:
+            m.setattr(ingest, stopped_in, stop)
+            with pytest.raises(KeyboardInterrupt):
+                replay.replay_quarantine(sent, warehouse)
+        # An ordinary run leaves stopped replays alone: it has other contents.
+        assert ingest.unfinished_runs(spark, warehouse) == []
     found = {r.path: tuple(r)[2:] for r in replay.replay_quarantine(sent, warehouse).collect()}
     assert found == {
         path["mended"]: ("written", None, 2, 1), path["worse"]: ("rejected", "invalid rows", 2, 0),

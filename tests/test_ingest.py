@@ -76,7 +76,8 @@ def _stop_before_the_ledger(*args):
     raise KeyboardInterrupt
 
 
-def test_a_stopped_run_is_finished_before_new_files_are_taken(spark, scratch_dir, monkeypatch):
+@pytest.mark.parametrize("inside", [False, True])
+def test_a_stopped_run_is_finished_before_new_files_are_taken(spark, scratch_dir, monkeypatch, inside):
     t = _area(spark)
     wh = ingest.Warehouse(scratch_dir)
     with monkeypatch.context() as m:
@@ -84,6 +85,10 @@ def test_a_stopped_run_is_finished_before_new_files_are_taken(spark, scratch_dir
         with pytest.raises(KeyboardInterrupt):
             ingest.ingest_backfill(t, wh)
     assert not os.path.exists(wh.ledger)
+    if inside:
+        # Spark creates the folder before any record is committed to it.
+        (run,) = [d for d in os.listdir(wh.started) if d.startswith("run=")]
+        os.makedirs(os.path.join(wh.ledger, run, "_temporary", "0"))
     # Another file lands before the next run.
     landed = t.landing_files.unionByName(spark.createDataFrame([listing(f"{B}/loans.xml", "<x/>")], t.landing_files.schema))
     rows = ingest.ingest_backfill(t.replace(landing_files=landed), wh).collect()

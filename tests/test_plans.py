@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from dropwise import jobs
 from dropwise.functions import paths
 from dropwise.operators import gate
-from dropwise.plans.ingest import smallest_drop_folder
+from dropwise.plans.ingest import PARTITION_COLUMNS, rows_of_drops, smallest_drop_folder
+from dropwise.session import new_work_dir
+from dropwise.sources import tables
+from dropwise.sources.files import lay_out_by_drop
 from dropwise.sources.tables import Tables
+from tests.builders import LOAN_HEADER, listing, loan, make_tables
 
 
 def _plan(df) -> str:
@@ -55,16 +60,50 @@ def test_first_errors_limited_per_task(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def _formatted(df) -> str:
+    """The formatted plan, which has the filters in full."""
+    return df.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def test_run_over_one_drop_pushes_its_paths_into_the_scan(spark, sf001):
     t = Tables.from_parquet(spark, sf001)
     files = t.landing_files.where(paths.folder("path") == smallest_drop_folder(t.landing_files))
-    cut = t.for_files(files)
-    # The formatted plan has the filters in full.
-    query = cut.raw("transactions")._jdf.queryExecution()
-    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(query, "formatted")
+    plan = _formatted(t.for_files(files).raw("transactions"))
     assert "GreaterThanOrEqual(source_file" in plan and "LessThanOrEqual(source_file" in plan
 
 
+@pytest.mark.parametrize("named", [200, 0])
+def test_files_of_two_feeds_read_only_their_drops(spark, monkeypatch, named):
+    files = [f"/landing/feed {f}/2025-05-{d}/{h}/loans.txt" for f in "ab" for d in (11, 12, 13) for h in ("09", "10")] + ["/loans.txt", "loans.csv"]
+    plain = make_tables(spark, landing=[listing(f, LOAN_HEADER) for f in files], loans=[loan(f, n) for f in files for n in (1, 2)])
+    by_drop = lay_out_by_drop(plain, new_work_dir(spark, "by-drop"))
+    assert by_drop.raw("loans").columns == plain.raw("loans").columns
+    assert sorted(by_drop.raw("loans").collect()) == sorted(plain.raw("loans").collect())
+
+    monkeypatch.setattr(tables, "NAMED_DROPS", named)
+    cut = by_drop.for_files(by_drop.landing_files.where(F.col("path").isin(files[0], files[-3]))).raw("loans")
+    scan = next(line for line in _formatted(cut).splitlines() if "PartitionFilters" in line and "drop_feed" in line)
+    assert "feed a" in scan and "feed b" in scan if named else "dynamicpruning" in scan
+    read = {r.source_file for r in cut.collect()}
+    assert {files[0], files[-3]} <= read <= {*files[:2], *files[-4:-2]}
+    lost = by_drop.for_files(by_drop.landing_files.where(F.col("path").isin(files[-2:]))).raw("loans")
+    assert {r.source_file for r in lost.collect()} == set(files[-2:])
+
+
+def test_rows_of_replaced_drops_are_read_from_their_partitions(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    spark.sql(
+        "SELECT id, if(id % 5 = 0, null, concat('f', id % 2)) AS feed, if(id % 7 = 0, null, date'2025-05-12' + int(id % 3)) AS ingest_date, "
+        "int(id % 4) AS ingest_hour FROM range(100)"
+    ).write.partitionBy(*PARTITION_COLUMNS).parquet(path)
+    table = spark.read.parquet(path)
+    files = table.where("id IN (1, 5, 7, 35)").select("id", *PARTITION_COLUMNS).where("id >= 0")
+    found = rows_of_drops(table, files)
+    assert "dynamicpruning" in _formatted(found)
+    drops = {tuple(r)[1:] for r in files.collect()}
+    assert sorted(r.id for r in found.collect()) == sorted(r.id for r in table.collect() if (r.feed, r.ingest_date, r.ingest_hour) in drops)
+
+
 def test_key_recovery_does_not_sort_rows_to_find_the_best_key(spark, sf001):
     plan = _plan(jobs.recover_shift_keys(spark, sf001))
     assert "SortAggregate" not in plan
