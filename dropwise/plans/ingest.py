@@ -326,6 +326,9 @@ def run_ingestion(
         dataset_files(files).select("path", "size_bytes", "modified_at", "head_text").write.mode("overwrite").parquet(file_set)
     files = spark.read.schema(LISTING_SCHEMA).parquet(file_set)
     if files.isEmpty():
+        if record:
+            # Without records the run would count as stopped.
+            spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(os.path.join(warehouse.ledger, f"run={run}"))
         return spark.createDataFrame([], outcome_schema())
     tables = tables.for_files(files)
     outcomes_path = os.path.join(warehouse.runs, f"run={run}")

@@ -64,6 +64,17 @@ def landing_stream(
     return reader.parquet(listing)
 
 
+def with_clock(stream: DataFrame) -> DataFrame:
+    """A listing stream with rows without a path that arrive each second.
+
+    A running stream otherwise has no batch until the next file lands, and
+    files that it holds back would wait for that one.
+    """
+    spark = stream.sparkSession
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
+    return stream.unionByName(ticks.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stream.schema]))
+
+
 @dataclass(frozen=True)
 class StreamDirs:
     """The checkpoint and output folders of one continuous job."""
@@ -89,9 +100,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _run(stream: DataFrame, fn, dirs: StreamDirs, available_now: bool = True, name: str = "batch"):
+def _run(stream: DataFrame, fn, dirs: StreamDirs, available_now: bool = True, name: str = "batch", every: str = "1 minute"):
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", os.path.join(dirs.checkpoint, name))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     query = writer.start()
     if available_now:
         query.awaitTermination()
@@ -168,10 +179,12 @@ def stream_ingest(
     """Ingest each dataset file once it has settled, as files land.
 
     A listed file modified less than ``settle_seconds`` before the batch runs
-    is held in a waiting table. Later batches take it, and so does every start
-    of the stream, with or without new files. ``earlier_ledger`` says which
-    drops were done before the stream; from then on files are followed by
-    their path, so a file never hides another one of its drop.
+    is held in a waiting table. Each later batch takes the settled ones among
+    them; a running stream has a batch at least ``every`` interval ("1 minute"
+    unless given), whether files land or not, and each start has one too.
+    ``earlier_ledger`` says which drops were done before the stream; from then
+    on files are followed by their path, so a file never hides another one of
+    its drop.
     """
     spark = tables.spark
     waiting_path = dirs.output("waiting")
@@ -179,7 +192,6 @@ def stream_ingest(
     def take(candidates: DataFrame, run: str) -> DataFrame:
         """Ingest the settled candidates that no other run took; returns the others."""
         cutoff = F.lit(dt.datetime.now(dt.timezone.utc) - dt.timedelta(seconds=settle_seconds))
-        candidates = candidates.select("path", "size_bytes", "modified_at", "head_text").dropDuplicates(["path"])
         settled = candidates.where(F.col("modified_at") <= cutoff)
         if earlier_ledger is not None:
             todo = pending_files(settled, earlier_ledger).where(F.col("action").isin("new", "resume"))
@@ -192,21 +204,30 @@ def stream_ingest(
     def held(before: int) -> tuple[int, DataFrame]:
         """The files held by the last batch before a batch, and that batch."""
         waiting = read_or_empty(spark, waiting_path, WAITING_SCHEMA).where(F.col("batch") < before)
+        # A batch that held nothing back left a row without a path.
         last = waiting.agg(F.max("batch")).first()[0]
-        return (-1 if last is None else last), waiting.where(F.col("batch") == (-1 if last is None else last)).drop("batch")
+        last = -1 if last is None else last
+        return last, waiting.where((F.col("batch") == last) & F.col("path").isNotNull()).drop("batch")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         _, earlier = held(batch_id)
-        candidates = batch.select("path", "size_bytes", "modified_at", "head_text").unionByName(earlier)
-        _write_batch(take(candidates, f"batch-{batch_id}"), waiting_path, batch_id)
+        candidates = batch.where(F.col("path").isNotNull()).unionByName(earlier).dropDuplicates(["path"])
+        if candidates.isEmpty():
+            return
+        waits = take(candidates, f"batch-{batch_id}")
+        if waits.isEmpty():
+            waits = spark.createDataFrame([(None,) * len(waits.columns)], waits.schema)
+        _write_batch(waits, waiting_path, batch_id)
 
     finish_stopped_runs(tables.reopened(), warehouse, opts.get("mask_seed"))
     last, files = held(1 << 62)
     if not files.isEmpty():
         # A name of its own for each start; files taken here are skipped by later batches.
         take(files, f"held-{last}-{uuid.uuid4().hex}")
-    return _run(landing_stream(spark, listing, opts.get("max_files_per_trigger")), each, dirs,
-                opts.get("available_now", True), "ingest")
+    available_now = opts.get("available_now", True)
+    listed = landing_stream(spark, listing, opts.get("max_files_per_trigger"))
+    # Which sources a stream has is fixed by its checkpoint, so both kinds have the clock.
+    return _run(with_clock(listed), each, dirs, available_now, "ingest", opts.get("every", "1 minute"))
 
 
 def watch_landing(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -175,3 +176,25 @@ def test_a_held_file_is_taken_at_the_next_start_without_new_files(spark, scratch
     for _ in range(2):
         ls.stream_ingest(t, listing_dir, dirs, wh, settle_seconds=0)
         assert [(r.path, r.outcome) for r in ls.read_outcomes(spark, wh).collect()] == [(path, "written")]
+
+
+def test_a_running_stream_takes_a_held_file_though_no_other_lands(spark, scratch_dir):
+    path, size, _, head = listing(f"{OLD}/loans.txt", LOAN_HEADER + "\n")
+    t = make_tables(spark, landing=[], loans=[loan(path, 1)])
+    listing_dir = os.path.join(scratch_dir, "listing")
+    os.makedirs(listing_dir)
+    dirs, wh = ls.StreamDirs(os.path.join(scratch_dir, "job")), ingest.Warehouse(os.path.join(scratch_dir, "wh"))
+    # Still being written when the first batch runs, wherever the clock stands then.
+    settles = dt.datetime.now(dt.timezone.utc) + dt.timedelta(seconds=20)
+    _land(listing_dir, [(path, size, settles, head)], 0)
+    query = ls.stream_ingest(t, listing_dir, dirs, wh, settle_seconds=0, available_now=False, every="1 second")
+    try:
+        held = False
+        until = time.monotonic() + 180
+        while time.monotonic() < until and query.isActive and ls.read_outcomes(spark, wh).isEmpty():
+            held = held or os.path.exists(dirs.output("waiting"))
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert held
+    assert [(r.path, r.outcome) for r in ls.read_outcomes(spark, wh).collect()] == [(path, "written")]
