@@ -9,7 +9,8 @@ exactly one committed batch, so nothing is written or alerted twice.
 
 Results are read back as the fold of all batch partitions: the union of the
 per-batch alerts or outcomes, or the maximum of the per-batch last-transfer
-dates, which no batch order or late file can lower. There is no watermark:
+dates, which no batch order or late file can lower and which is itself stored
+now and then. There is no watermark:
 a file landing days late in an old folder is processed like any other, with
 its own folder's date.
 """
@@ -37,6 +38,7 @@ from dropwise.plans.ingest import (
 )
 from dropwise.operators.ledger import pending_files
 from dropwise.plans.current_profiles import CurrentProfiles
+from dropwise.session import matching_paths
 from dropwise.sources.tables import Tables
 
 LANDING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp, head_text string"
@@ -111,7 +113,9 @@ def _run(stream: DataFrame, fn, dirs: StreamDirs, available_now: bool = True, na
 
 # --- last transfer per sender --------------------------------------------------
 
-LAST_TRANSFER_SCHEMA = "customer_id string, last_transfer_date date, batch bigint"
+LAST_TRANSFER_SCHEMA = "customer_id string, last_transfer_date date"
+# After so many batches the state is folded into one table.
+FOLDED_BATCHES = 100
 
 
 def last_transfer_batch(tables: Tables, files: DataFrame) -> DataFrame:
@@ -124,20 +128,42 @@ def last_transfer_batch(tables: Tables, files: DataFrame) -> DataFrame:
 
 
 def stream_last_transfer(tables: Tables, listing: str, dirs: StreamDirs, **opts):
-    """Keep per-sender last transfer dates as transfer files land."""
-    out = dirs.output("last_transfer")
+    """Keep per-sender last transfer dates as transfer files land.
+
+    Every FOLDED_BATCHES batches the state is written as a whole, beside the
+    earlier ones, so that reading it costs the same however long the stream
+    has run.
+    """
+    spark, out = tables.spark, dirs.output("last_transfer")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         _write_batch(last_transfer_batch(tables.reopened(), batch), out, batch_id)
+        if (batch_id + 1) % FOLDED_BATCHES == 0:
+            state = _last_transfer_upto(spark, dirs, batch_id)
+            state.write.mode("overwrite").parquet(_folds(dirs, batch_id))
 
     return _run(landing_stream(tables.spark, listing, opts.get("max_files_per_trigger")), each, dirs,
                 opts.get("available_now", True), "last_transfer")
 
 
+def _folds(dirs: StreamDirs, upto: int | str) -> str:
+    """Where the state after a batch is kept as a whole."""
+    return os.path.join(dirs.output("last_transfer_folds"), f"upto={upto}")
+
+
+def _last_transfer_upto(spark: SparkSession, dirs: StreamDirs, batch: int) -> DataFrame:
+    """The state after a batch: the newest complete fold before it, and the batches since then."""
+    folds = {int(p.split("/")[-2].removeprefix("upto=")): os.path.dirname(p) for p in matching_paths(spark, f"{_folds(dirs, '*')}/_SUCCESS")}
+    fold = max((n for n in folds if n < batch), default=-1)
+    batches = {int(p.rsplit("=", 1)[1]): p for p in matching_paths(spark, f"{dirs.output('last_transfer')}/batch=*")}
+    parts = [p for n, p in batches.items() if fold < n <= batch] + [p for n, p in folds.items() if n == fold]
+    rows = spark.read.schema(LAST_TRANSFER_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], LAST_TRANSFER_SCHEMA)
+    return rows.groupBy("customer_id").agg(F.max("last_transfer_date").alias("last_transfer_date"))
+
+
 def read_last_transfer(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
-    """The current per-sender state: the maximum over all batch partitions."""
-    deltas = read_or_empty(spark, dirs.output("last_transfer"), LAST_TRANSFER_SCHEMA)
-    return deltas.groupBy("customer_id").agg(F.max("last_transfer_date").alias("last_transfer_date"))
+    """The current last transfer date of every sender."""
+    return _last_transfer_upto(spark, dirs, 1 << 62)
 
 
 # --- rejection alerts ----------------------------------------------------------

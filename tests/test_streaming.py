@@ -70,6 +70,25 @@ def test_last_transfer_stream_equals_batch_in_any_order(spark, scratch_dir):
     assert {r.customer_id: r.last_transfer_date for r in final}["CUST000001"] == mid["CUST000001"]
 
 
+def test_folded_state_is_read_with_the_newest_batches_only(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ls, "FOLDED_BATCHES", 3)
+    t, files = _area(spark)
+    listing_dir = os.path.join(scratch_dir, "listing")
+    os.makedirs(listing_dir)
+    dirs = ls.StreamDirs(os.path.join(scratch_dir, "job"))
+    # Batches 0 to 3; the two transfer files are in 1 and 3.
+    for n, f in enumerate((files[1], files[0], files[3], files[2])):
+        _land(listing_dir, [f], n)
+    ls.stream_last_transfer(t, listing_dir, dirs, max_files_per_trigger=1)
+    want = _sorted(churn.last_transfer(t).collect())
+    state = ls.read_last_transfer(spark, dirs)
+    assert _sorted(state.collect()) == want
+    assert {os.path.basename(os.path.dirname(p)) for p in state.inputFiles()} == {"upto=2", "batch=3"}
+    # A fold that stopped before its end is not read.
+    os.makedirs(os.path.join(dirs.output("last_transfer_folds"), "upto=5", "_temporary"))
+    assert _sorted(ls.read_last_transfer(spark, dirs).collect()) == want
+
+
 def test_alert_stream_raises_each_alert_once_across_restarts(spark, scratch_dir):
     t, files = _area(spark)
     listing_dir = os.path.join(scratch_dir, "listing")
