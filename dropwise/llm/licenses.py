@@ -9,12 +9,28 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.llm.common import read_table
+from dropwise.llm.common import free_name, read_table
 from dropwise.llm.expressions import let
 
 MIN_DICE = 0.8
 
-# Licence, whether it lets anyone use the text, and a notice that names or grants it.
+# Words that tell related licences apart, or deny one. A notice has exactly
+# those of its template; others may differ a little.
+TELLING = (
+    "mit", "apache", "gnu", "lesser", "library", "affero", "mozilla", "cc0", "sharealike", "sa", "noncommercial", "nc",
+    "noderivatives", "noderivs", "nd", "not", "never", "0", "1", "2", "3", "4", "5",
+)
+DENIALS = ("not", "never")
+# How far before a notice a word may deny it.
+DENIAL_REACH = 3
+
+GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} 4.0 International License."
+
+# Licence, whether anyone may use the text and change it, and a notice that names or grants it.
 TEMPLATES = (
     ("MIT", True, "Released under the MIT License."),
     ("MIT", True, "Licensed under the MIT License."),
@@ -34,31 +50,45 @@ TEMPLATES = (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
+    # Both BSD licences begin with this; only the longer one has the next clause.
     (
-        "BSD-3-Clause",
+        "BSD-2-Clause",
         True,
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:",
     ),
+    (
+        "BSD-3-Clause",
+        True,
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
     (
         "ISC",
         True,
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    ("MPL-2.0", False, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("GPL-2.0", False, "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", False, "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        False,
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
+    ("GPL-2.0", False, GNU_NOTICE.format("General Public License", "2")),
+    ("GPL-3.0", False, GNU_NOTICE.format("General Public License", "3")),
+    ("LGPL-2.1", False, GNU_NOTICE.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", False, GNU_NOTICE.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", False, GNU_NOTICE.format("Affero General Public License", "3")),
+    ("CC0-1.0", True, "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", True, "Licensed under CC0 1.0."),
     ("CC-BY-4.0", True, "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", True, "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", True, CREATIVE_COMMONS.format("Attribution")),
     ("CC-BY-SA-4.0", True, "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", True, CREATIVE_COMMONS.format("Attribution-ShareAlike")),
+    ("CC-BY-ND-4.0", False, "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-ND-4.0", False, CREATIVE_COMMONS.format("Attribution-NoDerivatives")),
     ("CC-BY-NC-4.0", False, "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", False, "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-NC-4.0", False, CREATIVE_COMMONS.format("Attribution-NonCommercial")),
+    ("CC-BY-NC-SA-4.0", False, CREATIVE_COMMONS.format("Attribution-NonCommercial-ShareAlike")),
+    ("CC-BY-NC-ND-4.0", False, CREATIVE_COMMONS.format("Attribution-NonCommercial-NoDerivatives")),
     ("All rights reserved", False, "All rights reserved."),
 )
 
@@ -78,6 +108,16 @@ def bigrams(words: Column) -> Column:
     return F.when(F.size(words) > 1, F.array_distinct(pairs(words))).otherwise(words)
 
 
+def telling(words: Column) -> Column:
+    """Which of the telling words an array has, as a sorted text."""
+    return F.array_join(F.array_sort(F.array_distinct(F.filter(words, lambda w: w.isin(*TELLING)))), " ")
+
+
+def template_telling(text: str) -> str:
+    """What ``telling`` gives for a template."""
+    return " ".join(sorted(set(template_words(text)) & set(TELLING)))
+
+
 def template_words(text: str) -> list[str]:
     return "".join(c if c.isalnum() else " " for c in text.lower()).split()
 
@@ -104,24 +144,27 @@ def best_template(line: Column, templates: tuple = TEMPLATES, min_dice: float =
     The Dice coefficient is twice the number of common bigrams over the sum of
     both numbers. It can only reach ``min_dice`` if the numbers lie within a
     factor of (2 - min_dice) / min_dice, so templates of other sizes, and for
-    most lines all of them, are ruled out before bigrams are compared.
+    most lines all of them, are ruled out before bigrams are compared. The
+    telling words of both have to be the same.
     """
     sets = [template_bigrams(t[2]) for t in templates]
     factor = (2 - min_dice) / min_dice
     longest = floor(max(map(len, sets)) * factor)
 
-    def compare(grams: Column) -> Column:
+    def compare(grams: Column, told: Column) -> Column:
         found = []
-        for (name, is_open, _), own in zip(templates, sets):
+        for (name, is_open, notice), own in zip(templates, sets):
             in_bounds = F.size(grams).between(ceil(len(own) / factor), floor(len(own) * factor))
             dice = 2.0 * F.size(F.array_intersect(grams, constant_array(own))) / (F.size(grams) + len(own))
-            found.append(F.when(in_bounds, F.struct(dice.alias("dice"), F.lit(name).alias("license"), F.lit(is_open).alias("open"))))
-        best = F.array_max(F.filter(F.array(*found), lambda m: m["dice"] >= min_dice))
-        return F.when(F.size(grams) <= longest, best)
+            found.append(F.when(in_bounds & (told == template_telling(notice)), F.struct(dice.alias("dice"), F.lit(name).alias("license"), F.lit(is_open).alias("open"))))
+        return F.array_max(F.filter(F.array(*found), lambda m: m["dice"] >= min_dice))
 
     # Repeated words make fewer bigrams than words, never more; very long
     # lines can't be told by their number of words alone.
-    return let(F.split(normalised(line), " "), lambda words: let(bigrams(words), compare))
+    def judge(words: Column) -> Column:
+        return let(bigrams(words), lambda grams: F.when(F.size(grams) <= longest, let(telling(words), lambda told: compare(grams, told))))
+
+    return let(F.split(normalised(line), " "), judge)
 
 
 def may_have_notices(text: Column, templates: tuple, min_dice: float) -> Column:
@@ -141,12 +184,19 @@ def notices_in_words(words: Column, templates: tuple, min_dice: float) -> Column
     has at most (2 - min_dice) / min_dice times its length, is compared with
     it; other ends would only lower the Dice coefficient. Of spans that
     overlap, the one whose common bigrams outnumber its others most is kept.
+    A span needs the telling words of its template, and none before it that
+    denies it.
     """
     factor = (2 - min_dice) / min_dice
-    long = [(name, is_open, template_bigrams(text), floor((len(template_words(text)) - 1) * factor)) for name, is_open, text in templates if len(template_words(text)) > 1]
-    every = sorted({gram for _, _, own, _ in long for gram in own})
+    long = [(name, is_open, template_bigrams(text), floor((len(template_words(text)) - 1) * factor), template_telling(text)) for name, is_open, text in templates if len(template_words(text)) > 1]
+    every = sorted({gram for _, _, own, *_ in long for gram in own})
+
+    def is_meant(span: Column, told: str) -> Column:
+        own = F.slice(words["word"], span["start"] + 1, span["stop"] - span["start"] + 1)
+        before = F.slice(words["word"], F.greatest(span["start"] + 1 - DENIAL_REACH, F.lit(1)), F.least(span["start"], F.lit(DENIAL_REACH)))
+        return (telling(own) == told) & ~F.exists(before, lambda w: w.isin(*DENIALS))
 
-    def spans(grams: Column, hits: Column, name: str, is_open: bool, own: list[str], reach: int) -> Column:
+    def spans(grams: Column, hits: Column, name: str, is_open: bool, own: list[str], reach: int, told: str) -> Column:
         needed = least_common(len(own), min_dice)
 
         def compare(first: Column, last: Column) -> Column:
@@ -169,7 +219,7 @@ def notices_in_words(words: Column, templates: tuple, min_dice: float) -> Column
             return F.when(near(F.get(h, i + (needed - 1))), best)
 
         own_hits = F.filter(hits, lambda h: F.array_contains(constant_array(own), h["gram"]))
-        return let(own_hits, lambda h: F.filter(F.transform(h, lambda first, i: best_from(h, first, i)), lambda s: s.isNotNull()))
+        return let(own_hits, lambda h: F.filter(F.transform(h, lambda first, i: best_from(h, first, i)), lambda s: s.isNotNull() & is_meant(s, told)))
 
     def apart(found: Column) -> Column:
         overlap = lambda a, b: (a["start"] <= b["stop"]) & (b["start"] <= a["stop"])
@@ -185,7 +235,7 @@ def notices_in_words(words: Column, templates: tuple, min_dice: float) -> Column
 
 
 def license_notices(docs: DataFrame, templates: tuple = TEMPLATES, min_dice: float = MIN_DICE, into: str = "notices", text_col: str = "text") -> DataFrame:
-    """Add the licence notices of each document as array ``into``.
+    """Add the licence notices of each document as array ``into``, with underscores if that name is taken.
 
     Each line is compared with the templates. The words of the lines that are
     no notice as a whole are then searched for notices with line ends ignored,
@@ -214,7 +264,7 @@ def license_notices(docs: DataFrame, templates: tuple = TEMPLATES, min_dice: flo
     lines = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(line.alias("text"), (i + 1).alias("line"), best_template(line, templates, min_dice).alias("best")))
     found = let(lines, search)
     # Most texts have too few of the templates' bigrams and need no search.
-    return docs.withColumn(into, F.when(may_have_notices(text, templates, min_dice), found).otherwise(F.array()))
+    return docs.withColumn(free_name(docs.columns, into), F.when(may_have_notices(text, templates, min_dice), found).otherwise(F.array()))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropwise.llm.chat import conversation_digests, format_conversations, read_conversations
-from dropwise.llm.licenses import TEMPLATES, license_notices, template_bigrams
+from dropwise.llm.licenses import TEMPLATES, license_notices, template_bigrams, template_telling
 from dropwise.llm.quality import clean_documents, document_quality, quality_report
 from dropwise.llm.sharding import kd_shards
 
@@ -84,7 +84,12 @@ def test_lines_that_mention_boilerplate_stay(spark):
 
 def direct_notice(line):
     grams = set(template_bigrams(line))
-    found = [(2 * len(grams & set(own)) / (len(grams) + len(own)), name) for name, _, t in TEMPLATES for own in [template_bigrams(t)]]
+    found = [
+        (2 * len(grams & set(own)) / (len(grams) + len(own)), name)
+        for name, _, t in TEMPLATES
+        for own in [template_bigrams(t)]
+        if template_telling(t) == template_telling(line)
+    ]
     return max((f for f in found if f[0] >= 0.8), default=None)
 
 
@@ -115,6 +120,30 @@ def test_license_notices_across_and_inside_lines(spark):
     assert [found[i] for i in range(len(texts))] == want
 
 
+def test_related_licenses_are_told_apart(spark):
+    creative = "This work is licensed under a Creative Commons {} 4.0 International License."
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    cases = [
+        (creative.format("Attribution"), ["CC-BY-4.0"], True),
+        (creative.format("Attribution-NoDerivatives"), ["CC-BY-ND-4.0"], False),
+        (creative.format("Attribution-ShareAlike"), ["CC-BY-SA-4.0"], True),
+        (creative.format("Attribution-NonCommercial-ShareAlike"), ["CC-BY-NC-SA-4.0"], False),
+        ("This project is not licensed under the terms of the MIT license.", [], None),
+        ("It was never released under the MIT License.", [], None),
+        (gnu.format("General Public License", 2), ["GPL-2.0"], False),
+        (gnu.format("General Public License", 3), ["GPL-3.0"], False),
+        (gnu.format("Lesser General Public License", 2.1), ["LGPL-2.1"], False),
+        (gnu.format("Affero General Public License", 3), ["AGPL-3.0"], False),
+        (bsd, ["BSD-2-Clause"], True),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], False),
+        ("Licensed under CC0 1.0.", ["CC0-1.0"], True),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (t, *_) in enumerate(cases) for text in (t, f"{PROSE} {t} {PROSE}")], "doc_id long, notices string")
+    found = license_notices(docs, text_col="notices").select("doc_id", "notices_.license", "notices_.open").collect()
+    assert [(r.doc_id, r.license, next(iter(r.open), None)) for r in sorted(found)] == [(i, *case[1:]) for i, case in enumerate(cases) for _ in range(2)]
+
+
 def test_license_templates_find_themselves():
     for name, _, text in TEMPLATES:
         assert direct_notice(text) == (1.0, name)
