@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes, which takes a number of steps
     that grows with the logarithm of the graph: every node hands its larger
     neighbours, then its smaller ones, to its smallest neighbour. Each step is
-    an aggregation and a join, so a node with very many neighbours is
-    pre-aggregated in the one and split by adaptive execution in the other.
+    an aggregation and a join. A node with very many neighbours is
+    pre-aggregated in the one, but one task joins all its edges, two numbers each.
     """
     pairs = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
     pairs = saved(pairs, "components")

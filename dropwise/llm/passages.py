@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.llm.common import free_name, read_table
+from dropwise.llm.common import free_name, read_table, saved
 
 # The rolling hash is 16 bits wide and moves up one bit a byte, so it depends
 # on the last 16 bytes alone.
@@ -156,6 +156,9 @@ def without_repeats(docs: DataFrame, min_run: int = MIN_RUN_BYTES, id_col: str =
     """
     chunks = chunk_table(docs, id_col, text_col)
     firsts = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last").select("digest", "first")
+    # Spark splits the chunks of a very common digest between tasks only if the
+    # join has no aggregation in its own stage.
+    firsts = saved(firsts, "first-chunks")
     later = chunks.join(firsts, "digest").where("first < id").select("id", "start", "stop")
     key, found = free_name(docs.columns, "repeated_in"), free_name(docs.columns, "repeated_chunks")
     per_doc = later.groupBy(F.col("id").alias(key)).agg(F.collect_set(F.struct("start", "stop")).alias(found))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from math import ceil, log2
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,10 +19,19 @@ TIES = 1 << 16
 NUMBERED = 100_000
 
 
-def coordinate(df: DataFrame, name: str) -> Column:
-    """A dimension as a number: numbers on a log scale, texts by their first six bytes."""
+def common_prefixes(df: DataFrame, names: list[str]) -> dict[str, int]:
+    """How many bytes all texts of each text column begin with."""
+    texts = [n for n in names if df.schema[n].dataType.typeName() == "string"]
+    ends = [f(F.encode(n, "UTF-8")).alias(f"{i}{f.__name__}") for i, n in enumerate(texts) for f in (F.min, F.max)]
+    found = df.agg(*ends).first() if ends else ()
+    # What the first and the last text in byte order share, all between them share.
+    return {n: len(commonprefix([bytes(x or b"") for x in found[2 * i : 2 * i + 2]])) for i, n in enumerate(texts)}
+
+
+def coordinate(df: DataFrame, name: str, shared: int = 0) -> Column:
+    """A dimension as a number: numbers on a log scale, texts by the six bytes after the ``shared`` first ones."""
     if df.schema[name].dataType.typeName() == "string":
-        six = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 6)), 12, "0")
+        six = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), shared + 1, 6)), 12, "0")
         value = F.conv(six, 16, 10).cast("double")
     else:
         x = F.col(name).cast("double")
@@ -40,11 +50,12 @@ def kd_shards(docs: DataFrame, dimensions: list[str], target_bytes: int | None =
 
     Returns per row the id, ``size`` (UTF-8 bytes of the text plus 1),
     ``text_crc32``, ``shard`` (from 0) and ``slot`` (gapless from 0 in its
-    shard). A null text is an empty one; null metadata counts as zero;
-    repeated rows are placed one by one; an empty table gives no rows.
+    shard). A null text is an empty one; null metadata counts as zero; equal
+    rows share a shard; an empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    axes = [coordinate(docs, d).alias(f"x{i}") for i, d in enumerate(dimensions)]
+    shared = common_prefixes(docs, dimensions)
+    axes = [coordinate(docs, d, shared.get(d, 0)).alias(f"x{i}") for i, d in enumerate(dimensions)]
     rows = docs.select(F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), *axes)
     rows = saved(rows.withColumn("tie", F.pmod(F.xxhash64("id", "text_crc32"), F.lit(TIES))).withColumn("node", F.lit(0)), "shards")
     n, total = rows.agg(F.count("*"), F.sum("size")).first()

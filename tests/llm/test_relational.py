@@ -205,3 +205,9 @@ def test_shards_are_balanced_and_numbered(spark, hot):
     by_target = kd_shards(docs, ["lang", "score"], target_bytes=total // 3)
     assert by_target.select("shard").distinct().count() == 4
     assert kd_shards(docs.limit(0), ["lang"], shards=4).count() == 0
+
+
+def test_sources_with_a_long_common_prefix_are_told_apart(spark):
+    docs = spark.createDataFrame([(i, "x", f"https://www.example.org/{'ab'[i % 2]}/page") for i in range(40)], "doc_id long, text string, source string")
+    found = kd_shards(docs, ["source"], shards=2).collect()
+    assert {(r.doc_id % 2, r.shard) for r in found} == {(0, 0), (1, 1)}
