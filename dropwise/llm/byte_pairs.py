@@ -25,7 +25,7 @@ from dropwise.llm.encoding import tokenizer_file
 RANKS = "byte_bpe_50k.tiktoken"
 # Characters encoded at a time, and pieces remembered by each Python worker.
 CHARS = 1 << 20
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 # Classes of characters. A blank before a word joins it; other blanks stay among
 # themselves, the last one before a word alone. An apostrophe that begins a
@@ -202,15 +202,31 @@ def parts(sizes: np.ndarray, limit: int = CHARS) -> list[tuple[int, int]]:
     return list(zip(edges, edges[1:]))
 
 
-def encoded(text: Column, path: str) -> Column:
-    """A text's token ids and the byte at which each token begins, as struct (ids, offsets).
+def texts_of(pairs: BytePairs, ids: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """The bytes of rows of tokens; ``sizes`` has the number of tokens of each row."""
+    ends = np.append(0, np.cumsum(pairs.sizes[ids]))
+    rows = np.append(0, np.cumsum(sizes))
+    # Rows follow each other; the first token of each is its byte 0.
+    shift = ends[rows[:-1]] - np.append(offsets, 0)[rows[:-1]]
+    data = pairs.decode(ids, offsets + np.repeat(shift, sizes)).tobytes()
+    edges = ends[rows].tolist()
+    return [data[x:y] for x, y in zip(edges, edges[1:])]
+
+
+def encoded(text: Column, path: str, fields: tuple[str, ...] = ("ids", "offsets")) -> Column:
+    """A text's tokens as a struct of ``fields``.
+
+    ``ids`` are the token ids, ``offsets`` the byte at which each token
+    begins, and ``decoded`` the bytes that both give back: a check of the
+    round trip without sending the tokens to Python again.
 
     ``path`` names a file of ranks. Null and empty texts have no tokens.
     Strings of special tokens are ordinary text.
     """
+    types = {"ids": "array<int>", "offsets": "array<int>", "decoded": "binary"}
 
     def of(texts: pa.Array) -> pa.Array:
-        pairs, found, offsets, counts = byte_pairs(path), [], [], []
+        pairs, found, offsets, counts, back = byte_pairs(path), [], [], [], []
         for a, b in parts(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)):
             ids, sizes = pairs.encode(texts[a:b].to_pylist())
             ends = np.append(0, np.cumsum(pairs.sizes[ids]))
@@ -218,9 +234,12 @@ def encoded(text: Column, path: str) -> Column:
             found.append(ids)
             counts.append(sizes)
             offsets.append((ends[:-1] - np.repeat(starts, sizes)).astype(np.int32))
-        return pa.StructArray.from_arrays([lists(found, counts), lists(offsets, counts)], names=["ids", "offsets"])
+            if "decoded" in fields:
+                back += texts_of(pairs, ids, offsets[-1], sizes)
+        made = {"ids": lambda: lists(found, counts), "offsets": lambda: lists(offsets, counts), "decoded": lambda: pa.array(back, pa.binary())}
+        return pa.StructArray.from_arrays([made[f]() for f in fields], names=list(fields))
 
-    return F.arrow_udf(of, "ids array<int>, offsets array<int>")(text)
+    return F.arrow_udf(of, ", ".join(f"{f} {types[f]}" for f in fields))(text)
 
 
 def decoded(ids: Column, offsets: Column, path: str) -> Column:
@@ -230,14 +249,7 @@ def decoded(ids: Column, offsets: Column, path: str) -> Column:
         pairs, out = byte_pairs(path), []
         counts = pa.compute.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
         for a, b in parts(counts, CHARS // 4):
-            some, at = ids[a:b].flatten().to_numpy(), offsets[a:b].flatten().to_numpy()
-            ends = np.append(0, np.cumsum(pairs.sizes[some]))
-            rows = np.append(0, np.cumsum(counts[a:b]))
-            # Rows follow each other; the first token of each is its byte 0.
-            shift = ends[rows[:-1]] - np.append(at, 0)[rows[:-1]]
-            data = pairs.decode(some, at + np.repeat(shift, counts[a:b])).tobytes()
-            edges = ends[rows].tolist()
-            out += [data[x:y] for x, y in zip(edges, edges[1:])]
+            out += texts_of(pairs, ids[a:b].flatten().to_numpy(), offsets[a:b].flatten().to_numpy(), counts[a:b])
         return pa.array(out, pa.binary())
 
     return F.arrow_udf(of, "binary")(ids, offsets)
@@ -246,10 +258,10 @@ def decoded(ids: Column, offsets: Column, path: str) -> Column:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes decoded from them."""
     path = tokenizer_file(RANKS)
-    tokens = read_table(spark, folder, "documents").select("doc_id", encoded(F.col("text"), path).alias("t"))
+    tokens = read_table(spark, folder, "documents").select("doc_id", encoded(F.col("text"), path, ("ids", "decoded")).alias("t"))
     return tokens.select(
         "doc_id",
         F.size("t.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("t.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("t.ids"), F.col("t.offsets"), path), 256).alias("decoded_sha256"),
+        F.sha2("t.decoded", 256).alias("decoded_sha256"),
     )
