@@ -24,9 +24,9 @@ WORD_CUT = (1 << 16) // 5
 UNSPACED_CUT = (1 << 16) // 10
 CHAR_CUT = (1 << 16) // 256
 BLOCK_BYTES = 4 << 20
-# A repeated run shorter than this stays: stock phrases and short lines are
-# not copied passages.
-MIN_RUN_BYTES = 64
+# A repeated run shorter than this stays: a sentence of up to some 20 words that
+# many texts share is a stock phrase, not a copied passage.
+MIN_RUN_BYTES = 128
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
