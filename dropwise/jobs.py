@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dropwise.operators import checks, churn, enrich, forecast, gate, history, insights, ledger, masking, typed as typed_ops
 from dropwise.operators import user_contract
-from dropwise.plans import current_profiles, ingest, replay
+from dropwise.plans import current_profiles, ingest, replay, revenue
 from dropwise.session import new_work_dir
 from dropwise.sources import files, landing
 from dropwise.sources.tables import Tables
@@ -487,6 +487,18 @@ def current_profiles_table(spark: SparkSession, folder: str) -> DataFrame:
     return current.read(spark).select(*insights.PROFILE_COLUMNS)
 
 
+def restate_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue as first published and after the sent files were counted in."""
+    root = new_work_dir(spark, "revenue")
+    published = revenue.StoredRevenue(os.path.join(root, "revenue"))
+    t = _tables(spark, folder)
+    published.upsert(t, gate.judged(t, *insights.REVENUE_DATASETS))
+    first = published.newest(spark)
+    warehouse = ingest.Warehouse(os.path.join(root, "warehouse"))
+    landing_stream.watch_landing(spark, _sent_files(folder), landing_stream.StreamDirs(root), warehouse, published)
+    return published.restated(spark, since=first)
+
+
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the landed files, then the corrected versions of quarantined ones."""
     t = _tables(spark, folder)

@@ -4,11 +4,12 @@
 key is lost, ``recover_shift_keys`` tries every key 1..25 and keeps the one
 under which the most space-separated pieces of the text are dictionary words.
 
-Recovery does not shift every text 25 times. It shifts the *dictionary* by
-every key instead (25 rows per word, a small table) and joins it with the
-text's lower-cased pieces: a piece unshifted by k is a word exactly when the
-piece itself equals the word shifted by k. Only matching pieces leave the
-join, and scores are counted per (row, key) with partial aggregation.
+Recovery shifts neither the texts nor the dictionary by every key. A shift
+leaves the distances between a piece's letters as they are, so each piece and
+each word is shifted once, to the form in which its first letter is an a. A piece
+is a shifted word exactly when these forms are equal, and their first letters
+give the key. Only matching pieces leave the join, and scores are counted per
+(row, key) with partial aggregation.
 """
 
 from __future__ import annotations
@@ -43,14 +44,18 @@ def unmask_text(loans_raw: DataFrame, key: int = 3) -> DataFrame:
 FOLDS_TO_ASCII = "[\u0130\u212a]"
 
 
-def shifted_dictionary(word_list: DataFrame) -> DataFrame:
-    """(piece, key) for every distinct lower-case word and key 1..25."""
-    return (
-        word_list.select("word")
-        .distinct()
-        .select("word", F.explode(_all_keys()).alias("key"))
-        .select(shift_text(F.col("word"), F.col("key")).alias("piece"), F.col("key"))
-    )
+# Key of a match that holds under every key, as the piece has no letter to shift.
+EVERY_KEY = 0
+
+
+def shift_form(text: Column) -> tuple[Column, Column]:
+    """``text`` shifted so that its first lower-case letter is an a, and by how much.
+
+    The distance is null, and says nothing, if there is no such letter.
+    """
+    first = F.regexp_extract(text, "[a-z]", 0)
+    distance = F.when(first != "", F.ascii(first) - ord("a"))
+    return unshift_text(text, F.coalesce(distance, F.lit(0))), distance
 
 
 def _all_keys() -> Column:
@@ -66,12 +71,24 @@ def best_keys(texts: DataFrame, word_list: DataFrame, text_col: str = "loan_reas
     raw = texts.select("source_file", "line_no", F.explode(F.split(F.col(text_col), " ", -1)).alias("raw"))
     folds = F.col("raw").rlike(FOLDS_TO_ASCII)
     pieces = raw.where(~folds).select("source_file", "line_no", F.lower("raw").alias("piece"))
-    matches = pieces.join(stored(shifted_dictionary(words), "shifted-words"), "piece").select("source_file", "line_no", "key")
+    form, distance = shift_form(F.col("piece"))
+    pieces = pieces.select("source_file", "line_no", form.alias("form"), distance.alias("distance"))
+    form, distance = shift_form(F.col("word"))
+    forms = stored(words.select(form.alias("form"), distance.alias("word_distance")), "word-forms")
+    key = F.pmod(F.col("distance") - F.col("word_distance"), F.lit(26))
+    # Pieces that are words as they stand have no key to recover.
+    matches = pieces.join(forms, "form").where(F.col("distance").isNull() | (key != 0))
+    matches = matches.select("source_file", "line_no", F.coalesce(key, F.lit(EVERY_KEY)).alias("key"))
     rare = raw.where(folds).select("source_file", "line_no", "raw", F.explode(_all_keys()).alias("key"))
     rare = rare.select("source_file", "line_no", "key", F.lower(unshift_text(F.col("raw"), F.col("key"))).alias("word"))
     matches = matches.unionByName(rare.join(words, "word").select("source_file", "line_no", "key"))
     scores = matches.groupBy("source_file", "line_no", "key").agg(F.count(F.lit(1)).alias("score"))
-    best = scores.groupBy("source_file", "line_no").agg(F.max(_ranked("score")).alias("best"))
+    every = F.col("key") == EVERY_KEY
+    best = scores.groupBy("source_file", "line_no").agg(
+        F.max(F.when(~every, _ranked("score"))).alias("best"), F.max(F.when(every, F.col("score"))).alias("always")
+    )
+    # Matches under every key raise all scores alike; alone, they leave the smallest key.
+    best = best.withColumn("best", F.coalesce("best", F.lit(31 - KEYS.start)) + 32 * F.coalesce("always", F.lit(0)))
     return best.select("source_file", "line_no", *_unranked("best", "score"))
 
 

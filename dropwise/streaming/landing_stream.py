@@ -38,6 +38,7 @@ from dropwise.plans.ingest import (
 )
 from dropwise.operators.ledger import pending_files
 from dropwise.plans.current_profiles import CurrentProfiles
+from dropwise.plans.revenue import StoredRevenue
 from dropwise.session import matching_paths
 from dropwise.sources.tables import Tables
 
@@ -257,20 +258,19 @@ def stream_ingest(
 
 
 def watch_landing(
-    spark: SparkSession, contents: str, dirs: StreamDirs, warehouse: Warehouse, current: CurrentProfiles | None = None, **opts
+    spark: SparkSession, contents: str, dirs: StreamDirs, warehouse: Warehouse, *derived: CurrentProfiles | StoredRevenue, **opts
 ):
     """Ingest whole files from their bytes as they arrive.
 
     ``contents`` receives Parquet parts of path, sent_at and content. A batch
     is one run of ingestion, named after the batch, so a restart repeats it in
-    place. ``current`` names a current-customer table to bring up to date
-    after each batch.
+    place. The ``derived`` tables are brought up to date after each batch.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         tables, outcomes = ingest_contents(batch, warehouse, run=f"batch-{batch_id}")
-        if current is not None:
-            current.upsert(tables, outcomes)
+        for table in derived:
+            table.upsert(tables, outcomes)
 
     stream = landing_stream(spark, contents, opts.get("max_files_per_trigger"), CONTENT_SCHEMA)
     return _run(stream, each, dirs, opts.get("available_now", True), "contents")
