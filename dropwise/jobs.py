@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.operators import checks, churn, enrich, forecast, gate, history, insights, ledger, masking, typed as typed_ops
-from dropwise.operators import user_contract
-from dropwise.plans import current_profiles, ingest, replay, revenue
+from dropwise.operators import training, user_contract
+from dropwise.plans import current_profiles, extract, ingest, replay, revenue
 from dropwise.session import new_work_dir
 from dropwise.sources import files, landing
 from dropwise.sources.tables import Tables
@@ -372,6 +372,18 @@ def churn_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.churn_forecast(_tables(spark, folder))
 
 
+def churn_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of active customers at past dates, and whether they then churned."""
+    table = training.TrainingTable(new_work_dir(spark, "churn-training"))
+    table.add(_tables(spark, folder))
+    return table.read(spark)
+
+
+def churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each trait changes the odds of churning when the others are equal."""
+    return training.churn_drivers(training.customer_states(_tables(spark, folder)))
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each account-opening month's customers who still send money."""
     return history.cohort_retention(_tables(spark, folder))
@@ -487,6 +499,11 @@ def current_profiles_table(spark: SparkSession, folder: str) -> DataFrame:
     return current.read(spark).select(*insights.PROFILE_COLUMNS)
 
 
+def analyst_extract(spark: SparkSession, folder: str, secret: str = "test secret") -> DataFrame:
+    """Write the accepted data with tokens in place of customers; the tokens of each row."""
+    return extract.write_extract(_tables(spark, folder), new_work_dir(spark, "extract"), secret)
+
+
 def restate_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue as first published and after the sent files were counted in."""
     root = new_work_dir(spark, "revenue")

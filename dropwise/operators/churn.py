@@ -7,8 +7,9 @@ drops counts once per listing, as the daily reports do.
 
 The last date per sender is a grouped maximum, aggregated partially on each
 task before the shuffle, so one very active sender (a payroll account) costs
-one row per task. The profile join is a left equi-join on customer_id;
-adaptive execution splits a skewed customer partition if one appears.
+one row per task. These dates are stored before the profiles are joined with
+them: only a join without an aggregation in its own stage lets adaptive
+execution split a customer with very many profile rows between tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from dropwise.functions import paths
 from dropwise.operators.enrich import enriched
 from dropwise.operators.gate import accepted_rows, judged
 from dropwise.operators.typed import typed
+from dropwise.session import stored
 from dropwise.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2025, 5, 19)
@@ -50,7 +52,7 @@ def customer_activity(tables: Tables, gate: DataFrame | None = None) -> DataFram
     """Each accepted profile row with its customer's last transfer date."""
     gate = judged(tables, "customer_profiles", "transactions") if gate is None else gate
     profiles = typed(accepted_rows(tables, "customer_profiles", gate), "customer_profiles")
-    last = last_transfer(tables, gate)
+    last = stored(last_transfer(tables, gate), "last-transfers")
     return profiles.join(last, "customer_id", "left").select(
         "source_file", "line_no", "customer_id", "city", "last_transfer_date"
     )

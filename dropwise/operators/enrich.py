@@ -7,7 +7,7 @@ its own drop. Every derived value is a built-in expression; nothing is rounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.operators.gate import accepted_rows
@@ -27,11 +27,14 @@ NEWCOMER_BELOW_YEARS = 1
 DROP = ["feed", "ingest_date", "ingest_hour"]
 
 
+def tenure(as_of: Column, opened: Column) -> Column:
+    """Whole 365.25-day years since an account was opened."""
+    return F.floor(F.datediff(as_of, opened) / F.lit(DAYS_PER_YEAR)).cast("int")
+
+
 def enrich_profiles_df(typed_rows: DataFrame) -> DataFrame:
     """Tenure in whole 365.25-day years and the loyalty segment."""
-    days = F.datediff(F.col("ingest_date"), F.col("account_open_date"))
-    tenure = F.floor(days / F.lit(DAYS_PER_YEAR)).cast("int")
-    return typed_rows.withColumn("tenure", tenure).withColumn(
+    return typed_rows.withColumn("tenure", tenure(F.col("ingest_date"), F.col("account_open_date"))).withColumn(
         "customer_segment",
         F.when(F.col("tenure") > LOYAL_AFTER_YEARS, F.lit("Loyal"))
         .when(F.col("tenure") < NEWCOMER_BELOW_YEARS, F.lit("Newcomer"))

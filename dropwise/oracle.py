@@ -75,6 +75,7 @@ ORACLE_SQL: dict[str, str] = {
     "complaints_by_category": I.COMPLAINTS_BY_CATEGORY_SQL,
     "loan_exposure_by_type": I.LOAN_EXPOSURE_BY_TYPE_SQL,
     "churn_spells": H.CHURN_SPELLS_SQL,
+    "churn_training_table": H.CHURN_TRAINING_TABLE_SQL,
     "cohort_retention": H.COHORT_RETENTION_SQL,
     "mask_text": M.MASK_TEXT_SQL,
     "unmask_text": M.UNMASK_TEXT_SQL,

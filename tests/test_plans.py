@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from dropwise import jobs
 from dropwise.functions import paths
-from dropwise.operators import gate
+from dropwise.operators import churn, gate
 from dropwise.plans.ingest import PARTITION_COLUMNS, rows_of_drops, smallest_drop_folder
 from dropwise.session import new_work_dir
 from dropwise.sources import tables
 from dropwise.sources.files import lay_out_by_drop
 from dropwise.sources.tables import Tables
-from tests.builders import LOAN_HEADER, listing, loan, make_tables
+from tests.builders import LOAN_HEADER, PROFILE_HEADER, TRANSFER_HEAD, listing, loan, make_tables, profile, transfer
 
 
 def _plan(df) -> str:
@@ -104,6 +104,27 @@ def test_rows_of_replaced_drops_are_read_from_their_partitions(spark, scratch_di
     assert sorted(r.id for r in found.collect()) == sorted(r.id for r in table.collect() if (r.feed, r.ingest_date, r.ingest_hour) in drops)
 
 
+def test_profiles_of_one_customer_are_split_between_tasks(spark):
+    files = [f"/landing/f/2025-05-12/{h:02d}/customer_profiles.csv" for h in range(16)]
+    rows = [profile(f, n, cid="CUST000001" if n > 20 else f"CUST{n:06d}") for f in files for n in range(1, 600)]
+    sent = "/landing/f/2025-05-12/03/transactions.json"
+    t = make_tables(spark, landing=[listing(f, PROFILE_HEADER) for f in files] + [listing(sent, TRANSFER_HEAD)],
+                    profiles=rows, transfers=[transfer(sent, n, sender=f"CUST{n:06d}") for n in range(1, 21)])
+    # Thresholds as small as the tables, and no broadcast.
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        df = churn.customer_activity(t)
+        assert len(df.collect()) == len(rows)
+        assert "skew=true" in _plan(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_key_recovery_does_not_sort_rows_to_find_the_best_key(spark, sf001):
     plan = _plan(jobs.recover_shift_keys(spark, sf001))
     assert "SortAggregate" not in plan

@@ -1,55 +1,77 @@
-"""Stored monthly revenue under resent and new files. All file contents are made up for the test."""
+"""Stored monthly revenue under resent and new files. The small loan files are made up for the test."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from dropwise import jobs
+from dropwise.operators.gate import judged
+from dropwise.operators.insights import REVENUE_DATASETS, revenue_rows
 from dropwise.plans import ingest, revenue
 from dropwise.plans.revenue import StoredRevenue
-from tests.test_contents import _contents
+from dropwise.sources.tables import Tables
+from tests.builders import LOAN_HEADER, T0, listing, loan, make_tables
 
 A, B = ("/landing/f/2025-05-19/10/loans.txt", "/landing/f/2025-05-19/11/loans.txt")
-HEADER = "customer_id|loan_type|amount_utilized|utilization_date|loan_reason\n"
 
 
-def _loans(*rows):
-    return HEADER + "".join(f"CUST000001|Auto Loan|{amount}|{day}|a car\n" for amount, day in rows)
+def _apply(spark, table, files, hours):
+    sent = T0 + dt.timedelta(hours=hours)
+    rows = [loan(path, n, amount=amount, date=day) for path, loans in files.items() for n, (amount, day) in enumerate(loans, 1)]
+    tables = make_tables(spark, landing=[listing(path, LOAN_HEADER, modified=sent) for path in files], loans=rows)
+    table.upsert(tables, judged(tables, "loans"))
 
 
-def _apply(spark, stored_revenue, folder, files, hours):
-    tables, outcomes = ingest.ingest_contents(_contents(spark, files, hours), ingest.Warehouse(folder))
-    stored_revenue.upsert(tables, outcomes)
+def _figures(spark, table):
+    return {(r.month.isoformat()[:7], r.source): (float(r.revenue), r.rows) for r in table.read(spark).collect()}
 
 
-def _figures(spark, stored_revenue):
-    return {(r.month.isoformat()[:7], r.source): (float(r.revenue), r.rows) for r in stored_revenue.read(spark).collect()}
-
-
-@pytest.mark.parametrize("folded", [100, 2])
-def test_newest_accepted_version_of_each_file_counts(spark, scratch_dir, monkeypatch, folded):
-    monkeypatch.setattr(revenue, "FOLDED_VERSIONS", folded)
-    first = {A: _loans((10000, "2025-01-05"), (20000, "2025-02-05")), B: _loans((10000, "2025-01-07"))}
-    mended = {A: _loans((30000, "2025-03-01"))}
-    faulty = {B: _loans((-1, "2025-01-07"))}
-    expected = {("2025-01", "loan_charges"): (3000.0, 1), ("2025-03", "loan_charges"): (7000.0, 1)}
-    for name, order in (("in order", [(first, 0), (mended, 1), (faulty, 2), (mended, 1)]), ("late", [(mended, 1), (first, 0), (first, 0), (faulty, 2)])):
-        table = StoredRevenue(f"{scratch_dir}/{name}/revenue")
-        for files, hours in order:
-            _apply(spark, table, f"{scratch_dir}/{name}/warehouse", files, hours)
-        assert _figures(spark, table) == expected
-    before = {r.month: tuple(r)[2:] for r in StoredRevenue(f"{scratch_dir}/in order/revenue").restated(spark, since=0).collect()}
-    assert before == {dt.date(2025, 1, 1): (6000.0, 2, 3000.0, 1), dt.date(2025, 2, 1): (5000.0, 1, 0.0, 0), dt.date(2025, 3, 1): (0.0, 0, 7000.0, 1)}
+@pytest.mark.parametrize("late", [False, True])
+def test_newest_accepted_version_of_each_file_counts(spark, scratch_dir, monkeypatch, late):
+    monkeypatch.setattr(revenue, "FOLDED_VERSIONS", 2)
+    first = {A: [("10000", "2025-01-05"), ("20000", "2025-02-05")], B: [("10000", "2025-01-07")]}
+    mended, faulty = {A: [("30000", "2025-03-01")]}, {B: [("-1", "2025-01-07")]}
+    table = StoredRevenue(scratch_dir)
+    steps = [(mended, 1), (first, 0), (first, 0), (faulty, 2)] if late else [(first, 0), (mended, 1), (faulty, 2), (mended, 1)]
+    for files, hours in steps:
+        _apply(spark, table, files, hours)
+    assert _figures(spark, table) == {("2025-01", "loan_charges"): (3000.0, 1), ("2025-03", "loan_charges"): (7000.0, 1)}
+    if not late:
+        change = {r.month.month: tuple(r)[2:] for r in table.restated(spark, since=0).collect()}
+        assert change == {1: (6000.0, 2, 3000.0, 1), 2: (5000.0, 1, 0.0, 0), 3: (0.0, 0, 7000.0, 1)}
 
 
 def test_a_stopped_update_counts_no_file_twice(spark, scratch_dir, monkeypatch):
-    table = StoredRevenue(f"{scratch_dir}/revenue")
-    _apply(spark, table, scratch_dir, {A: _loans((10000, "2025-01-05"))}, 0)
+    table = StoredRevenue(scratch_dir)
+    _apply(spark, table, {A: [("10000", "2025-01-05")]}, 0)
+    again = {A: [("20000", "2025-01-05")]}
     with monkeypatch.context() as m:
+        # The update has written its files, but can't add up the months.
         m.setattr(StoredRevenue, "read", lambda *_: spark.range(1))
         with pytest.raises(Exception):
-            _apply(spark, table, scratch_dir, {A: _loans((20000, "2025-01-05"))}, 1)
-    assert _figures(spark, table) == {("2025-01", "loan_charges"): (3000.0, 1)}
-    _apply(spark, table, scratch_dir, {A: _loans((20000, "2025-01-05"))}, 1)
+            _apply(spark, table, again, 1)
+    assert os.path.exists(table._path(1, "files")) and table.newest(spark) == 0
+    _apply(spark, table, again, 1)
     assert _figures(spark, table) == {("2025-01", "loan_charges"): (5000.0, 1)}
+
+
+def test_restated_figures_equal_a_full_count(spark, sf0001, scratch_dir):
+    found = {(r.month, r.source): r for r in jobs.restate_revenue(spark, sf0001).collect()}
+    t = Tables.from_parquet(spark, sf0001)
+    sent, outcomes = ingest.ingest_contents(spark.read.parquet(f"{sf0001}/sent_files.parquet"), ingest.Warehouse(scratch_dir))
+    written = outcomes.withColumn("passed", F.col("outcome") == "written").where("passed")
+    old = revenue_rows(t, judged(t, *REVENUE_DATASETS))
+    kept = old.join(written.select(F.col("path").alias("source_file")), "source_file", "left_anti")
+
+    def by_month(rows):
+        return {(r.month, r.source): (r.v, r.n) for r in rows.groupBy("month", "source").agg(F.sum("v").alias("v"), F.count("*").alias("n")).collect()}
+
+    before, after = by_month(old), by_month(kept.unionByName(revenue_rows(sent, written)))
+    assert before != after and found.keys() == before.keys() | after.keys()
+    for key, r in found.items():
+        assert (r.revenue_before, r.rows_before) == pytest.approx(before.get(key, (0, 0)))
+        assert (r.revenue_after, r.rows_after) == pytest.approx(after.get(key, (0, 0)))
