@@ -19,10 +19,17 @@ CUSTOMER_COLUMNS = ("customer_id", "sender", "receiver")
 # Free text that can name a person.
 LEFT_OUT = ("name", "loan_reason")
 BLOCK_BYTES = 64
+# Half of the digest, the least that HMAC's standard advises: a billion customers share
+# no token but with a chance of one in 10^20. Tokens are most of the extract's bytes.
+TOKEN_BYTES = 16
+# Each token comes many times in a file. Dictionaries of this size hold those of a million
+# customers once per row group; with Parquet's default of 1 MB, they hold tens of thousands.
+# The writer keeps a dictionary only if tokens repeat in the first page, so pages are large.
+LAYOUT = {"parquet.dictionary.page.size": 32 << 20, "parquet.page.size": 8 << 20, "parquet.page.row.count.limit": 400_000, "compression": "zstd"}
 
 
 def customer_token(customer: Column, secret: str) -> Column:
-    """HMAC-SHA256 of a customer ID under the secret, in hex.
+    """HMAC-SHA256 of a customer ID under the secret, cut to TOKEN_BYTES, in base 64.
 
     Equal IDs get equal tokens. Without the secret, trying all IDs finds none.
     """
@@ -35,7 +42,8 @@ def customer_token(customer: Column, secret: str) -> Column:
     key = key.ljust(BLOCK_BYTES, b"\0")
     inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
     digest = F.unhex(F.sha2(F.concat(inner, customer.cast("binary")), 256))
-    return F.sha2(F.concat(outer, digest), 256)
+    token = F.unhex(F.left(F.sha2(F.concat(outer, digest), 256), F.lit(2 * TOKEN_BYTES)))
+    return F.rtrim(F.base64(token), F.lit("="))
 
 
 def write_extract(tables: Tables, folder: str, secret: str) -> DataFrame:
@@ -52,7 +60,7 @@ def write_extract(tables: Tables, folder: str, secret: str) -> DataFrame:
         tokens = {c: customer_token(F.col(c), secret) for c in CUSTOMER_COLUMNS if c in rows.columns}
         rows = rows.withColumns(tokens)
         path = os.path.join(folder, dataset)
-        rows.write.parquet(path)
+        rows.write.options(**LAYOUT).parquet(path)
         receiver = F.col("receiver") if "receiver" in tokens else F.lit(None).cast("string")
         return tables.spark.read.schema(rows.schema).parquet(path).select(
             "source_file", "line_no", F.lit(dataset).alias("dataset"), F.col(next(iter(tokens))).alias("token"), receiver.alias("receiver_token")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
-import hashlib
+import glob
 import hmac
 import math
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from dropwise.operators import training
-from dropwise.plans.extract import customer_token
+from dropwise.plans.extract import customer_token, write_extract
 from tests.builders import TRANSFER_HEAD, listing, make_tables, transfer
 
 
@@ -62,4 +64,22 @@ def test_tokens_are_keyed_digests(spark):
     # Secrets made up for the test.
     for secret in ("short", "long" * 30):
         found = [r.t for r in table.select(customer_token(F.col("id"), secret).alias("t")).collect()]
-        assert found == [None if i is None else hmac.new(secret.encode(), i.encode(), hashlib.sha256).hexdigest() for i in ids]
+        digests = [None if i is None else hmac.digest(secret.encode(), i.encode(), "sha256")[:16] for i in ids]
+        assert found == [None if d is None else base64.b64encode(d).decode().rstrip("=") for d in digests]
+
+
+def test_extract_stores_each_token_once_per_row_group(spark, scratch_dir):
+    file, customers = "/landing/f/2025-05-12/03/transactions.json", 60_000
+    number = (F.col("id") * 7919 % customers).cast("string")
+    ids = F.concat(F.lit("CUST"), F.lpad(number, 6, "0"))
+    rows = spark.range(1, 6 * customers + 1, 1, 1).select(
+        ids.alias("sender"), ids.alias("receiver"), F.lit("5").alias("transaction_amount"), F.lit("2025-05-01").alias("transaction_date"),
+        F.lit(file).alias("source_file"), F.col("id").alias("line_no"))
+    t = make_tables(spark, landing=[listing(file, TRANSFER_HEAD)]).replace(transfers_raw=rows)
+    assert write_extract(t, scratch_dir, "made up for the test").select("token").distinct().count() == customers
+    for part in glob.glob(f"{scratch_dir}/transactions/*.parquet"):
+        written = pq.read_metadata(part)
+        for column in (written.row_group(g).column(c) for g in range(written.num_row_groups) for c in range(written.num_columns)):
+            if column.path_in_schema in ("sender", "receiver"):
+                # 22 characters a customer, and two bytes or so a row.
+                assert column.total_compressed_size < 26 * customers + 3 * column.num_values
