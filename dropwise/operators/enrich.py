@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropwise.functions.parse import parse_month
 from dropwise.operators.gate import accepted_rows
 from dropwise.operators.typed import typed
 from dropwise.sources.tables import Tables
@@ -49,7 +50,7 @@ def enrich_tickets_df(typed_rows: DataFrame) -> DataFrame:
 
 def enrich_bills_df(typed_rows: DataFrame) -> DataFrame:
     """Payment status, debt, due date, days late, fine and total owed."""
-    due = F.try_to_date(F.concat(F.col("month"), F.lit("-1")), "yyyy-M-d")
+    due = parse_month("month")
     return (
         typed_rows.withColumn("fully_paid", F.col("amount_due") <= F.col("amount_paid"))
         .withColumn(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dropwise import jobs
 from dropwise.functions import paths
 from dropwise.operators import churn, gate
+from dropwise.operators.checks import row_is_invalid
 from dropwise.plans.ingest import PARTITION_COLUMNS, rows_of_drops, smallest_drop_folder
 from dropwise.session import new_work_dir
 from dropwise.sources import tables
@@ -37,6 +38,14 @@ def test_accepted_rows_are_not_shuffled(spark, sf001):
     assert "SortMergeJoin" not in plan
 
 
+def test_gate_parses_each_value_once_and_by_no_format(spark, sf001):
+    raw = Tables.from_parquet(spark, sf001).raw("credit_cards_billing")
+    plan = _plan(raw.where(row_is_invalid("credit_cards_billing")))
+    node = next(line for line in plan.splitlines() if "Filter" in line)
+    assert node.count("try_cast(amount_due") == node.count("try_cast(payment_date") == 1
+    assert "gettimestamp" not in node and "to_date" not in node
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     df = jobs.last_transfer(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
