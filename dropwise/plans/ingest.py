@@ -271,18 +271,19 @@ def _empty_partitions(old: DataFrame, staying: DataFrame) -> None:
 def write_reports(tables: Tables, outcomes: DataFrame, warehouse: Warehouse, run: str) -> None:
     """Error rows, error reports, quarantined rows and alerts of the run's rejected files.
 
-    Rules are evaluated on rejected files' rows only. Their long-form errors are written once, and the
-    reports and alerts are built from that table rather than from the rows.
+    Rules are evaluated on rejected files' rows only, in one pass that stores each row with its
+    errors. The quarantined rows and the long-form errors are taken from there, and the reports
+    and alerts from the written errors.
     """
     tag = F.lit(run).alias("run")
     rejected = outcomes.where(~F.col("passed"))
-    cut = tables.for_files(rejected)
-    errs = gate_ops.rejected_errors(cut, "invalid rows", outcomes)
+    rows = stored(gate_ops.rejected_rows(tables.for_files(rejected), outcomes), "rejected-rows")
+    errs = rows.where(F.col("reason") == "invalid rows").select("source_file", "line_no", "dataset", F.inline("errors"))
     _overwrite_partitions(errs.select("*", tag), warehouse.error_rows, ["run"])
     errs = read_or_empty(tables.spark, os.path.join(warehouse.error_rows, f"run={run}"), ERROR_ROW_SCHEMA)
     reports = gate_ops.error_report_from(errs).select("*", tag)
     alerts = gate_ops.rejection_alerts_from(outcomes, errs).select("*", tag)
-    quarantined = gate_ops.quarantine_rows(cut, outcomes).select("*", tag)
+    quarantined = gate_ops.quarantine_rows_from(rows).select("*", tag)
     concurrently([
         lambda: _overwrite_partitions(reports, warehouse.error_reports, ["run"]),
         lambda: _overwrite_partitions(alerts, warehouse.alerts, ["run"]),

@@ -7,11 +7,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from dropwise.contract import DATASETS
 from dropwise.functions.cipher import unshift_text
 from dropwise.operators import gate
 from dropwise.operators.churn import last_transfer
 from dropwise.operators.masking import drop_key
 from dropwise.plans import ingest
+from dropwise.session import stored
+from dropwise.sources.tables import Tables
 from tests.builders import (
     LOAN_HEADER, PROFILE_HEADER, TRANSFER_HEAD, listing, loan, make_tables, profile, transfer,
 )
@@ -43,6 +46,16 @@ def _count(spark, path):
     return spark.read.parquet(path).count() if os.path.exists(path) else 0
 
 
+def test_reports_read_rejected_rows_once(spark, scratch_dir, monkeypatch):
+    t, raw, read = _area(spark), Tables.raw, []
+    outcomes = stored(ingest.file_outcomes(gate.gated_files(t)), "outcomes")
+    monkeypatch.setattr(Tables, "raw", lambda self, dataset: read.append(dataset) or raw(self, dataset))
+    wh = ingest.Warehouse(scratch_dir)
+    ingest.write_reports(t, outcomes, wh, "run")
+    assert sorted(read) == sorted(DATASETS)
+    assert _count(spark, wh.error_rows) == 1 and _count(spark, wh.quarantine) == 2
+
+
 def test_backfill_writes_partitions_and_reports(spark, scratch_dir):
     t = _area(spark)
     wh = ingest.Warehouse(scratch_dir)
