@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +29,8 @@ HEAD_BYTES = 2048
 # Records handed to Spark at a time.
 BATCH_RECORDS = 20_000
 RECORD_SCHEMA = "source_file string, line_no bigint, dataset string, fields array<string>, problem string, header_ok boolean"
+RECORD_NAMES = ["source_file", "line_no", "dataset", "fields", "problem", "header_ok"]
+RECORD_TYPES = [pa.string(), pa.int64(), pa.string(), pa.list_(pa.string()), pa.string(), pa.bool_()]
 
 
 def landed_contents(spark: SparkSession, root: str) -> DataFrame:
@@ -144,22 +146,31 @@ def read_records(contents: DataFrame) -> DataFrame:
     files = contents.select("path", "content", head_text(F.col("content")).alias("head_text"))
     files = with_delimiter(dataset_files(files)).where(F.col("extension").isin(*READABLE_EXTENSIONS))
 
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["source_file", "line_no", "dataset", "fields", "problem", "header_ok"]
-        for frame in frames:
-            for path, dataset, extension, delimiter, content in frame.itertuples(index=False):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def table(path: str, dataset: str, lines: range | list, fields: list, problem: str | None = None, header_ok: bool | None = None) -> pa.RecordBatch:
+            n = len(lines)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                ([path] * n, lines, [dataset] * n, fields, [problem] * n, [header_ok] * n), RECORD_TYPES
+            )], RECORD_NAMES)
+
+        for batch in batches:
+            # One file at a time, as a batch may hold many.
+            for path, dataset, extension, delimiter, content in zip(*batch.columns):
+                path, dataset = path.as_py(), dataset.as_py()
                 columns = CONTRACTS[dataset].column_names
                 try:
-                    header, rows = file_records(bytes(content), extension, delimiter, columns)
+                    header, rows = file_records(content.as_py(), extension.as_py(), delimiter.as_py(), columns)
                 except Unreadable as e:
-                    yield pd.DataFrame([(path, None, dataset, None, str(e), None)], columns=names)
+                    yield table(path, dataset, [None], [None], problem=str(e))
                     continue
-                yield pd.DataFrame([(path, None, dataset, None, None, sorted(header) == sorted(columns))], columns=names)
+                yield table(path, dataset, [None], [None], header_ok=sorted(header) == sorted(columns))
                 for i in range(0, len(rows), BATCH_RECORDS):
                     part = rows[i : i + BATCH_RECORDS]
-                    yield pd.DataFrame({"source_file": path, "line_no": range(i + 1, i + len(part) + 1), "dataset": dataset, "fields": part, "problem": None, "header_ok": None})
+                    yield table(path, dataset, range(i + 1, i + len(part) + 1), part)
 
-    return files.select("path", "dataset", "extension", "delimiter", "content").mapInPandas(read, RECORD_SCHEMA)
+    # Thousands of files may lie in one part of a table, which is one task's.
+    files = files.select("path", "dataset", "extension", "delimiter", "content").repartition("path")
+    return files.mapInArrow(read, RECORD_SCHEMA)
 
 
 def raw_table(records: DataFrame, dataset: str) -> DataFrame:
