@@ -12,7 +12,7 @@ from dropwise.operators.checks import row_is_invalid
 from dropwise.plans.ingest import PARTITION_COLUMNS, rows_of_drops, smallest_drop_folder
 from dropwise.session import new_work_dir
 from dropwise.sources import tables
-from dropwise.sources.files import lay_out_by_drop
+from dropwise.sources.files import lay_out_by_drop, read_records
 from dropwise.sources.tables import Tables
 from tests.builders import LOAN_HEADER, PROFILE_HEADER, TRANSFER_HEAD, listing, loan, make_tables, profile, transfer
 
@@ -137,3 +137,31 @@ def test_profiles_of_one_customer_are_split_between_tasks(spark):
 def test_key_recovery_does_not_sort_rows_to_find_the_best_key(spark, sf001):
     plan = _plan(jobs.recover_shift_keys(spark, sf001))
     assert "SortAggregate" not in plan
+
+
+def test_the_gate_judges_no_file_names_on_raw_rows(spark):
+    path = "/landing/f/2025-05-12/10/transactions.json"
+    t = make_tables(spark, landing=[listing(path, TRANSFER_HEAD)], transfers=[transfer(path, 1)])
+    found = gate.gated_files(t)
+    assert "HashAggregate" not in _formatted(found)  # the counts are read from where they were stored
+    assert [(r.path, r.rows, r.passed) for r in found.collect()] == [(path, 1, True)]
+
+
+def test_rows_are_compared_with_few_ranges_of_paths(spark):
+    files = [f"/landing/f/2025-05-{d}/{h:02d}/transactions.json" for d in (12, 13) for h in range(24)]
+    t = make_tables(spark, landing=[listing(p, TRANSFER_HEAD) for p in files], transfers=[transfer(p, 1) for p in ["/a", *files, "/z"]])
+    cut = t.for_files(t.landing_files).raw("transactions")
+    assert sorted(r.source_file for r in cut.collect()) == files
+    condition = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert condition.count(">=") <= tables.PATH_RANGES
+
+
+def test_files_of_one_part_are_read_by_several_tasks(spark):
+    rows = [(f"/landing/f/2025-05-12/{h:02d}/customer_profiles.csv", None, bytearray(b"customer_id\nmade up\n")) for h in range(24)]
+    contents = spark.createDataFrame(rows, "path string, sent_at timestamp, content binary").coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        records = read_records(contents).select("source_file", "line_no", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(records) == 48 and len({r.task for r in records}) > 1
