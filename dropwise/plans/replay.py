@@ -50,6 +50,18 @@ def _finish(spark: SparkSession, warehouse: Warehouse, run: str) -> None:
     gone.select(F.col("path").alias("source_file"), F.col("run").alias("held_by")).write.mode("overwrite").parquet(f"{_released(warehouse)}/run={run}")
 
 
+def untried(sent: DataFrame, held: DataFrame, started: DataFrame) -> DataFrame:
+    """The corrections of ``held`` files among ``sent`` ones whose version no run has started on.
+
+    They are found by path and time and stored as such first. That list is small, so the
+    files' contents stay where they are, however many files earlier runs took.
+    """
+    versions = sent.select("path", "sent_at").join(held.select("path"), "path", "left_semi")
+    taken = started.select("path", F.col("modified_at").alias("sent_at"))
+    new = stored(versions.join(taken, ["path", "sent_at"], "left_anti"), "untried")
+    return sent.join(new, (sent["path"] == new["path"]) & sent["sent_at"].eqNullSafe(new["sent_at"]), "left_semi")
+
+
 def stopped_replays(spark: SparkSession, warehouse: Warehouse) -> list[str]:
     """Replays that stored their corrections but didn't come to an end, the oldest first."""
     return sorted(written_runs(spark, _corrections(warehouse)) - written_runs(spark, _released(warehouse)))
@@ -74,8 +86,7 @@ def replay_quarantine(sent: DataFrame, warehouse: Warehouse) -> DataFrame:
         _finish(spark, warehouse, run)
     started = read_or_empty(spark, warehouse.started, f"{LISTING_SCHEMA}, run string")
     corrections = sent.join(held.select("path"), "path", "left_semi")
-    version = [F.col("path"), F.col("modified_at").alias("sent_at")]
-    new = corrections.join(started.select(*version), ["path", "sent_at"], "left_anti")
+    new = untried(sent, held, started)
     # Names sort by time, so that stopped replays are finished in order.
     run = f"{REPLAY}{time.time_ns():020}-{uuid.uuid4().hex}"
     new.write.parquet(f"{_corrections(warehouse)}/run={run}")
@@ -84,7 +95,7 @@ def replay_quarantine(sent: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     # The verdict on the version that was sent, from this replay or an earlier one.
     started = read_or_empty(spark, warehouse.started, f"{LISTING_SCHEMA}, run string")
-    tried = started.select(*version, "run").join(corrections.select("path", "sent_at"), ["path", "sent_at"], "left_semi")
+    tried = started.select("path", F.col("modified_at").alias("sent_at"), "run").join(corrections.select("path", "sent_at"), ["path", "sent_at"], "left_semi")
     verdicts = tried.join(runs, ["path", "run"]).select("path", "outcome", "reason", "rows_written")
     return (
         held.groupBy("path", "dataset")

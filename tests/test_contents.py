@@ -9,6 +9,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from dropwise.operators import user_contract
 from dropwise.plans import ingest, replay
@@ -110,6 +111,30 @@ def test_corrections_release_their_files_from_quarantine(spark, scratch_dir, mon
     assert (held(), written()) == after
 
 
+def test_contents_of_corrections_are_not_shuffled(spark, scratch_dir):
+    """However long the list of files is that earlier runs took."""
+    def table(name, df):
+        df.write.parquet(f"{scratch_dir}/{name}")
+        return spark.read.parquet(f"{scratch_dir}/{name}")
+
+    sent = _contents(spark, {"tried": "a", "new": "b", "sound": "c"})
+    sent = table("sent", sent.unionByName(_contents(spark, {"untimed": "d"}).withColumn("sent_at", F.lit(None).cast("timestamp"))))
+    held = table("held", spark.createDataFrame([("tried",), ("new",), ("untimed",), ("waiting",)], "path string"))
+    earlier = spark.range(50_000).select(F.sha2(F.col("id").cast("string"), 256).alias("path"), F.lit(SENT).alias("modified_at"))
+    taken = [("tried", SENT), ("new", SENT - dt.timedelta(hours=1))]
+    started = table("started", earlier.unionByName(spark.createDataFrame(taken, earlier.schema)))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "100000")
+    try:
+        new = replay.untried(sent, held, started)
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.path for r in new.collect()) == ["new", "untimed"]
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_contract_given_as_data(spark):
     contract = {
         "goods": {"price": {"range": [0, 9], "func": "at_least", "min": 2}, "kind": {"enum": ["AB", "ABC"], "regex": "[A-Z]{2}"}},
